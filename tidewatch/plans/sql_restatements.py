@@ -1,8 +1,311 @@
-"""Reference SQL for queries whose result plain SQL can state, over the stored tables
-registered as views under their names. Tests compare each query with its SQL."""
+"""Reference SQL for queries whose result plain SQL can state.
+
+The statements run in DuckDB over the stored tables registered as views under their names
+(session time zone UTC). They restate each query independently of the Spark plans: bin
+means are rounded with exact integer arithmetic on the decimal sum, rates are compared in
+exact decimals. The tests compare every query with its statement.
+"""
 
 from __future__ import annotations
 
+# A usable weather value: trimmed text that is a decimal or exponent number and finite.
+_TEXT_VALUE = """CASE WHEN regexp_full_match(trim(value_varchar),
+    '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+    AND isfinite(TRY_CAST(trim(value_varchar) AS DOUBLE))
+  THEN TRY_CAST(trim(value_varchar) AS DOUBLE) END"""
+_DOUBLE_VALUE = "CASE WHEN isfinite(value_double) THEN value_double END"
+
+
+def _series(table: str, slice_col: str, stored: str) -> str:
+    value = _TEXT_VALUE if table == "weather_data" else _DOUBLE_VALUE
+    return (f"SELECT {slice_col} AS slice, time, {value} AS value FROM {table} "
+            f"WHERE measure_name = '{stored}'")
+
+
+# Exact decimal of a double: its shortest text form.
+_DEC = "CAST(CAST(value AS VARCHAR) AS DECIMAL(38,18))"
+
+
+def _rounded(sum_dec: str, n: str) -> str:
+    """Half-away-from-zero rounding to 2 places of sum/n, exact: integer division of the
+    sum scaled to an integer."""
+    s_int = f"CAST(replace(CAST(abs({sum_dec}) AS VARCHAR), '.', '') AS HUGEINT)"
+    q = f"(({s_int} * 200 + {n} * CAST(1000000000000000000 AS HUGEINT)) // " \
+        f"(2 * {n} * CAST(1000000000000000000 AS HUGEINT)))"
+    return f"(sign({sum_dec}) * CAST({q} AS DOUBLE) / 100.0)"
+
+
+def _bins(series_sql: str, width_us: int, extra_where: str = "") -> str:
+    return f"""SELECT slice,
+      make_timestamp(epoch_us(time) - (epoch_us(time) % {width_us} + {width_us}) % {width_us}) AS bin_start,
+      {_rounded(f'sum({_DEC})', 'count(value)')} AS avg_value,
+      min(value) AS min_value, count(value) AS n
+    FROM ({series_sql}) s WHERE value IS NOT NULL {extra_where}
+    GROUP BY ALL"""
+
+
+_LOOKBACK_30D = ("AND time BETWEEN TIMESTAMPTZ '2025-12-02 00:00:00+00' "
+                 "AND TIMESTAMPTZ '2026-01-01 00:00:00+00'")
+_LOOKBACK_365D = ("AND time BETWEEN TIMESTAMPTZ '2025-01-01 00:00:00+00' "
+                  "AND TIMESTAMPTZ '2026-01-01 00:00:00+00'")
+_SPAN = ("time >= TIMESTAMPTZ '2025-01-01 00:00:00+00' "
+         "AND time < TIMESTAMPTZ '2026-01-01 00:00:00+00'")
+_HOUR = 3_600_000_000
+
+# Days of sustained high wind: hourly bins of the last 30 days, qualifying when the bin and
+# the previous existing bin are above 20; gaps between qualifying bins summed per day.
+WIND_SUSTAINED_EVENTS_SQL = f"""
+WITH b AS ({_bins(_series('weather_data', 'source', 'wind'), _HOUR, _LOOKBACK_30D)}),
+p AS (SELECT *, lag(avg_value) OVER (PARTITION BY slice ORDER BY bin_start) AS prev FROM b),
+q AS (SELECT slice, bin_start, avg_value,
+        epoch_ms(bin_start) - epoch_ms(lag(bin_start) OVER (PARTITION BY slice ORDER BY bin_start))
+          AS gap
+      FROM p WHERE avg_value > 20 AND prev > 20)
+SELECT (epoch_ms(bin_start) // 86400000) * 86400000 AS x,
+       sum(avg_value::DECIMAL(30,2))::DOUBLE / count(*) AS y,
+       sum(gap)::BIGINT AS duration_ms,
+       coalesce(CAST(sum(gap) // 86400000 AS VARCHAR), 'NaN') AS event_parm1,
+       '0' AS event_parm2
+FROM q GROUP BY 1
+"""
+
+# Rain bursts: per station and day, 0.01 times the sum of hourly bin-minimum rises above 15.
+RAIN_RATE_EVENTS_SQL = f"""
+WITH b AS ({_bins(_series('weather_data', 'source', 'rain'), _HOUR, _LOOKBACK_365D)}),
+r AS (SELECT slice, bin_start,
+        CAST(CAST(min_value AS VARCHAR) AS DECIMAL(38,18)) -
+          CAST(CAST(lag(min_value) OVER w AS VARCHAR) AS DECIMAL(38,18)) AS diff,
+        (epoch_us(bin_start) - epoch_us(lag(bin_start) OVER w)) // {_HOUR} AS steps
+      FROM b WINDOW w AS (PARTITION BY slice ORDER BY bin_start))
+SELECT slice, (epoch_ms(bin_start) // 86400000) * 86400000 AS x,
+       sum(diff::DOUBLE / steps) * 0.01 AS y, '1' AS event_parm1, '0' AS event_parm2
+FROM r WHERE steps IS NOT NULL AND diff > 15 * steps GROUP BY 1, 2
+"""
+
+# Rounded hourly mean of wind per station over the whole input.
+HOURLY_BIN_MEANS_SQL = f"""
+SELECT slice, bin_start, avg_value, n
+FROM ({_bins(_series('weather_data', 'source', 'wind'), _HOUR)})
+"""
+
+# Hourly minimum of wind per station over the whole input.
+HOURLY_BIN_MINIMUMS_SQL = f"""
+SELECT slice, bin_start, min_value, n
+FROM ({_bins(_series('weather_data', 'source', 'wind'), _HOUR)})
+"""
+
+# Qualifying wind bins with previous mean and gap.
+SUSTAINED_BINS_SQL = f"""
+WITH b AS ({_bins(_series('weather_data', 'source', 'wind'), _HOUR, _LOOKBACK_30D)}),
+p AS (SELECT *, lag(avg_value) OVER (PARTITION BY slice ORDER BY bin_start) AS prev FROM b)
+SELECT slice, bin_start, avg_value, prev AS prev_avg_value,
+  epoch_ms(bin_start) - epoch_ms(lag(bin_start) OVER (PARTITION BY slice ORDER BY bin_start))
+    AS gap_ms
+FROM p WHERE avg_value > 20 AND prev > 20
+"""
+
+# Ten highest hourly wind means.
+TOP_WINDIEST_HOURS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_value DESC, bin_start, slice) AS INTEGER) AS rank,
+       slice, bin_start, avg_value
+FROM ({_bins(_series('weather_data', 'source', 'wind'), _HOUR)})
+ORDER BY avg_value DESC, bin_start, slice LIMIT 10
+"""
+
+# Catalog readings of every measure, for the daily statistics below.
+_CATALOG_READINGS = f"""
+SELECT c.measure, w.source AS slice, w.time, {_TEXT_VALUE} AS value, c.band_low, c.band_high
+FROM weather_data w JOIN measure_catalog c
+  ON c.table_name = 'weather_data' AND w.measure_name = c.stored_name
+UNION ALL
+SELECT c.measure, t.sensorid, t.time, {_DOUBLE_VALUE}, c.band_low, c.band_high
+FROM temp_logger t JOIN measure_catalog c
+  ON c.table_name = 'temp_logger' AND t.measure_name = c.stored_name
+UNION ALL
+SELECT c.measure, q.sensorid, q.time, {_DOUBLE_VALUE}, c.band_low, c.band_high
+FROM water_quality q JOIN measure_catalog c
+  ON c.table_name = 'water_quality' AND q.measure_name = c.stored_name
+"""
+
+# Daily count, min, max and mean per measure and device.
+DAILY_MEASURE_STATS_SQL = f"""
+SELECT measure, slice, CAST(time AS DATE) AS day, count(value) AS n, min(value) AS min_value,
+       max(value) AS max_value, avg(value) AS mean_value
+FROM ({_CATALOG_READINGS}) WHERE value IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+# Readings outside the normal band per measure, device and day.
+BAND_EXCEEDANCE_DAYS_SQL = f"""
+SELECT measure, slice, CAST(time AS DATE) AS day,
+       count(*) FILTER (WHERE value < band_low) AS below,
+       count(*) FILTER (WHERE value > band_high) AS above,
+       count(value) AS n, min(value) AS lowest, max(value) AS highest
+FROM ({_CATALOG_READINGS}) WHERE value IS NOT NULL GROUP BY 1, 2, 3
+HAVING count(*) FILTER (WHERE value < band_low OR value > band_high) > 0
+"""
+
+_ALL_READINGS = f"""
+SELECT 'weather_data' AS table_name, source AS slice, time, measure_name,
+       value_varchar AS value_text, NULL::DOUBLE AS value_double, {_TEXT_VALUE} AS value
+FROM weather_data
+UNION ALL
+SELECT 'temp_logger', sensorid, time, measure_name, NULL, value_double, {_DOUBLE_VALUE}
+FROM temp_logger
+UNION ALL
+SELECT 'water_quality', sensorid, time, measure_name, NULL, value_double, {_DOUBLE_VALUE}
+FROM water_quality
+"""
+
+# Keys reported with more than one distinct usable value.
+CONFLICTING_READINGS_SQL = f"""
+SELECT table_name, time, slice, measure_name, count(*) AS n_rows,
+       count(DISTINCT value) AS n_values, min(value) AS min_value, max(value) AS max_value
+FROM ({_ALL_READINGS}) GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT value) >= 2
+"""
+
+# Rows per device with share and rank.
+SOURCE_READING_COUNTS_SQL = f"""
+WITH c AS (SELECT table_name, slice, count(*) AS rows FROM ({_ALL_READINGS}) GROUP BY 1, 2)
+SELECT table_name, slice, rows, rows / sum(rows) OVER (PARTITION BY table_name) AS share,
+       CAST(row_number() OVER (PARTITION BY table_name ORDER BY rows DESC, slice) AS INTEGER)
+         AS rank
+FROM c
+"""
+
+# First and last reading time in the span per device, stale after a quiet day.
+SENSOR_LAST_SEEN_SQL = f"""
+SELECT table_name, slice, min(time) AS first_seen, max(time) AS last_seen, count(*) AS rows,
+       max(time) < TIMESTAMPTZ '2025-12-31 00:00:00+00' AS stale
+FROM ({_ALL_READINGS}) WHERE {_SPAN} GROUP BY 1, 2
+"""
+
+# Silences longer than six hours between consecutive distinct reading times.
+SENSOR_OUTAGE_GAPS_SQL = f"""
+WITH t AS (SELECT DISTINCT table_name, slice, time FROM ({_ALL_READINGS}) WHERE {_SPAN}),
+g AS (SELECT table_name, slice, lag(time) OVER (PARTITION BY table_name, slice ORDER BY time)
+        AS gap_start, time AS gap_end FROM t)
+SELECT table_name, slice, gap_start, gap_end, epoch_ms(gap_end) - epoch_ms(gap_start) AS gap_ms
+FROM g WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > {6 * _HOUR}
+"""
+
+# Hours of the day holding a usable wind reading, per device and day.
+HOURLY_COVERAGE_SQL = f"""
+SELECT slice, CAST(time AS DATE) AS day,
+       CAST(count(DISTINCT date_trunc('hour', time)) AS INTEGER) AS hours_present,
+       count(value) AS readings, count(DISTINCT date_trunc('hour', time)) / 24.0 AS coverage
+FROM ({_series('weather_data', 'source', 'wind')}) WHERE value IS NOT NULL AND {_SPAN}
+GROUP BY 1, 2
+"""
+
+# Rain per station and rain day (05:00 to 05:00 UTC).
+DAILY_RAIN_TOTALS_SQL = f"""
+SELECT slice AS source, CAST(time - INTERVAL 5 HOUR AS DATE) AS rain_day,
+       max(value) AS max_count, max(value) * 0.01 AS inches, count(value) AS readings
+FROM ({_series('weather_data', 'source', 'rain')}) WHERE value IS NOT NULL AND {_SPAN}
+GROUP BY 1, 2
+"""
+
+# Daily air temperature minus sonde water temperature.
+AIR_WATER_TEMP_SPREAD_SQL = f"""
+WITH a AS (SELECT CAST(time AS DATE) AS day, avg(value) AS air_mean
+           FROM ({_series('weather_data', 'source', 'temp')}) WHERE value IS NOT NULL AND {_SPAN}
+           GROUP BY 1),
+w AS (SELECT CAST(time AS DATE) AS day, avg(value) AS water_mean
+      FROM ({_series('water_quality', 'sensorid', 'tempf')}) WHERE value IS NOT NULL AND {_SPAN}
+      GROUP BY 1)
+SELECT day, air_mean, water_mean, air_mean - water_mean AS spread FROM a JOIN w USING (day)
+"""
+
+# Hourly logger against sonde water temperature.
+WATER_TEMP_CROSS_CHECK_SQL = f"""
+WITH l AS (SELECT date_trunc('hour', time) AS bin_start, avg(value) AS logger_mean,
+             count(DISTINCT slice) AS loggers
+           FROM ({_series('temp_logger', 'sensorid', 'tempf')}) WHERE value IS NOT NULL AND {_SPAN}
+           GROUP BY 1),
+s AS (SELECT date_trunc('hour', time) AS bin_start, avg(value) AS sonde_mean,
+        count(DISTINCT slice) AS sondes
+      FROM ({_series('water_quality', 'sensorid', 'tempf')}) WHERE value IS NOT NULL AND {_SPAN}
+      GROUP BY 1)
+SELECT bin_start, logger_mean, sonde_mean, sonde_mean - logger_mean AS diff, loggers, sondes
+FROM l JOIN s USING (bin_start)
+"""
+
+_PAIRS = f"""
+SELECT sensorid, time,
+       avg(CASE WHEN measure_name = 'salinity' THEN {_DOUBLE_VALUE} END) AS s,
+       avg(CASE WHEN measure_name = 'ec' THEN {_DOUBLE_VALUE} END) AS e
+FROM water_quality WHERE measure_name IN ('salinity', 'ec') AND {_SPAN}
+GROUP BY 1, 2
+"""
+
+# Daily salinity to conductivity ratio per sonde.
+SALINITY_EC_RATIO_CHECK_SQL = f"""
+SELECT sensorid, CAST(time AS DATE) AS day, count(*) AS n_times, avg(s / e) AS mean_ratio,
+       min(s / e) AS min_ratio, max(s / e) AS max_ratio
+FROM ({_PAIRS}) WHERE s IS NOT NULL AND e IS NOT NULL AND e > 0 GROUP BY 1, 2
+"""
+
+# Current event view: highest version per key, ties by the larger value.
+EVENT_CURRENT_VIEW_SQL = """
+SELECT event_type, event_classification, event_parm1, event_parm2, slice, measure_name,
+       measure_value, time, version
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY event_type, event_classification, event_parm1, event_parm2, slice,
+                     measure_name, time
+        ORDER BY version DESC, measure_value DESC) AS rn
+      FROM event_history)
+WHERE rn = 1
+"""
+
+# Keys whose highest version holds two or more values.
+EVENT_VERSION_TIES_SQL = """
+WITH t AS (SELECT *, max(version) OVER (PARTITION BY event_type, event_classification,
+             event_parm1, event_parm2, slice, measure_name, time) AS top FROM event_history)
+SELECT event_type, event_classification, event_parm1, event_parm2, slice, measure_name, time,
+       version, count(*) AS n_rows, count(DISTINCT measure_value) AS n_values,
+       min(measure_value) AS min_value, max(measure_value) AS max_value
+FROM t WHERE version = top GROUP BY ALL HAVING count(DISTINCT measure_value) >= 2
+"""
+
+# Monthly counts of current events.
+EVENT_COUNTS_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', time) AS DATE) AS month, event_type, event_classification,
+       measure_name, count(*) AS events, count(DISTINCT slice) AS slices,
+       avg(measure_value) AS mean_value, max(measure_value) AS max_value
+FROM ({EVENT_CURRENT_VIEW_SQL}) GROUP BY 1, 2, 3, 4
+"""
+
+# Catalog entries in declaration order.
+MEASURE_LIST_SQL = """
+SELECT measure, position, table_name, slice_column, stored_name, value_slot
+FROM measure_catalog ORDER BY position
+"""
+
 
 def restatements() -> dict[str, str]:
-    return {}
+    """Query name to its reference SQL."""
+    return {
+        "wind_sustained_events": WIND_SUSTAINED_EVENTS_SQL,
+        "threshold_events": WIND_SUSTAINED_EVENTS_SQL,
+        "rain_rate_events": RAIN_RATE_EVENTS_SQL,
+        "rate_events": RAIN_RATE_EVENTS_SQL,
+        "hourly_bin_means": HOURLY_BIN_MEANS_SQL,
+        "hourly_bin_minimums": HOURLY_BIN_MINIMUMS_SQL,
+        "sustained_bins": SUSTAINED_BINS_SQL,
+        "top_windiest_hours": TOP_WINDIEST_HOURS_SQL,
+        "daily_measure_stats": DAILY_MEASURE_STATS_SQL,
+        "band_exceedance_days": BAND_EXCEEDANCE_DAYS_SQL,
+        "conflicting_readings": CONFLICTING_READINGS_SQL,
+        "source_reading_counts": SOURCE_READING_COUNTS_SQL,
+        "sensor_last_seen": SENSOR_LAST_SEEN_SQL,
+        "sensor_outage_gaps": SENSOR_OUTAGE_GAPS_SQL,
+        "hourly_coverage": HOURLY_COVERAGE_SQL,
+        "daily_rain_totals": DAILY_RAIN_TOTALS_SQL,
+        "air_water_temp_spread": AIR_WATER_TEMP_SPREAD_SQL,
+        "water_temp_cross_check": WATER_TEMP_CROSS_CHECK_SQL,
+        "salinity_ec_ratio_check": SALINITY_EC_RATIO_CHECK_SQL,
+        "event_current_view": EVENT_CURRENT_VIEW_SQL,
+        "event_version_ties": EVENT_VERSION_TIES_SQL,
+        "event_counts_by_month": EVENT_COUNTS_BY_MONTH_SQL,
+        "measure_list": MEASURE_LIST_SQL,
+    }
