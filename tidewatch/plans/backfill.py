@@ -2,26 +2,34 @@
 
 Running the weekly job once per ``as_of`` would scan and bin the same readings again for
 every run: a 365-day look-back replayed weekly reads each rain reading 52 times. Instead the
-readings are binned once, and each bin is handed to exactly the runs whose look-back covers
-it (``explode`` over a computed range of run numbers), so detection runs once for all runs,
-partitioned by ``(run, slice)``.
-
-A run's look-back keeps ``as_of - lookback <= time <= as_of``. When the schedule start, the
-step and the look-back are whole multiples of the bin width, the only bins a run cuts are
-those starting exactly at an ``as_of``: readings stamped exactly at the bin start belong to
-that run, the rest of the bin does not. Each bin is therefore kept as two pieces, "at the
-start" and "after the start", and each piece goes to the runs that contain all of it.
+series is binned and detected **once**, and only what a detector keeps (qualifying bins,
+rates above the threshold) is handed to the runs whose look-back holds it. The hand-over is
+an ``explode`` over a computed range of run numbers, so its size is the number of kept items
+times the runs that see each one, never the number of bins times runs.
+
+Why one global pass gives every run's answer. Run ``k`` keeps readings with
+``as_of_k - lookback <= time <= as_of_k``. When the schedule start, the step and the look-back
+are whole bins, a run sees whole bins from ``as_of_k - lookback`` to ``as_of_k - width`` and,
+at its end, the *edge piece* of the bin starting at ``as_of_k``: only the readings stamped
+exactly at ``as_of_k``. Inside a run the previous existing bin of a bin is its global previous
+bin when that lies in the run, and none otherwise; the previous qualifying bin likewise. So:
+
+* a bin that qualifies globally (it and its global previous bin are above the threshold)
+  qualifies in exactly the runs that contain both; its gap is the global gap in the runs that
+  also contain the previous qualifying bin's own previous bin, and null in the others;
+* a rate between a bin and its global previous bin belongs to the runs that contain both;
+* each run's edge piece is detected against the last whole bin before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.timefuncs import (bin_time, epoch_micros, parse_duration,
-                                           to_epoch_micros, ts_literal)
-from tidewatch.operators.bins import bin_means, bin_minimums, merge_partials, partial_aggregates
-from tidewatch.operators.detectors import rate_events_from_minimums, threshold_events_from_means
+from tidewatch.functions.timefuncs import (bin_time, day_start_ms, duration_label, epoch_micros,
+                                           parse_duration, to_epoch_micros, ts_literal)
+from tidewatch.functions.values import exact_value
+from tidewatch.operators.bins import partial_aggregates, rounded_mean
 from tidewatch.plans.jobs import SHIPPED_RULES
 from tidewatch.session import new_run_dir
 from tidewatch.sinks.event_table import EventLog
@@ -39,27 +47,137 @@ def schedule(first, last, every) -> tuple[int, int, int]:
     return first_us, step, (last_us - first_us) // step + 1
 
 
-def run_partials(series: DataFrame, width: int, lookback: int, first: int, step: int, n: int,
-                 kinds) -> DataFrame:
-    """Bin partials per run number ``run_k``: each bin piece joins every run covering it."""
-    for name, value in (("schedule start", first), ("step", step), ("look-back", lookback)):
-        if value % width:
-            raise ValueError(f"the {name} must be a whole number of bin widths")
-    lo_all, hi_all = first - lookback, first + (n - 1) * step
-    series = series.where(F.col("time").between(ts_literal(lo_all), ts_literal(hi_all)))
-    at_start = epoch_micros("time") == epoch_micros(bin_time("time", width))
-    pieces = (series.where(F.col("value").isNotNull())
-              .groupBy("slice", bin_time("time", width).alias("bin_start"), at_start.alias("_at"))
-              .agg(*partial_aggregates(kinds=kinds)))
+class Schedule:
+    """Run arithmetic: which runs hold a bin, as column expressions on epoch microseconds."""
+
+    def __init__(self, first: int, step: int, n: int, width: int, lookback: int):
+        for name, value in (("schedule start", first), ("step", step), ("look-back", lookback)):
+            if value % width:
+                raise ValueError(f"the {name} must be a whole number of bin widths")
+        self.first, self.step, self.n, self.width, self.lookback = first, step, n, width, lookback
+
+    def first_run_ending_after(self, micros: Column) -> Column:
+        """The smallest k with ``as_of_k >= micros``."""
+        return F.greatest(F.ceil((micros - F.lit(self.first)) / F.lit(self.step)).cast("long"),
+                          F.lit(0).cast("long"))
+
+    def last_run_holding(self, micros: Column) -> Column:
+        """The largest k whose look-back still holds ``micros`` (``as_of_k - L <= micros``)."""
+        return F.least(F.floor((micros + F.lit(self.lookback) - F.lit(self.first)) /
+                               F.lit(self.step)).cast("long"), F.lit(self.n - 1).cast("long"))
+
+    def as_of(self, k: Column) -> Column:
+        return F.lit(self.first) + k * F.lit(self.step)
+
+    @property
+    def bounds(self) -> tuple[int, int]:
+        return self.first - self.lookback, self.first + (self.n - 1) * self.step
+
+
+def _sequence(series: DataFrame, sched: Schedule, kinds) -> DataFrame:
+    """Whole bins and run edge pieces of a series, ordered per slice by ``(bin_start, kind)``.
+
+    ``kind`` is 0 for an edge piece (readings exactly at a run's as_of) and 1 for a whole bin,
+    so an edge piece sorts before the whole bin that starts at the same time.
+    """
+    lo, hi = sched.bounds
+    rows = series.where(F.col("time").between(ts_literal(lo), ts_literal(hi)))
+    start = bin_time("time", sched.width)
+    whole = (rows.groupBy("slice", start.alias("bin_start"))
+             .agg(*partial_aggregates(kinds=kinds)).where(F.col("value_count") > 0)
+             .withColumn("kind", F.lit(1)))
+    t = epoch_micros("time")
+    is_edge = (F.pmod(t - F.lit(sched.first), F.lit(sched.step)) == 0) & \
+        (t >= F.lit(sched.first)) & (t <= F.lit(hi))
+    edges = (rows.where(is_edge)
+             .groupBy("slice", F.col("time").alias("bin_start"))
+             .agg(*partial_aggregates(kinds=kinds)).where(F.col("value_count") > 0)
+             .withColumn("kind", F.lit(0)))
+    return whole.unionByName(edges)
+
+
+def _earlier(order: Window) -> Window:
+    return order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def threshold_points(series: DataFrame, sched: Schedule, threshold: float) -> DataFrame:
+    """Daily threshold events of every run: ``run_k, x, y, duration_ms, event_parm1,
+    event_parm2``."""
+    seq = _sequence(series, sched, ("mean",)).withColumn("avg_value", rounded_mean())
+    order = Window.partitionBy("slice").orderBy("bin_start", "kind")
+    whole = F.col("kind") == 1
+    b = epoch_micros("bin_start")
+    # The last whole bin before each row, and whether a whole bin qualifies globally.
+    seq = seq.withColumn("_prev", F.last(F.when(whole, F.struct(b.alias("t"), F.col("avg_value")
+                                                                .alias("v"))), True)
+                         .over(_earlier(order)))
+    t = F.lit(float(threshold))
+    above = (F.col("avg_value") > t) & (F.col("_prev.v") > t)
+    seq = seq.withColumn("_q", whole & F.coalesce(above, F.lit(False)))
+    # The last globally qualifying whole bin before each row, with its own previous bin.
+    seq = seq.withColumn("_last_q", F.last(F.when(F.col("_q"), F.struct(
+        b.alias("t"), F.col("_prev.t").alias("p"))), True).over(_earlier(order)))
+
+    gap_until = sched.last_run_holding(F.col("_last_q.p"))
+    gap = (b - F.col("_last_q.t")) / F.lit(1000)
+    # Whole qualifying bins: runs that hold the bin and its previous bin.
+    kept = seq.where(F.col("_q"))
+    k_lo = sched.first_run_ending_after(b + F.lit(sched.width))
+    k_hi = sched.last_run_holding(F.col("_prev.t"))
+    from_whole = (kept.where(k_lo <= k_hi)
+                  .select("bin_start", "avg_value", gap.alias("_gap"), gap_until.alias("_gu"),
+                          F.explode(F.sequence(k_lo, k_hi)).alias(RUN)))
+    # Edge pieces: each belongs to its own run and is compared with the last whole bin.
+    edge_run = ((b - F.lit(sched.first)) / F.lit(sched.step)).cast("long")
+    lo_edge = b - F.lit(sched.lookback)
+    edge_ok = (F.col("kind") == 0) & (F.col("avg_value") > t) & (F.col("_prev.v") > t) & \
+        (F.col("_prev.t") >= lo_edge)
+    from_edges = (seq.where(edge_ok)
+                  .select("bin_start", "avg_value", gap.alias("_gap"), gap_until.alias("_gu"),
+                          edge_run.alias(RUN)))
+    items = from_whole.unionByName(from_edges)
+    gap_in_run = F.when(F.col(RUN) <= F.col("_gu"), F.col("_gap")).cast("long")
+    total = F.sum(F.col("avg_value").cast("decimal(30,2)")).cast("double")
+    return (items.withColumn("gap_ms", gap_in_run)
+            .groupBy(RUN, day_start_ms("bin_start").alias("x"))
+            .agg((total / F.count("avg_value")).alias("y"), F.sum("gap_ms").alias("duration_ms"))
+            .withColumn("event_parm1", duration_label("duration_ms"))
+            .withColumn("event_parm2", F.lit("0")))
+
+
+def rate_points(series: DataFrame, sched: Schedule, threshold: float, scale: float) -> DataFrame:
+    """Daily rate events of every run: ``run_k, slice, x, y, event_parm1, event_parm2``."""
+    from decimal import Decimal
+    seq = _sequence(series, sched, ("min",))
+    order = Window.partitionBy("slice").orderBy("bin_start", "kind")
+    whole = F.col("kind") == 1
     b = epoch_micros("bin_start")
-    earliest = F.when(F.col("_at"), b).otherwise(b + F.lit(width))
-    k_lo = F.greatest(F.ceil((earliest - F.lit(first)) / F.lit(step)).cast("long"), F.lit(0))
-    k_hi = F.least(F.floor((b + F.lit(lookback) - F.lit(first)) / F.lit(step)).cast("long"),
-                   F.lit(n - 1))
-    expanded = (pieces.where(k_lo <= k_hi)
-                .withColumn(RUN, F.explode(F.sequence(k_lo, k_hi)))
-                .drop("_at"))
-    return merge_partials(expanded, keys=[RUN])
+    seq = seq.withColumn("_prev", F.last(F.when(whole, F.struct(
+        b.alias("t"), F.col("value_min").alias("v"))), True).over(_earlier(order)))
+    steps = ((b - F.col("_prev.t")) / F.lit(sched.width)).cast("long")
+    rate_exact = (exact_value("value_min") - exact_value(F.col("_prev.v"))) / steps
+    rate = F.coalesce(rate_exact.cast("double"),
+                      (F.col("value_min") - F.col("_prev.v")) / steps)
+    rated = (seq.where(F.col("_prev").isNotNull())
+             .withColumn("_rate_exact", rate_exact).withColumn("_rate", rate)
+             .where(F.col("_rate") > F.lit(float(threshold))))
+    k_lo = sched.first_run_ending_after(b + F.lit(sched.width))
+    k_hi = sched.last_run_holding(F.col("_prev.t"))
+    cols = ["slice", "bin_start", "_rate_exact", "_rate"]
+    from_whole = (rated.where(whole & (k_lo <= k_hi))
+                  .select(*cols, F.explode(F.sequence(k_lo, k_hi)).alias(RUN)))
+    edge_run = ((b - F.lit(sched.first)) / F.lit(sched.step)).cast("long")
+    from_edges = (rated.where((F.col("kind") == 0) &
+                              (F.col("_prev.t") >= b - F.lit(sched.lookback)))
+                  .select(*cols, edge_run.alias(RUN)))
+    items = from_whole.unionByName(from_edges)
+    exact_total = (F.sum("_rate_exact") * F.lit(Decimal(repr(float(scale))))).cast("double")
+    total = F.when(F.count("_rate_exact") == F.count("_rate"), exact_total) \
+        .otherwise(F.sum("_rate") * F.lit(float(scale)))
+    return (items.groupBy(RUN, "slice", day_start_ms("bin_start").alias("x"))
+            .agg(total.alias("y"))
+            .withColumn("event_parm1", F.lit("1"))
+            .withColumn("event_parm2", F.lit("0")))
 
 
 def scheduled_records(spark: SparkSession, base: str, first, last, every="7d") -> DataFrame:
@@ -69,19 +187,15 @@ def scheduled_records(spark: SparkSession, base: str, first, last, every="7d") -
     parts = []
     for rule in SHIPPED_RULES:
         entry = resolve_measure(catalog, rule["measure"])
-        width, lookback = parse_duration(rule["width"]), parse_duration(rule["lookback"])
+        sched = Schedule(first_us, step, n, parse_duration(rule["width"]),
+                         parse_duration(rule["lookback"]))
         series = scan_measure(spark, base, entry)
         if rule["event_type"] == "threshold":
-            parts_ = run_partials(series, width, lookback, first_us, step, n, ("mean",))
-            points = threshold_events_from_means(bin_means(parts_, [RUN]), rule["threshold"],
-                                                 keys=[RUN])
-            with_slice = False
+            points, with_slice = threshold_points(series, sched, rule["threshold"]), False
         else:
-            parts_ = run_partials(series, width, lookback, first_us, step, n, ("min",))
-            points = rate_events_from_minimums(bin_minimums(parts_, [RUN]), width,
-                                               rule["threshold"], rule["scale"], keys=[RUN])
+            points = rate_points(series, sched, rule["threshold"], rule["scale"])
             with_slice = True
-        version = ((F.lit(first_us) + F.col(RUN) * F.lit(step)) / F.lit(1000)).cast("long")
+        version = (sched.as_of(F.col(RUN)) / F.lit(1000)).cast("long")
         parts.append(_records_with_version(points.withColumn("_v", version), rule,
                                            entry.stored_name, with_slice))
     return parts[0].unionByName(parts[1])
@@ -110,5 +224,7 @@ def weekly_backfill(spark: SparkSession, base: str, first="2025-01-05 06:00:00",
     """
     path = path or new_run_dir(spark, "weekly_backfill")
     log = EventLog(spark, path)
-    log.append(scheduled_records(spark, base, first, last, every), partition_by_run=True)
+    records = scheduled_records(spark, base, first, last, every)
+    # Event records are small: one file per run keeps the log compact.
+    log.append(records.repartition("run"), partition_by_run=True)
     return log.publish_current()
