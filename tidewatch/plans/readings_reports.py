@@ -166,44 +166,53 @@ def conflicting_readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reading_quality_report(spark: SparkSession, base: str) -> DataFrame:
-    """Per table and stored measure name, counts of each kind of bad or suspicious reading."""
+    """Per table and stored measure name, counts of each kind of bad or suspicious reading.
+
+    One scan: rows are first collapsed to distinct rows with their copy counts (exact
+    repeats fold map-side), and every count is then a weighted count over distinct rows;
+    the conflict count reads the same collapsed rows, so the exchange is shared.
+    """
     raw = raw_readings(spark, base)
+    distinct_rows = (raw.groupBy("table_name", "measure_name", "time", "slice", "value_text",
+                                 "value_double")
+                     .agg(F.count(F.lit(1)).alias("copies")))
     text = F.trim(F.col("value_text"))
     is_text = F.col("table_name") == "weather_data"
     parsed = F.when(is_text, F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))) \
         .otherwise(F.col("value_double"))
-    usable = finite_or_null(parsed)
-    null_value = F.when(is_text, F.col("value_text").isNull()).otherwise(F.col("value_double").isNull())
+    null_value = F.when(is_text, F.col("value_text").isNull()) \
+        .otherwise(F.col("value_double").isNull())
     not_numeric = is_text & F.col("value_text").isNotNull() & ~text.rlike(NUMBER_PATTERN) & \
         ~is_nan_word("value_text")
     nan_value = F.when(is_text, is_nan_word("value_text") |
                        (F.abs(parsed) == F.lit(float("inf")))) \
         .otherwise(F.isnan("value_double") | (F.abs("value_double") == F.lit(float("inf"))))
-    out_of_span = (F.col("time") < ts_literal(SPAN_START_US)) | (F.col("time") >= ts_literal(SPAN_END_US))
-    base_counts = (raw.groupBy("table_name", "measure_name")
-                   .agg(F.count(F.lit(1)).alias("rows"),
-                        F.sum(null_value.cast("long")).alias("null_values"),
-                        F.sum(F.coalesce(not_numeric, F.lit(False)).cast("long")).alias("not_numeric"),
-                        F.sum(F.coalesce(nan_value, F.lit(False)).cast("long")).alias("nan_values"),
-                        F.sum(out_of_span.cast("long")).alias("out_of_span"),
-                        F.countDistinct("slice").alias("slices")))
-    distinct_rows = (raw.groupBy("table_name", "time", "slice", "measure_name", "value_text",
-                                 "value_double").agg(F.lit(1).alias("_one"))
-                     .groupBy("table_name", "measure_name")
-                     .agg(F.count(F.lit(1)).alias("distinct_rows")))
-    conflicts = (raw.withColumn("value", usable)
+    out_of_span = (F.col("time") < ts_literal(SPAN_START_US)) | \
+        (F.col("time") >= ts_literal(SPAN_END_US))
+
+    def weighted(flag):
+        return F.sum(F.when(F.coalesce(flag, F.lit(False)), F.col("copies")).otherwise(0))
+
+    counts = (distinct_rows.groupBy("table_name", "measure_name")
+              .agg(F.sum("copies").alias("rows"),
+                   weighted(null_value).alias("null_values"),
+                   weighted(not_numeric).alias("not_numeric"),
+                   weighted(nan_value).alias("nan_values"),
+                   (F.sum("copies") - F.count(F.lit(1))).alias("repeat_rows"),
+                   weighted(out_of_span).alias("out_of_span"),
+                   F.countDistinct("slice").alias("slices")))
+    conflicts = (distinct_rows.withColumn("value", finite_or_null(parsed))
                  .groupBy("table_name", "measure_name", "time", "slice")
                  .agg(F.countDistinct("value").alias("n_values"))
                  .where(F.col("n_values") >= 2)
                  .groupBy("table_name", "measure_name")
                  .agg(F.count(F.lit(1)).alias("conflict_keys")))
-    return (base_counts.join(distinct_rows, ["table_name", "measure_name"], "left")
-            .join(conflicts, ["table_name", "measure_name"], "left")
-            .select("table_name", "measure_name", "rows", "null_values", "not_numeric",
-                    "nan_values",
-                    (F.col("rows") - F.col("distinct_rows")).alias("repeat_rows"),
+    return (counts.join(conflicts, ["table_name", "measure_name"], "left")
+            .select("table_name", "measure_name", F.col("rows"),
+                    F.col("null_values").cast("long"), F.col("not_numeric").cast("long"),
+                    F.col("nan_values").cast("long"), F.col("repeat_rows").cast("long"),
                     F.coalesce(F.col("conflict_keys"), F.lit(0)).cast("long").alias("conflict_keys"),
-                    "out_of_span", "slices"))
+                    F.col("out_of_span").cast("long"), "slices"))
 
 
 def strict_cast_validation(spark: SparkSession, base: str, lookback="30d",
