@@ -97,6 +97,11 @@ def epoch_ms(ts) -> Column:
     return F.unix_millis(_col(ts))
 
 
+def to_milliseconds(ts) -> Column:
+    """Timestamp to epoch milliseconds; ``timestamp_millis`` is the inverse used on write."""
+    return epoch_ms(ts)
+
+
 def floor_micros(micros, width: int) -> Column:
     """Floor epoch microseconds to a multiple of ``width``; correct before 1970 too."""
     m = _col(micros)

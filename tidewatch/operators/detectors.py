@@ -140,3 +140,25 @@ def rate_events_from_minimums(minimums: DataFrame, width: int, threshold: float,
     """Daily rate events ``keys, slice, x, y, event_parm1, event_parm2``."""
     kept = filter_rate(bin_rates(minimums, width, keys), threshold, falling)
     return daily_rate_rollup(kept, scale, keys, absolute=falling).select(*keys, *RATE_EVENT_COLUMNS)
+
+
+def derivative_linear(minimums: DataFrame, width: int, keys: Sequence[str] = ()) -> DataFrame:
+    """The backward difference of bin minimums per bin width, stamped at the later bin."""
+    return bin_rates(minimums, width, keys)
+
+
+def event_points(daily: DataFrame) -> DataFrame:
+    """Typed event points: ``x`` (long), ``y`` (double), integer-text ``event_parm1`` and
+    ``event_parm2``, keeping ``slice`` when present."""
+    cols = [F.col("x").cast("long").alias("x"), F.col("y").cast("double").alias("y"),
+            F.col("event_parm1").cast("string").alias("event_parm1"),
+            F.col("event_parm2").cast("string").alias("event_parm2")]
+    if "slice" in daily.columns:
+        cols.insert(0, F.col("slice"))
+    return daily.select(*cols)
+
+
+def order_events(points: DataFrame) -> DataFrame:
+    """Event points ascending by day, then slice."""
+    order = ["x", "slice"] if "slice" in points.columns else ["x"]
+    return points.orderBy(*order)

@@ -218,16 +218,26 @@ def rule_driven_detection(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
     return written
 
 
+def attach_metadata(events: DataFrame, catalog: DataFrame, on: str = "measure") -> DataFrame:
+    """Carry each event's measure metadata (units, title, band, chart range) with it.
+
+    The catalog is configuration of a few rows, so it is broadcast.
+    """
+    meta = catalog.select("measure", "units", "title", "band_low", "band_high", "chart_low",
+                          "chart_high")
+    if on != "measure":
+        meta = meta.withColumnRenamed("measure", on)
+    return events.join(F.broadcast(meta), on, "left")
+
+
 def events_with_metadata(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                          version: int | None = None) -> DataFrame:
     """Each rule's events with its measure's units, title, band and chart range."""
     events = rule_driven_detection(spark, base, as_of, version, write=False)
-    rules = read_table(spark, base, "detection_rules").select("rule_id", "measure")
-    catalog = load_catalog(spark, base).select("measure", "units", "title", "band_low",
-                                               "band_high", "chart_low", "chart_high")
-    # Rules and catalog are configuration tables of a few rows: broadcast them.
-    meta = F.broadcast(rules.join(F.broadcast(catalog), "measure", "left"))
-    return (events.join(meta, "rule_id", "left")
+    # Rules are configuration of a few rows: broadcast them.
+    rules = F.broadcast(read_table(spark, base, "detection_rules").select("rule_id", "measure"))
+    tagged = events.join(rules, "rule_id", "left")
+    return (attach_metadata(tagged, load_catalog(spark, base))
             .select("rule_id", "slice", "time", "event_parm1", "measure_value", "measure",
                     "units", "title", "band_low", "band_high", "chart_low", "chart_high"))
 

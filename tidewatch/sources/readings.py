@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.timefuncs import ts_literal
-from tidewatch.functions.values import slot_to_double
+from tidewatch.functions.values import is_nan_word, is_number_text, slot_to_double
 from tidewatch.sources.catalog import Measure, load_catalog, resolve_measure
 from tidewatch.sources.tables import READING_TABLES, VALUE_SLOTS, read_readings
 
@@ -35,9 +35,23 @@ def filter_span(df: DataFrame, start_us: int = SPAN_START_US, end_us: int = SPAN
     return df.where((F.col(column) >= ts_literal(start_us)) & (F.col(column) < ts_literal(end_us)))
 
 
-def cast_value(readings: DataFrame, slot: str) -> DataFrame:
-    """Add ``value``: the slot read as a usable double, null when unusable."""
-    return readings.withColumn("value", slot_to_double(slot, slot))
+def cast_value(readings: DataFrame, slot: str, strict: bool = False) -> DataFrame:
+    """Add ``value``: the slot read as a usable double, null when unusable.
+
+    With ``strict`` a non-null text value that is not a number (nor a NaN or infinity word)
+    fails the job instead of becoming null, as a strict run of a detector requires.
+    """
+    value = slot_to_double(slot, slot)
+    if strict and slot == "value_varchar":
+        bad = F.col(slot).isNotNull() & ~is_number_text(slot) & ~is_nan_word(slot)
+        value = F.when(bad, F.raise_error(F.concat(F.lit("not a number: "), F.col(slot)))) \
+            .otherwise(value)
+    return readings.withColumn("value", value)
+
+
+def measure_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """The measure catalog table, which drives scans and enrichment."""
+    return load_catalog(spark, base)
 
 
 def measure_readings(spark: SparkSession, base: str, entry: Measure) -> DataFrame:
