@@ -282,6 +282,149 @@ FROM measure_catalog ORDER BY position
 """
 
 
+def _sustained(table: str, slice_col: str, stored: str, lookback: str, cmp: str,
+               threshold: float) -> str:
+    """Qualifying bins with their gap, for a comparison ``cmp`` ('>' or '<')."""
+    return f"""
+WITH b AS ({_bins(_series(table, slice_col, stored), _HOUR, lookback)}),
+p AS (SELECT *, lag(avg_value) OVER (PARTITION BY slice ORDER BY bin_start) AS prev FROM b)
+SELECT slice, bin_start, avg_value,
+  epoch_ms(bin_start) - epoch_ms(lag(bin_start) OVER (PARTITION BY slice ORDER BY bin_start))
+    AS gap
+FROM p WHERE avg_value {cmp} {threshold} AND prev {cmp} {threshold}"""
+
+
+# Days on which the logger water temperature stayed below its band (38) over 365 days.
+LOW_THRESHOLD_EVENTS_SQL = f"""
+SELECT (epoch_ms(bin_start) // 86400000) * 86400000 AS x,
+       sum(avg_value::DECIMAL(30,2))::DOUBLE / count(*) AS y,
+       sum(gap)::BIGINT AS duration_ms,
+       coalesce(CAST(sum(gap) // 86400000 AS VARCHAR), 'NaN') AS event_parm1, '0' AS event_parm2
+FROM ({_sustained('temp_logger', 'sensorid', 'tempf', _LOOKBACK_365D, '<', 38.0)}) GROUP BY 1
+"""
+
+# Wind days kept per station.
+PER_SLICE_THRESHOLD_EVENTS_SQL = f"""
+SELECT slice, (epoch_ms(bin_start) // 86400000) * 86400000 AS x,
+       sum(avg_value::DECIMAL(30,2))::DOUBLE / count(*) AS y,
+       sum(gap)::BIGINT AS duration_ms,
+       coalesce(CAST(sum(gap) // 86400000 AS VARCHAR), 'NaN') AS event_parm1,
+       count(*) AS n_bins
+FROM ({_sustained('weather_data', 'source', 'wind', _LOOKBACK_30D, '>', 20.0)}) GROUP BY 1, 2
+"""
+
+
+def _rates(table: str, slice_col: str, stored: str, lookback: str) -> str:
+    return f"""
+WITH b AS ({_bins(_series(table, slice_col, stored), _HOUR, lookback)})
+SELECT slice, bin_start, lag(bin_start) OVER w AS prev_time,
+  CAST(CAST(min_value AS VARCHAR) AS DECIMAL(38,18)) -
+    CAST(CAST(lag(min_value) OVER w AS VARCHAR) AS DECIMAL(38,18)) AS diff,
+  (epoch_us(bin_start) - epoch_us(lag(bin_start) OVER w)) // {_HOUR} AS steps
+FROM b WINDOW w AS (PARTITION BY slice ORDER BY bin_start)"""
+
+
+# Rain rates between consecutive existing hourly minimums over 365 days.
+BIN_RATES_SQL = f"""
+SELECT slice, bin_start AS time, prev_time, diff::DOUBLE / steps AS rate
+FROM ({_rates('weather_data', 'source', 'rain', _LOOKBACK_365D)}) WHERE steps IS NOT NULL
+"""
+
+_LOOKBACK_30D_END = ("AND time BETWEEN TIMESTAMPTZ '2025-12-02 00:00:00+00' "
+                     "AND TIMESTAMPTZ '2026-01-01 00:00:00+00'")
+
+# Conductivity falls faster than 1500 per hour over 30 days, per sonde and day.
+FALLING_RATE_EVENTS_SQL = f"""
+SELECT slice, (epoch_ms(bin_start) // 86400000) * 86400000 AS x,
+       sum(abs(diff)::DOUBLE / steps) * 0.01 AS y, '1' AS event_parm1, '0' AS event_parm2
+FROM ({_rates('water_quality', 'sensorid', 'ec', _LOOKBACK_30D_END)})
+WHERE steps IS NOT NULL AND diff < -1500 * steps GROUP BY 1, 2
+"""
+
+# Runs of adjacent hourly wind bins above 20 per station, whole input.
+THRESHOLD_EPISODES_SQL = f"""
+WITH b AS ({_bins(_series('weather_data', 'source', 'wind'), _HOUR)}),
+a AS (SELECT * FROM b WHERE avg_value > 20),
+f AS (SELECT *, CASE WHEN epoch_us(bin_start) - epoch_us(lag(bin_start) OVER w) = {_HOUR}
+                 THEN 0 ELSE 1 END AS new_run
+      FROM a WINDOW w AS (PARTITION BY slice ORDER BY bin_start)),
+g AS (SELECT *, sum(new_run) OVER (PARTITION BY slice ORDER BY bin_start) AS run FROM f)
+SELECT slice, min(bin_start) AS start,
+       make_timestamp(max(epoch_us(bin_start)) + {_HOUR}) AS "end",
+       count(*) AS n_bins, max(avg_value) AS peak,
+       sum(avg_value::DECIMAL(30,2))::DOUBLE / count(*) AS mean_of_means
+FROM g GROUP BY slice, run
+"""
+
+# Text-valued measures: rows in the last 30 days that would fail a strict cast.
+STRICT_CAST_VALIDATION_SQL = """
+WITH r AS (
+  SELECT c.measure, w.value_varchar AS v, w.time IS NOT NULL AS present,
+         regexp_full_match(trim(w.value_varchar), '[+-]?(nan|inf|infinity)', 'i') AS nan_word,
+         regexp_full_match(trim(w.value_varchar),
+                           '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AS number
+  FROM measure_catalog c LEFT JOIN weather_data w
+    ON c.table_name = 'weather_data' AND w.measure_name = c.stored_name
+   AND w.time BETWEEN TIMESTAMPTZ '2025-12-02 00:00:00+00' AND TIMESTAMPTZ '2026-01-01 00:00:00+00'
+  WHERE c.value_slot = 'value_varchar')
+SELECT measure, count(*) FILTER (WHERE present) AS rows,
+  count(*) FILTER (WHERE present AND v IS NOT NULL AND NOT nan_word AND NOT number) AS bad_values,
+  count(*) FILTER (WHERE present AND nan_word) AS nan_values,
+  count(*) FILTER (WHERE present AND v IS NULL) AS null_values,
+  count(*) FILTER (WHERE present AND v IS NOT NULL AND NOT nan_word AND NOT number) = 0
+    AS passes
+FROM r GROUP BY measure
+"""
+
+# Usable typed rows of the wind measure.
+MEASURE_SERIES_SCAN_SQL = f"""
+SELECT slice, time, value FROM ({_series('weather_data', 'source', 'wind')}) s
+WHERE value IS NOT NULL
+"""
+
+# Each distinct reading row once with its copies; doubles as Spark writes them.
+_DOUBLE_TEXT = ("CASE WHEN isnan(value_double) THEN 'NaN' "
+                "WHEN value_double = 'infinity'::DOUBLE THEN 'Infinity' "
+                "WHEN value_double = '-infinity'::DOUBLE THEN '-Infinity' "
+                "ELSE CAST(value_double AS VARCHAR) END")
+READING_DEDUP_SQL = f"""
+SELECT 'weather_data' AS table_name, time, source AS slice, measure_name,
+       value_varchar AS value_text, count(*) AS copies FROM weather_data GROUP BY ALL
+UNION ALL
+SELECT 'temp_logger', time, sensorid, measure_name, {_DOUBLE_TEXT}, count(*)
+FROM temp_logger GROUP BY ALL
+UNION ALL
+SELECT 'water_quality', time, sensorid, measure_name, {_DOUBLE_TEXT}, count(*)
+FROM water_quality GROUP BY ALL
+"""
+
+# Days with both a sustained-wind event and rain bursts.
+STORM_DAYS_SQL = f"""
+WITH w AS ({WIND_SUSTAINED_EVENTS_SQL}), r AS ({RAIN_RATE_EVENTS_SQL})
+SELECT w.x, w.y AS wind_y, w.event_parm1 AS wind_parm1, sum(r.y) AS rain_y,
+       count(*) AS rain_slices
+FROM w JOIN r ON w.x = r.x GROUP BY w.x, w.y, w.event_parm1
+"""
+
+# Event days whose duration label changed between runs.
+EVENT_PARM_CHANGES_SQL = """
+SELECT event_type, event_classification, event_parm2, slice, measure_name, time,
+       list_sort(list_distinct(list(event_parm1))) AS parm1_values,
+       first(event_parm1 ORDER BY version DESC, measure_value DESC, event_parm1)
+         AS latest_parm1,
+       count(*) AS n_rows
+FROM event_history GROUP BY ALL HAVING count(DISTINCT event_parm1) >= 2
+"""
+
+# Least-squares line of salinity on conductivity per sonde.
+SALINITY_FROM_CONDUCTIVITY_FIT_SQL = f"""
+SELECT sensorid, regr_slope(s, e) AS slope, regr_intercept(s, e) AS intercept,
+       CASE WHEN min(s) = max(s) THEN 1.0 ELSE regr_r2(s, e) END AS r2, count(*) AS n
+FROM ({_PAIRS}) WHERE s IS NOT NULL AND e IS NOT NULL AND e > 0
+GROUP BY 1 HAVING count(*) >= 2 AND min(e) < max(e)
+"""
+
+
 def restatements() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -308,4 +451,15 @@ def restatements() -> dict[str, str]:
         "event_version_ties": EVENT_VERSION_TIES_SQL,
         "event_counts_by_month": EVENT_COUNTS_BY_MONTH_SQL,
         "measure_list": MEASURE_LIST_SQL,
+        "low_threshold_events": LOW_THRESHOLD_EVENTS_SQL,
+        "per_slice_threshold_events": PER_SLICE_THRESHOLD_EVENTS_SQL,
+        "bin_rates": BIN_RATES_SQL,
+        "falling_rate_events": FALLING_RATE_EVENTS_SQL,
+        "threshold_episodes": THRESHOLD_EPISODES_SQL,
+        "measure_series_scan": MEASURE_SERIES_SCAN_SQL,
+        "storm_days": STORM_DAYS_SQL,
+        "salinity_from_conductivity_fit": SALINITY_FROM_CONDUCTIVITY_FIT_SQL,
+        "strict_cast_validation": STRICT_CAST_VALIDATION_SQL,
+        "reading_dedup": READING_DEDUP_SQL,
+        "event_parm_changes": EVENT_PARM_CHANGES_SQL,
     }
