@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.timefuncs import parse_duration, to_epoch_micros
+from tidewatch.functions.timefuncs import epoch_micros, parse_duration, to_epoch_micros, ts_literal
+from tidewatch.functions.values import slot_to_double
 from tidewatch.operators.bins import bin_means, bin_minimums, bin_partials
 from tidewatch.operators.detectors import (bin_rates, daily_threshold_rollup,
                                            rate_events_from_minimums, sustained_bins,
                                            threshold_events_from_means)
 from tidewatch.sources.catalog import Measure, load_catalog, resolve_measure
 from tidewatch.sources.readings import filter_lookback, scan_measure
+from tidewatch.sources.tables import read_readings
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 
@@ -140,3 +142,51 @@ def lookback_bin_rates(spark: SparkSession, base: str, measure: str = "rain", wi
     minimums = lookback_minimums(spark, base, measure, width, lookback, as_of)
     return bin_rates(minimums, w).select("slice", F.col("bin_start").alias("time"), "prev_time",
                                          "rate")
+
+
+def shared_scan_bins(spark: SparkSession, base: str, specs: list[dict]) -> DataFrame:
+    """Bin partials for several detections on **one** reading table from a single scan.
+
+    Each spec is ``{"key", "measure" (a Measure), "width", "lookback", "as_of", "kinds"}``.
+    The scan keeps a reading when it falls in any spec's measure and look-back (the
+    disjunction is pushed to parquet), tags it with every spec it belongs to, and one
+    partial aggregation bins all specs at once. Returns ``rule_key, slice, bin_start`` and
+    the partial columns; each detection then filters its own key.
+    """
+    from tidewatch.functions.values import exact_value
+    tables = {s["measure"].table_name for s in specs}
+    if len(tables) != 1:
+        raise ValueError("a shared scan covers one table")
+    entry0 = specs[0]["measure"]
+    readings = read_readings(spark, base, entry0.table_name)
+    conds, tags, widths = [], [], {}
+    for s in specs:
+        lo, hi = lookback_bounds(s["as_of"], s["lookback"])
+        cond = (F.col("measure_name") == s["measure"].stored_name) & \
+            F.col("time").between(ts_literal(lo), ts_literal(hi))
+        conds.append(cond)
+        tags.append(F.when(cond, F.lit(s["key"])))
+        widths[s["key"]] = parse_duration(s["width"])
+    keep = conds[0]
+    for c in conds[1:]:
+        keep = keep | c
+    slot = entry0.value_slot
+    rows = (readings.where(keep)
+            .select("slice", "time", slot_to_double(slot, slot).alias("value"),
+                    F.explode(F.array_compact(F.array(*tags))).alias("rule_key")))
+    width = F.lit(None).cast("long")
+    for key, w in widths.items():
+        width = F.when(F.col("rule_key") == key, F.lit(w)).otherwise(width)
+    us = epoch_micros("time")
+    start = F.timestamp_micros(us - F.pmod(us, width))
+    wants_mean = [s["key"] for s in specs if "mean" in s["kinds"]]
+    wants_min = [s["key"] for s in specs if "min" in s["kinds"]]
+    v = F.col("value")
+    mean_v = F.when(F.col("rule_key").isin(wants_mean), v)
+    aggs = [F.count(v).alias("value_count"),
+            F.sum(exact_value(mean_v)).alias("value_sum"),
+            F.sum(mean_v).alias("value_dsum"),
+            F.count(exact_value(mean_v)).alias("exact_count"),
+            F.min(F.when(F.col("rule_key").isin(wants_min), v)).alias("value_min")]
+    return (rows.groupBy("rule_key", "slice", start.alias("bin_start")).agg(*aggs)
+            .where(F.col("value_count") > 0))

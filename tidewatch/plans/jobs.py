@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampType)
 
 from tidewatch.functions.timefuncs import parse_duration, to_epoch_micros
+from tidewatch.operators.bins import bin_means, bin_minimums
+from tidewatch.operators.detectors import rate_events_from_minimums, threshold_events_from_means
 from tidewatch.plans.detection import (DEFAULT_AS_OF, RAIN_RULE, WIND_RULE, rate_events,
-                                       threshold_events)
-from tidewatch.session import new_run_dir
+                                       shared_scan_bins, threshold_events)
+from tidewatch.session import materialized, new_run_dir
 from tidewatch.sinks.event_table import EventLog, current_view, event_records
 from tidewatch.sources.catalog import load_catalog, resolve_measure
 from tidewatch.sources.tables import EVENT_COLUMNS, EVENT_KEY, read_table
@@ -40,16 +42,27 @@ def version_of(as_of) -> int:
 
 def shipped_records(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                     version: int | None = None) -> DataFrame:
-    """Event records of both shipped rules at ``as_of`` (sustained wind, rain bursts)."""
+    """Event records of both shipped rules at ``as_of`` (sustained wind, rain bursts).
+
+    Both rules read the weather table, so one scan and one partial aggregation bin both
+    (see ``shared_scan_bins``); the bins are stored once and each detector reads its own.
+    """
     version = version_of(as_of) if version is None else int(version)
     catalog = load_catalog(spark, base)
     wind, rain = SHIPPED_RULES
     wind_entry = resolve_measure(catalog, wind["measure"])
     rain_entry = resolve_measure(catalog, rain["measure"])
-    wind_points = threshold_events(spark, base, wind_entry, wind["width"], wind["lookback"],
-                                   wind["threshold"], as_of, catalog)
-    rain_points = rate_events(spark, base, rain_entry, rain["width"], rain["lookback"],
-                              rain["threshold"], rain["scale"], as_of, catalog)
+    bins = materialized(spark, shared_scan_bins(spark, base, [
+        {"key": "wind", "measure": wind_entry, "width": wind["width"],
+         "lookback": wind["lookback"], "as_of": as_of, "kinds": ("mean",)},
+        {"key": "rain", "measure": rain_entry, "width": rain["width"],
+         "lookback": rain["lookback"], "as_of": as_of, "kinds": ("min",)},
+    ]))
+    wind_points = threshold_events_from_means(
+        bin_means(bins.where(F.col("rule_key") == "wind")), wind["threshold"])
+    rain_points = rate_events_from_minimums(
+        bin_minimums(bins.where(F.col("rule_key") == "rain")), parse_duration(rain["width"]),
+        rain["threshold"], rain["scale"])
     return (event_records(wind_points, wind["event_type"], wind["event_classification"],
                           wind_entry.stored_name, version, with_slice=False)
             .unionByName(event_records(rain_points, rain["event_type"],

@@ -45,14 +45,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Jobs that cut lineage write there. It is read from the session; when it is unset (a
     laptop or a test) a folder under the warehouse is used and registered.
     """
-    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    registered = sc.getCheckpointDir()
+    if registered:
+        return str(registered)
+    configured = spark.conf.get(CHECKPOINT_KEY, None)
     if configured:
+        sc.setCheckpointDir(configured)
         return str(configured)
     chosen = os.path.join(_strip_scheme(spark.conf.get(WAREHOUSE_KEY)), "_checkpoints")
-    spark.sparkContext.setCheckpointDir(chosen)
+    sc.setCheckpointDir(chosen)
     return chosen
 
 
+def materialized(spark: SparkSession, df):
+    """``df`` computed once and stored in the shared checkpoint folder, lineage cut.
+
+    Used where one intermediate result feeds several branches of a plan, which Spark would
+    otherwise compute once per branch, and so that a lost executor re-reads it from storage
+    instead of recomputing it from the raw readings.
+    """
+    checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables written by the packaged jobs: the warehouse of the session."""
     return os.path.join(_strip_scheme(spark.conf.get(WAREHOUSE_KEY)), "tidewatch")
