@@ -7,7 +7,7 @@ column, so it reaches the parquet scan as a pushed filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.timefuncs import epoch_micros, parse_duration, to_epoch_micros, ts_literal
@@ -171,9 +171,17 @@ def shared_scan_bins(spark: SparkSession, base: str, specs: list[dict]) -> DataF
     for c in conds[1:]:
         keep = keep | c
     slot = entry0.value_slot
+    names = [s["measure"].stored_name for s in specs]
+    if len(set(names)) == len(names):
+        # Each reading belongs to at most one spec: tag it without a generator.
+        tag = F.lit(None).cast("string")
+        for c, s in zip(conds, specs):
+            tag = F.when(c, F.lit(s["key"])).otherwise(tag)
+    else:
+        tag = F.explode(F.array_compact(F.array(*tags)))
     rows = (readings.where(keep)
             .select("slice", "time", slot_to_double(slot, slot).alias("value"),
-                    F.explode(F.array_compact(F.array(*tags))).alias("rule_key")))
+                    tag.alias("rule_key")))
     width = F.lit(None).cast("long")
     for key, w in widths.items():
         width = F.when(F.col("rule_key") == key, F.lit(w)).otherwise(width)
@@ -190,3 +198,84 @@ def shared_scan_bins(spark: SparkSession, base: str, specs: list[dict]) -> DataF
             F.min(F.when(F.col("rule_key").isin(wants_min), v)).alias("value_min")]
     return (rows.groupBy("rule_key", "slice", start.alias("bin_start")).agg(*aggs)
             .where(F.col("value_count") > 0))
+
+
+def detect_rules(spark: SparkSession, base: str, specs: list[dict], version: int) -> DataFrame:
+    """Event records of several rules on one reading table, in a single plan.
+
+    Each spec is ``{"key", "measure" (Measure), "detector" ('threshold'|'rateofchange'),
+    "width", "lookback", "as_of", "threshold", "scale", "event_type",
+    "event_classification"}``. One scan and one partial aggregation bin every rule
+    (``shared_scan_bins``); one window pass partitioned by ``(rule_key, slice)`` gives the
+    previous bin of each rule's series; one roll-up groups the kept bins per rule and day
+    (and slice, for rate rules). Rule parameters enter the plan as column expressions, so the
+    plan does not grow a branch per rule.
+    """
+    from decimal import Decimal
+
+    from tidewatch.functions.timefuncs import day_start_ms, duration_label, elapsed_ms
+    from tidewatch.functions.values import exact_value
+    from tidewatch.operators.bins import rounded_mean
+
+    for s in specs:
+        if s["detector"] not in ("threshold", "rateofchange"):
+            raise ValueError(f"unknown detector {s['detector']!r}")
+    bins = shared_scan_bins(spark, base, [
+        {**s, "kinds": ("mean",) if s["detector"] == "threshold" else ("min",)} for s in specs])
+    key = F.col("rule_key")
+
+    def per_rule(values: dict, otherwise=None):
+        out = F.lit(otherwise)
+        for k, v in values.items():
+            out = F.when(key == k, F.lit(v)).otherwise(out)
+        return out
+
+    thresholds = [s["key"] for s in specs if s["detector"] == "threshold"]
+    is_thr = key.isin(thresholds) if thresholds else F.lit(False)
+    limit = per_rule({s["key"]: float(s["threshold"]) for s in specs})
+    width = per_rule({s["key"]: parse_duration(s["width"]) for s in specs})
+    w = Window.partitionBy("rule_key", "slice").orderBy("bin_start")
+    staged = (bins.select("rule_key", "slice", "bin_start",
+                          F.when(is_thr, rounded_mean()).alias("avg_value"), "value_min")
+              .withColumn("prev_avg", F.lag("avg_value").over(w))
+              .withColumn("prev_min", F.lag("value_min").over(w))
+              .withColumn("prev_t", F.lag("bin_start").over(w)))
+    steps = ((epoch_micros("bin_start") - epoch_micros("prev_t")) / width).cast("long")
+    rate_exact = (exact_value("value_min") - exact_value("prev_min")) / steps
+    rate = F.coalesce(rate_exact.cast("double"), (F.col("value_min") - F.col("prev_min")) / steps)
+    staged = staged.withColumn("rate_exact", rate_exact).withColumn("rate", rate)
+    keep = F.when(is_thr, (F.col("avg_value") > limit) & (F.col("prev_avg") > limit)) \
+        .otherwise(F.col("prev_t").isNotNull() & (F.col("rate") > limit))
+    kept = staged.where(keep)
+    kept = kept.withColumn("gap_ms", F.when(is_thr, elapsed_ms(
+        F.col("bin_start"), F.lag("bin_start").over(w))))
+    slice_key = F.when(~is_thr, F.col("slice"))
+    daily = (kept.groupBy("rule_key", slice_key.alias("slice"),
+                          day_start_ms("bin_start").alias("x"))
+             .agg(F.sum(F.col("avg_value").cast("decimal(30,2)")).alias("_mean_sum"),
+                  F.count("avg_value").alias("_mean_n"),
+                  F.sum("gap_ms").alias("duration_ms"),
+                  F.sum("rate_exact").alias("_rate_sum"),
+                  F.count("rate_exact").alias("_rate_exact_n"),
+                  F.count("rate").alias("_rate_n"),
+                  F.sum("rate").alias("_rate_dsum")))
+    scale_dec = per_rule({s["key"]: Decimal(repr(float(s.get("scale") or 0.01)))
+                          for s in specs if s["detector"] != "threshold"})
+    scale_dbl = per_rule({s["key"]: float(s.get("scale") or 0.01)
+                          for s in specs if s["detector"] != "threshold"})
+    rate_y = F.when(F.col("_rate_exact_n") == F.col("_rate_n"),
+                    (F.col("_rate_sum") * scale_dec).cast("double")) \
+        .otherwise(F.col("_rate_dsum") * scale_dbl)
+    mean_y = F.col("_mean_sum").cast("double") / F.col("_mean_n")
+    return daily.select(
+        per_rule({s["key"]: s["event_type"] for s in specs}).alias("event_type"),
+        per_rule({s["key"]: s["event_classification"] for s in specs})
+        .alias("event_classification"),
+        F.when(is_thr, duration_label("duration_ms")).otherwise(F.lit("1")).alias("event_parm1"),
+        F.lit("0").alias("event_parm2"),
+        F.col("slice"),
+        per_rule({s["key"]: s["measure"].stored_name for s in specs}).alias("measure_name"),
+        F.when(is_thr, mean_y).otherwise(rate_y).alias("measure_value"),
+        F.timestamp_millis("x").alias("time"),
+        F.lit(int(version)).cast("long").alias("version"),
+        F.col("rule_key"))

@@ -19,11 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampType)
 
 from tidewatch.functions.timefuncs import parse_duration, to_epoch_micros
-from tidewatch.operators.bins import bin_means, bin_minimums
-from tidewatch.operators.detectors import rate_events_from_minimums, threshold_events_from_means
-from tidewatch.plans.detection import (DEFAULT_AS_OF, RAIN_RULE, WIND_RULE, rate_events,
-                                       shared_scan_bins, threshold_events)
-from tidewatch.session import materialized, new_run_dir
+from tidewatch.plans.detection import DEFAULT_AS_OF, RAIN_RULE, WIND_RULE, detect_rules
+from tidewatch.session import new_run_dir
 from tidewatch.sinks.event_table import EventLog, current_view, event_records
 from tidewatch.sources.catalog import load_catalog, resolve_measure
 from tidewatch.sources.tables import EVENT_COLUMNS, EVENT_KEY, read_table
@@ -44,30 +41,17 @@ def shipped_records(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                     version: int | None = None) -> DataFrame:
     """Event records of both shipped rules at ``as_of`` (sustained wind, rain bursts).
 
-    Both rules read the weather table, so one scan and one partial aggregation bin both
-    (see ``shared_scan_bins``); the bins are stored once and each detector reads its own.
+    Both rules read the weather table, so they are detected together in one plan with one
+    scan of it (see ``detect_rules``).
     """
     version = version_of(as_of) if version is None else int(version)
     catalog = load_catalog(spark, base)
-    wind, rain = SHIPPED_RULES
-    wind_entry = resolve_measure(catalog, wind["measure"])
-    rain_entry = resolve_measure(catalog, rain["measure"])
-    bins = materialized(spark, shared_scan_bins(spark, base, [
-        {"key": "wind", "measure": wind_entry, "width": wind["width"],
-         "lookback": wind["lookback"], "as_of": as_of, "kinds": ("mean",)},
-        {"key": "rain", "measure": rain_entry, "width": rain["width"],
-         "lookback": rain["lookback"], "as_of": as_of, "kinds": ("min",)},
-    ]))
-    wind_points = threshold_events_from_means(
-        bin_means(bins.where(F.col("rule_key") == "wind")), wind["threshold"])
-    rain_points = rate_events_from_minimums(
-        bin_minimums(bins.where(F.col("rule_key") == "rain")), parse_duration(rain["width"]),
-        rain["threshold"], rain["scale"])
-    return (event_records(wind_points, wind["event_type"], wind["event_classification"],
-                          wind_entry.stored_name, version, with_slice=False)
-            .unionByName(event_records(rain_points, rain["event_type"],
-                                       rain["event_classification"], rain_entry.stored_name,
-                                       version, with_slice=True)))
+    specs = []
+    for rule in SHIPPED_RULES:
+        detector = "threshold" if rule["event_type"] == "threshold" else "rateofchange"
+        specs.append({**rule, "key": rule["measure"], "detector": detector, "as_of": as_of,
+                      "measure": resolve_measure(catalog, rule["measure"])})
+    return detect_rules(spark, base, specs, version).drop("rule_key")
 
 
 RUN_SUMMARY_SCHEMA = StructType([
@@ -192,25 +176,25 @@ def rule_driven_detection(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
     catalog = load_catalog(spark, base)
     rules = (read_table(spark, base, "detection_rules").where(F.col("enabled"))
              .orderBy("rule_id").collect())
-    parts = []
+    checked = []
     for rule in rules:
         entry = resolve_measure(catalog, rule.measure)
         parse_duration(rule.bin_width, units=("m", "h", "d"))
         parse_duration(rule.lookback, units=("m", "h", "d"))
-        if rule.detector == "threshold":
-            points = threshold_events(spark, base, entry, rule.bin_width, rule.lookback,
-                                      rule.threshold, as_of, catalog)
-            rec = event_records(points, rule.event_type, rule.event_classification,
-                                entry.stored_name, version, with_slice=False)
-        elif rule.detector == "rateofchange":
-            scale = 0.01 if rule.rate_scale is None else rule.rate_scale
-            points = rate_events(spark, base, entry, rule.bin_width, rule.lookback,
-                                 rule.threshold, scale, as_of, catalog)
-            rec = event_records(points, rule.event_type, rule.event_classification,
-                                entry.stored_name, version, with_slice=True)
-        else:
+        if rule.detector not in ("threshold", "rateofchange"):
             raise ValueError(f"rule {rule.rule_id}: unknown detector {rule.detector!r}")
-        parts.append(rec.withColumn("rule_id", F.lit(int(rule.rule_id)).cast("long")))
+        checked.append((rule, entry))
+    # Rules on the same reading table are detected together, from one scan of it.
+    parts = []
+    for table in sorted({entry.table_name for _, entry in checked}):
+        specs = [{"key": str(r.rule_id), "measure": e, "detector": r.detector,
+                  "width": r.bin_width, "lookback": r.lookback, "as_of": as_of,
+                  "threshold": r.threshold,
+                  "scale": 0.01 if r.rate_scale is None else r.rate_scale,
+                  "event_type": r.event_type, "event_classification": r.event_classification}
+                 for r, e in checked if e.table_name == table]
+        recs = detect_rules(spark, base, specs, version)
+        parts.append(recs.withColumn("rule_id", F.col("rule_key").cast("long")).drop("rule_key"))
     if not parts:
         from tidewatch.sources.tables import EVENT_RECORDS
         schema = StructType(EVENT_RECORDS.fields + [StructField("rule_id", LongType())])

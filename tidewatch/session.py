@@ -58,16 +58,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return chosen
 
 
-def materialized(spark: SparkSession, df):
-    """``df`` computed once and stored in the shared checkpoint folder, lineage cut.
-
-    Used where one intermediate result feeds several branches of a plan, which Spark would
-    otherwise compute once per branch, and so that a lost executor re-reads it from storage
-    instead of recomputing it from the raw readings.
-    """
-    checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
-
 
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables written by the packaged jobs: the warehouse of the session."""
