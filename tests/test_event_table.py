@@ -173,3 +173,26 @@ def test_disabled_rules_give_nothing(spark, small, tmp_dir):
                .where("enabled").collect()}
     assert {r.rule_id for r in out.select("rule_id").distinct().collect()} <= enabled
     assert set(out.columns) >= set(EVENT_COLUMNS) | {"rule_id"}
+
+
+def test_shared_detection_equals_separate_detections(spark, data_dir):
+    from tidewatch.plans import detection
+    from tidewatch.sinks.event_table import event_records
+    base = f"{data_dir}/odd"
+    catalog = detection.load_catalog(spark, base)
+    rules = read_table(spark, base, "detection_rules").where("enabled").collect()
+    separate = None
+    for r in rules:
+        entry = detection.resolve_measure(catalog, r.measure)
+        if r.detector == "threshold":
+            pts = detection.threshold_events(spark, base, entry, r.bin_width, r.lookback,
+                                             r.threshold)
+        else:
+            pts = detection.rate_events(spark, base, entry, r.bin_width, r.lookback,
+                                        r.threshold, r.rate_scale)
+        rec = event_records(pts, r.event_type, r.event_classification, entry.stored_name, 5,
+                            with_slice=r.detector != "threshold")
+        rec = rec.withColumn("rule_id", F.lit(r.rule_id))
+        separate = rec if separate is None else separate.unionByName(rec)
+    shared = jobs.rule_driven_detection(spark, base, version=5, write=False)
+    assert sorted(shared.collect()) == sorted(separate.collect())
