@@ -170,3 +170,28 @@ def test_detection_plan_is_jvm_side_and_pushed_down(spark, golden):
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     assert "PushedFilters: [IsNotNull(measure_name), IsNotNull(time), EqualTo(measure_name,wind)" in plan
     assert "GreaterThanOrEqual(time" in plan and "LessThanOrEqual(time" in plan
+
+
+def test_straight_line_has_constant_rate(spark, scratch):
+    # A counter rising by 7.5 an hour, with a missing hour that dilutes nothing.
+    rows = [(f"2024-01-02 {h:02d}:00:00", "A", "rain", str(10 + 7.5 * h)) for h in range(12)
+            if h != 5]
+    base = write_tables(spark, f"{scratch}/line", weather=rows)
+    rates = detection.lookback_bin_rates(spark, base, "rain", "1h", "30d", AS_OF).collect()
+    assert len(rates) == 10 and {r.rate for r in rates} == {7.5}
+
+
+@pytest.mark.parametrize("build", ["threshold", "rate", "backfill"])
+def test_no_single_partition_exchange(spark, golden, build):
+    from tidewatch.plans import backfill
+    if build == "threshold":
+        df = detection.threshold_events(spark, golden, "wind", "1h", "30d", 20.0, AS_OF)
+    elif build == "rate":
+        df = detection.rate_events(spark, golden, "rain", "1h", "30d", 15.0, 0.01, AS_OF)
+    else:
+        df = backfill.scheduled_records(spark, golden, "2024-01-03 00:00:00",
+                                        "2024-01-10 00:00:00", "1d")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    assert "SinglePartition" not in out.getvalue()

@@ -53,12 +53,13 @@ def bin_partials(series: DataFrame, width: int, keys: Sequence[str] = (),
                  kinds: Sequence[str] = ("mean", "min", "max")) -> DataFrame:
     """Partials per ``keys, slice, bin_start`` of a series ``slice, time, value``.
 
-    Only usable (non-null) values count; bins without one are absent.
+    Only usable (non-null) values count; bins without one are absent. Unusable values are
+    skipped by the aggregates themselves, so the series need not be filtered first.
     """
     return (series
-            .where(F.col("value").isNotNull())
             .groupBy(*keys, "slice", bin_time("time", width).alias("bin_start"))
-            .agg(*partial_aggregates(kinds=kinds)))
+            .agg(*partial_aggregates(kinds=kinds))
+            .where(F.col("value_count") > 0))
 
 
 def merge_partials(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

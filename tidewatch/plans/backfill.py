@@ -189,7 +189,7 @@ def scheduled_records(spark: SparkSession, base: str, first, last, every="7d") -
         entry = resolve_measure(catalog, rule["measure"])
         sched = Schedule(first_us, step, n, parse_duration(rule["width"]),
                          parse_duration(rule["lookback"]))
-        series = scan_measure(spark, base, entry)
+        series = scan_measure(spark, base, entry, usable_only=False)
         if rule["event_type"] == "threshold":
             points, with_slice = threshold_points(series, sched, rule["threshold"]), False
         else:

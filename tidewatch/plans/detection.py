@@ -42,10 +42,11 @@ def _entry(spark: SparkSession, base: str, measure, catalog: DataFrame | None) -
 
 def lookback_series(spark: SparkSession, base: str, measure, lookback, as_of,
                     catalog: DataFrame | None = None) -> DataFrame:
-    """The measure's series restricted to the look-back ending at ``as_of``."""
+    """The measure's series restricted to the look-back ending at ``as_of`` (values may be
+    null where unusable; the binning skips them)."""
     lo, hi = lookback_bounds(as_of, lookback)
     entry = _entry(spark, base, measure, catalog)
-    return filter_lookback(scan_measure(spark, base, entry), lo, hi)
+    return filter_lookback(scan_measure(spark, base, entry, usable_only=False), lo, hi)
 
 
 def lookback_means(spark, base, measure, width, lookback, as_of, catalog=None) -> DataFrame:

@@ -83,28 +83,34 @@ def classify_readings(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     not_a_number, nan_or_infinite and time_out_of_span that applies.
 
     ``readings`` has ``table_name, slice, time, measure_name, value_text, value_double``.
+    The text test and the parse are computed once per row in a first projection; the
+    reason and the clean value are derived from those columns.
     """
     known = F.broadcast(catalog.select("table_name", F.col("stored_name").alias("measure_name"))
                         .distinct().withColumn("_known", F.lit(True)))
-    df = readings.join(known, ["table_name", "measure_name"], "left")
-    text = F.trim(F.col("value_text"))
     is_text = F.col("table_name") == "weather_data"
-    raw_value = F.when(is_text, F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))) \
-        .otherwise(F.col("value_double"))
-    null_value = F.when(is_text, F.col("value_text").isNull()).otherwise(
-        F.col("value_double").isNull())
-    not_number = is_text & ~text.rlike(NUMBER_PATTERN)
-    nan_inf = F.isnan(raw_value) | (F.abs(raw_value) == F.lit(float("inf")))
-    out_of_span = (F.col("time") < ts_literal(SPAN_START_US)) | (F.col("time") >= ts_literal(SPAN_END_US))
+    text = F.trim(F.col("value_text"))
+    staged = (readings.join(known, ["table_name", "measure_name"], "left")
+              .select("*", text.rlike(NUMBER_PATTERN).alias("_is_number"))
+              .select("*", F.when(is_text, F.when(F.col("_is_number"), text.try_cast("double")))
+                      .otherwise(F.col("value_double")).alias("_parsed")))
+    null_value = F.when(is_text, F.col("value_text").isNull()) \
+        .otherwise(F.col("value_double").isNull())
+    not_number = is_text & ~F.col("_is_number")
+    nan_inf = F.isnan("_parsed") | (F.abs("_parsed") == F.lit(float("inf")))
+    out_of_span = (F.col("time") < ts_literal(SPAN_START_US)) | \
+        (F.col("time") >= ts_literal(SPAN_END_US))
     reason = (F.when(F.col("_known").isNull(), "unknown_measure")
               .when(null_value, "null_value")
               .when(not_number, "not_a_number")
               .when(nan_inf, "nan_or_infinite")
               .when(out_of_span, "time_out_of_span"))
     raw_text = F.when(is_text, F.col("value_text")).otherwise(F.col("value_double").cast("string"))
-    return df.select("table_name", "slice", "time", "measure_name",
-                     raw_text.alias("raw_text"), reason.alias("reason"),
-                     F.when(reason.isNull(), raw_value).alias("value"))
+    with_reason = staged.select("table_name", "slice", "time", "measure_name",
+                                raw_text.alias("raw_text"), reason.alias("reason"), "_parsed")
+    return with_reason.select("table_name", "slice", "time", "measure_name", "raw_text",
+                              "reason",
+                              F.when(F.col("reason").isNull(), F.col("_parsed")).alias("value"))
 
 
 def raw_readings(spark: SparkSession, base: str) -> DataFrame:

@@ -28,14 +28,14 @@ HOUR = 3_600_000_000
 def hourly_bin_means(spark: SparkSession, base: str, measure: str = "wind", width="1h"
                      ) -> DataFrame:
     """Rounded mean and count per slice and bin over the whole input."""
-    series = scan_measure(spark, base, measure)
+    series = scan_measure(spark, base, measure, usable_only=False)
     return bin_means(bin_partials(series, parse_duration(width), kinds=("mean",)))
 
 
 def hourly_bin_minimums(spark: SparkSession, base: str, measure: str = "wind", width="1h"
                         ) -> DataFrame:
     """Minimum and count per slice and bin over the whole input."""
-    series = scan_measure(spark, base, measure)
+    series = scan_measure(spark, base, measure, usable_only=False)
     return bin_minimums(bin_partials(series, parse_duration(width), kinds=("min",)))
 
 
@@ -120,13 +120,13 @@ def unnest_time_series(spark: SparkSession, base: str, measure: str = "rain", wi
 
 
 def _span_means(spark: SparkSession, base: str, measure: str) -> DataFrame:
-    series = filter_span(scan_measure(spark, base, measure))
+    series = filter_span(scan_measure(spark, base, measure, usable_only=False))
     return bin_means(bin_partials(series, HOUR, kinds=("mean",)))
 
 
 def rolling_24h_mean(spark: SparkSession, base: str, measure: str = "temp") -> DataFrame:
     """Trailing 24-hour exact mean per slice, stamped at every hourly bin holding data."""
-    series = filter_span(scan_measure(spark, base, measure))
+    series = filter_span(scan_measure(spark, base, measure, usable_only=False))
     parts = bin_partials(series, HOUR, kinds=("mean",))
     return (rolling_mean(parts, 24 * HOUR, HOUR)
             .select("slice", "bin_start", F.col("mean").alias("mean_24h"),
@@ -155,7 +155,8 @@ def threshold_episodes(spark: SparkSession, base: str, measure: str = "wind", wi
                        threshold: float = 20.0) -> DataFrame:
     """Contiguous runs of bins above a threshold per slice: storm spells as units."""
     w = parse_duration(width)
-    means = bin_means(bin_partials(scan_measure(spark, base, measure), w, kinds=("mean",)))
+    means = bin_means(bin_partials(scan_measure(spark, base, measure, usable_only=False), w,
+                                   kinds=("mean",)))
     return episodes(means, w, threshold).select("slice", "start", "end", "n_bins", "peak",
                                                 "mean_of_means")
 

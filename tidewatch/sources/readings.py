@@ -59,22 +59,23 @@ def measure_readings(spark: SparkSession, base: str, entry: Measure) -> DataFram
     return filter_measure(read_readings(spark, base, entry.table_name), entry.stored_name)
 
 
-def series_of(readings: DataFrame, slot: str) -> DataFrame:
-    """Typed series rows with a usable value; rows whose value is unusable are left out."""
-    return (readings
-            .select("slice", "time", slot_to_double(slot, slot).alias("value"))
-            .where(F.col("value").isNotNull()))
+def series_of(readings: DataFrame, slot: str, usable_only: bool = True) -> DataFrame:
+    """Typed series rows; rows whose value is unusable are left out unless ``usable_only`` is
+    false (aggregations skip null values anyway, and filtering after them keeps the parse
+    from being evaluated twice)."""
+    series = readings.select("slice", "time", slot_to_double(slot, slot).alias("value"))
+    return series.where(F.col("value").isNotNull()) if usable_only else series
 
 
 def scan_measure(spark: SparkSession, base: str, measure: str | Measure,
-                 catalog: DataFrame | None = None) -> DataFrame:
+                 catalog: DataFrame | None = None, usable_only: bool = True) -> DataFrame:
     """Resolve a catalog measure and return its series ``slice, time, value``.
 
     Repeated rows stay repeated. Time filters applied to the result are pushed to the scan.
     """
     entry = measure if isinstance(measure, Measure) else resolve_measure(
         catalog if catalog is not None else load_catalog(spark, base), measure)
-    return series_of(measure_readings(spark, base, entry), entry.value_slot)
+    return series_of(measure_readings(spark, base, entry), entry.value_slot, usable_only)
 
 
 def all_readings(spark: SparkSession, base: str) -> DataFrame:
