@@ -196,3 +196,11 @@ def test_shared_detection_equals_separate_detections(spark, data_dir):
         separate = rec if separate is None else separate.unionByName(rec)
     shared = jobs.rule_driven_detection(spark, base, version=5, write=False)
     assert sorted(shared.collect()) == sorted(separate.collect())
+
+
+def test_weekly_job_writes_its_summary(spark, small, tmp_dir):
+    records = jobs.weekly_event_detection(spark, small, version=9, path=tmp_dir).count()
+    summary = spark.read.parquet(f"{tmp_dir}/summary").collect()
+    assert sum(r.processed for r in summary) == records
+    assert {r.event_type for r in summary} == {"threshold", "rateofchange"}
+    assert all(r.processing_ms >= 0 and r.end_time >= r.start_time for r in summary)

@@ -91,10 +91,14 @@ def summary_frame(spark: SparkSession, summary) -> DataFrame:
 
 def weekly_event_detection(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                            version: int | None = None, path: str | None = None) -> DataFrame:
-    """The scheduled job. Returns exactly the records it wrote (read back from the log)."""
+    """The scheduled job. Returns exactly the records it wrote (read back from the log).
+
+    Beside the log it writes the current view (``current``) and the run summary
+    (``summary``: per shipped rule, records prepared and written, start, end and time).
+    """
     path = path or new_run_dir(spark, "weekly_event_detection")
     log, run, summary = detect_and_write(spark, base, path, as_of, version)
-    weekly_event_detection.last_summary = summary
+    summary_frame(spark, summary).write.mode("overwrite").parquet(f"{path}/summary")
     log.publish_current()
     return log.read_run(run)
 

@@ -132,8 +132,10 @@ def raw_readings(spark: SparkSession, base: str) -> DataFrame:
 def reading_quarantine(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Bad reading rows with their reason; clean rows go to the readings table.
 
-    One pass classifies every row and writes it once, partitioned by outcome, so clean plus
-    quarantined equals the input row count by construction. Returns the quarantine.
+    One pass classifies every row and writes it once, partitioned by outcome: the readings
+    table is ``classified/outcome=clean`` and the quarantine table
+    ``classified/outcome=quarantine``, so clean plus quarantined equals the input row count by
+    construction. Returns the quarantine.
     """
     path = path or new_run_dir(spark, "reading_quarantine")
     classified = classify_readings(raw_readings(spark, base), load_catalog(spark, base))
