@@ -425,6 +425,40 @@ GROUP BY 1 HAVING count(*) >= 2 AND min(e) < max(e)
 """
 
 
+def _named_bins(measure: str) -> str:
+    return _bins(_series('weather_data', 'source', measure), _HOUR)
+
+
+# Four weather measures side by side per station and hour.
+HOURLY_WIDE_PIVOT_SQL = f"""
+WITH t AS ({_named_bins('temp')}), w AS ({_named_bins('wind')}),
+     r AS ({_named_bins('rain')}), h AS ({_named_bins('humidity')}),
+     k AS (SELECT slice, bin_start FROM t UNION SELECT slice, bin_start FROM w
+           UNION SELECT slice, bin_start FROM r UNION SELECT slice, bin_start FROM h)
+SELECT k.slice AS source, k.bin_start, t.avg_value AS temp, w.avg_value AS wind,
+       r.min_value AS rain, h.avg_value AS humidity
+FROM k LEFT JOIN t USING (slice, bin_start) LEFT JOIN w USING (slice, bin_start)
+       LEFT JOIN r USING (slice, bin_start) LEFT JOIN h USING (slice, bin_start)
+"""
+
+# Salinity bin means at 15 minutes, an hour and a day.
+MULTI_WIDTH_BINS_SQL = " UNION ALL ".join(
+    f"SELECT '{label}' AS width, slice, bin_start, avg_value, n FROM "
+    f"({_bins(_series('water_quality', 'sensorid', 'salinity'), micros)})"
+    for label, micros in (("15m", 900_000_000), ("1h", _HOUR), ("1d", 24 * _HOUR)))
+
+# Trailing 24-hour mean of air temperature, stamped at each hourly bin with data.
+ROLLING_24H_MEAN_SQL = f"""
+WITH v AS (SELECT slice, time, value FROM ({_series('weather_data', 'source', 'temp')}) s
+           WHERE value IS NOT NULL AND {_SPAN}),
+b AS (SELECT DISTINCT slice, date_trunc('hour', time) AS bin_start FROM v)
+SELECT b.slice, b.bin_start, avg(v.value) AS mean_24h, count(*) AS n_24h
+FROM b JOIN v ON v.slice = b.slice AND v.time >= b.bin_start - INTERVAL 23 HOUR
+             AND v.time < b.bin_start + INTERVAL 1 HOUR
+GROUP BY 1, 2
+"""
+
+
 def restatements() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -462,4 +496,7 @@ def restatements() -> dict[str, str]:
         "strict_cast_validation": STRICT_CAST_VALIDATION_SQL,
         "reading_dedup": READING_DEDUP_SQL,
         "event_parm_changes": EVENT_PARM_CHANGES_SQL,
+        "hourly_wide_pivot": HOURLY_WIDE_PIVOT_SQL,
+        "multi_width_bins": MULTI_WIDTH_BINS_SQL,
+        "rolling_24h_mean": ROLLING_24H_MEAN_SQL,
     }
