@@ -238,3 +238,15 @@ def test_parm_changes(spark, base):
     have = {tuple(r[k] for k in keys): (list(r.parm1_values), r.latest_parm1, r.n_rows)
             for _, r in got.iterrows()}
     assert have == want
+
+
+def test_device_health_agrees_with_its_parts(spark, base):
+    health = {(r.table_name, r.slice): r
+              for r in readings_reports.device_health(spark, base).collect()}
+    seen = readings_reports.sensor_last_seen(spark, base).collect()
+    assert set(health) == {(r.table_name, r.slice) for r in seen}
+    gaps = readings_reports.sensor_outage_gaps(spark, base).toPandas()
+    per_device = gaps.groupby(["table_name", "slice"]).size().to_dict()
+    for k, r in health.items():
+        assert r.outages == per_device.get(k, 0)
+        assert 0 <= r.usable_rows <= r.rows and r.usable_share == r.usable_rows / r.rows

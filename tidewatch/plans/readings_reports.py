@@ -459,3 +459,31 @@ def salinity_from_conductivity_fit(spark: SparkSession, base: str) -> DataFrame:
     return (fit.where((F.col("n") >= 2) & (F.col("_emin") < F.col("_emax")))
             .select("sensorid", "slope", "intercept", r2.alias("r2"), "n"))
 
+
+
+def device_health(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, quiet="1d",
+                  min_gap="6h") -> DataFrame:
+    """One row per device: activity in the span, silences and how much of what it sent is
+    usable — the device health dashboard.
+
+    Columns ``table_name, slice, rows, first_seen, last_seen, stale, outages,
+    longest_gap_ms, usable_rows, usable_share``. Three per-device aggregates (last seen,
+    outage gaps, clean readings) are joined on the device key; each is one row per device, so
+    the joins are small whatever the number of readings.
+    """
+    seen = sensor_last_seen(spark, base, as_of, quiet)
+    gaps = (sensor_outage_gaps(spark, base, min_gap)
+            .groupBy("table_name", "slice")
+            .agg(F.count(F.lit(1)).alias("outages"), F.max("gap_ms").alias("longest_gap_ms")))
+    hi = to_epoch_micros(as_of)
+    classified = classify_readings(raw_readings(spark, base), load_catalog(spark, base))
+    usable = (classified.where(F.col("time") <= ts_literal(hi))
+              .groupBy("table_name", "slice")
+              .agg(F.sum(F.col("reason").isNull().cast("long")).alias("usable_rows")))
+    key = ["table_name", "slice"]
+    return (seen.join(gaps, key, "left").join(usable, key, "left")
+            .select(*key, "rows", "first_seen", "last_seen", "stale",
+                    F.coalesce(F.col("outages"), F.lit(0)).cast("long").alias("outages"),
+                    "longest_gap_ms",
+                    F.coalesce(F.col("usable_rows"), F.lit(0)).cast("long").alias("usable_rows"))
+            .withColumn("usable_share", F.col("usable_rows") / F.col("rows")))
