@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, StringType, StructField, StructType, TimestampType)
 
 from tidewatch.functions.timefuncs import MICROS_PER_DAY, epoch_micros
-from tidewatch.functions.values import exact_value
 from tidewatch.operators.ordering import running_flag_index
 
 
@@ -166,6 +165,3 @@ def seasonal_anomalies(means: DataFrame, z: float) -> DataFrame:
             .where((F.col("baseline_sd") > 0) & (F.abs(F.col("score")) > F.lit(float(z))))
             .select("slice", "bin_start", "avg_value", "baseline_mean", "baseline_sd", "score"))
 
-
-def exact_sum(column: str):
-    return F.sum(exact_value(column))
