@@ -65,7 +65,7 @@ def readings_normalize(spark: SparkSession, base: str, path: str | None = None)
     path = path or new_run_dir(spark, "readings_normalize")
     long = catalog_readings(spark, base)
     long.write.mode("overwrite").partitionBy("measure").parquet(f"{path}/readings")
-    written = spark.read.parquet(f"{path}/readings")
+    written = spark.read.schema(long.schema).parquet(f"{path}/readings")
     (written.groupBy("measure")
      .agg(F.count(F.lit(1)).alias("rows"),
           F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).alias("null_values"))
@@ -140,9 +140,9 @@ def reading_quarantine(spark: SparkSession, base: str, path: str | None = None)
     path = path or new_run_dir(spark, "reading_quarantine")
     classified = classify_readings(raw_readings(spark, base), load_catalog(spark, base))
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    (classified.withColumn("outcome", outcome)
-     .write.mode("overwrite").partitionBy("outcome").parquet(f"{path}/classified"))
-    stored = spark.read.parquet(f"{path}/classified")
+    staged = classified.withColumn("outcome", outcome)
+    staged.write.mode("overwrite").partitionBy("outcome").parquet(f"{path}/classified")
+    stored = spark.read.schema(staged.schema).parquet(f"{path}/classified")
     return stored.where(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 
@@ -159,7 +159,7 @@ def reading_dedup(spark: SparkSession, base: str, path: str | None = None) -> Da
     dedup = (raw.groupBy("table_name", "time", "slice", "measure_name", text.alias("value_text"))
              .agg(F.count(F.lit(1)).alias("copies")))
     dedup.write.mode("overwrite").partitionBy("table_name").parquet(f"{path}/dedup")
-    return spark.read.parquet(f"{path}/dedup").select(
+    return spark.read.schema(dedup.schema).parquet(f"{path}/dedup").select(
         "table_name", "time", "slice", "measure_name", "value_text", "copies")
 
 
