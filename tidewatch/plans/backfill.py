@@ -33,7 +33,7 @@ from tidewatch.operators.bins import partial_aggregates, rounded_mean
 from tidewatch.plans.jobs import SHIPPED_RULES
 from tidewatch.session import new_run_dir
 from tidewatch.sinks.event_table import EventLog
-from tidewatch.sources.catalog import load_catalog, resolve_measure
+from tidewatch.sources.catalog import catalog_entries, load_catalog, resolve_measure
 from tidewatch.sources.readings import scan_measure
 
 RUN = "run_k"
@@ -183,7 +183,7 @@ def rate_points(series: DataFrame, sched: Schedule, threshold: float, scale: flo
 def scheduled_records(spark: SparkSession, base: str, first, last, every="7d") -> DataFrame:
     """Records of both shipped rules for every run of the schedule, with a ``run`` column."""
     first_us, step, n = schedule(first, last, every)
-    catalog = load_catalog(spark, base)
+    catalog = catalog_entries(load_catalog(spark, base))
     parts = []
     for rule in SHIPPED_RULES:
         entry = resolve_measure(catalog, rule["measure"])

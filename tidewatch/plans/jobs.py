@@ -22,7 +22,7 @@ from tidewatch.functions.timefuncs import parse_duration, to_epoch_micros
 from tidewatch.plans.detection import DEFAULT_AS_OF, RAIN_RULE, WIND_RULE, detect_rules
 from tidewatch.session import new_run_dir
 from tidewatch.sinks.event_table import EventLog
-from tidewatch.sources.catalog import load_catalog, resolve_measure
+from tidewatch.sources.catalog import catalog_entries, load_catalog, resolve_measure
 from tidewatch.sources.tables import EVENT_KEY, read_table
 
 # Labels of the two shipped rules, as written on their events.
@@ -45,7 +45,7 @@ def shipped_records(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
     scan of it (see ``detect_rules``).
     """
     version = version_of(as_of) if version is None else int(version)
-    catalog = load_catalog(spark, base)
+    catalog = catalog_entries(load_catalog(spark, base))
     specs = []
     for rule in SHIPPED_RULES:
         detector = "threshold" if rule["event_type"] == "threshold" else "rateofchange"
@@ -177,7 +177,7 @@ def rule_driven_detection(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
     upsert (run = version) unless ``write`` is false.
     """
     version = version_of(as_of) if version is None else int(version)
-    catalog = load_catalog(spark, base)
+    catalog = catalog_entries(load_catalog(spark, base))
     rules = (read_table(spark, base, "detection_rules").where(F.col("enabled"))
              .orderBy("rule_id").collect())
     checked = []

@@ -42,16 +42,35 @@ def list_measures(catalog: DataFrame) -> DataFrame:
             .orderBy("position", "measure"))
 
 
-def resolve_measure(catalog: DataFrame, measure: str) -> Measure:
-    """The catalog entry of one measure key; ValueError when the key is unknown."""
+def catalog_entries(catalog: DataFrame) -> dict[str, Measure]:
+    """Every catalog entry by measure key, collected once (the catalog is configuration)."""
+    out: dict[str, Measure] = {}
+    for row in catalog.collect():
+        if row.measure in out:
+            raise ValueError(f"measure {row.measure!r} appears more than once in the catalog")
+        out[row.measure] = Measure(**row.asDict())
+    return out
+
+
+def resolve_measure(catalog: DataFrame | dict, measure: str) -> Measure:
+    """The catalog entry of one measure key; ValueError when the key is unknown.
+
+    ``catalog`` is the catalog table or the entries already collected by
+    ``catalog_entries``.
+    """
     if not isinstance(measure, str) or not measure:
         raise ValueError(f"measure must be a catalog key, not {measure!r}")
-    rows = catalog.where(F.col("measure") == measure).limit(2).collect()
-    if not rows:
-        raise ValueError(f"unknown measure {measure!r}")
-    if len(rows) > 1:
-        raise ValueError(f"measure {measure!r} appears more than once in the catalog")
-    entry = Measure(**rows[0].asDict())
+    if isinstance(catalog, dict):
+        if measure not in catalog:
+            raise ValueError(f"unknown measure {measure!r}")
+        entry = catalog[measure]
+    else:
+        rows = catalog.where(F.col("measure") == measure).limit(2).collect()
+        if not rows:
+            raise ValueError(f"unknown measure {measure!r}")
+        if len(rows) > 1:
+            raise ValueError(f"measure {measure!r} appears more than once in the catalog")
+        entry = Measure(**rows[0].asDict())
     if entry.table_name not in READING_TABLES:
         raise ValueError(f"measure {measure!r} names unknown table {entry.table_name!r}")
     if entry.slice_column != READING_TABLES[entry.table_name]:
