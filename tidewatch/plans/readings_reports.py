@@ -207,14 +207,20 @@ def reading_quality_report(spark: SparkSession, base: str) -> DataFrame:
                    weighted(not_numeric).alias("not_numeric"),
                    weighted(nan_value).alias("nan_values"),
                    (F.sum("copies") - F.count(F.lit(1))).alias("repeat_rows"),
-                   weighted(out_of_span).alias("out_of_span"),
-                   F.countDistinct("slice").alias("slices")))
-    conflicts = (distinct_rows.withColumn("value", finite_or_null(parsed))
+                   weighted(out_of_span).alias("out_of_span")))
+    # Distinct counts as two plain aggregations over the collapsed rows (no row expansion).
+    slices = (distinct_rows.select("table_name", "measure_name", "slice").distinct()
+              .groupBy("table_name", "measure_name").agg(F.count(F.lit(1)).alias("slices")))
+    conflicts = (distinct_rows.select("table_name", "measure_name", "time", "slice",
+                                      finite_or_null(parsed).alias("value"))
+                 .where(F.col("value").isNotNull())
+                 .distinct()
                  .groupBy("table_name", "measure_name", "time", "slice")
-                 .agg(F.countDistinct("value").alias("n_values"))
+                 .agg(F.count(F.lit(1)).alias("n_values"))
                  .where(F.col("n_values") >= 2)
                  .groupBy("table_name", "measure_name")
                  .agg(F.count(F.lit(1)).alias("conflict_keys")))
+    counts = counts.join(slices, ["table_name", "measure_name"], "left")
     return (counts.join(conflicts, ["table_name", "measure_name"], "left")
             .select("table_name", "measure_name", F.col("rows"),
                     F.col("null_values").cast("long"), F.col("not_numeric").cast("long"),
