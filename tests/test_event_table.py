@@ -204,3 +204,12 @@ def test_weekly_job_writes_its_summary(spark, small, tmp_dir):
     assert sum(r.processed for r in summary) == records
     assert {r.event_type for r in summary} == {"threshold", "rateofchange"}
     assert all(r.processing_ms >= 0 and r.end_time >= r.start_time for r in summary)
+
+
+def test_schedules_must_be_whole_bins(spark, small, tmp_dir):
+    with pytest.raises(ValueError):
+        backfill.scheduled_records(spark, small, "2025-11-02 06:30:00", "2026-01-01 00:00:00")
+    from tidewatch.streaming import jobs as streaming
+    with pytest.raises(ValueError):
+        streaming.incremental_refresh_stream(spark, small, as_of="2026-01-01 00:30:00",
+                                             checkpoint=f"{tmp_dir}/c", path=f"{tmp_dir}/p")
