@@ -79,6 +79,11 @@ def test_bin_partials_equal_batch_bins(spark, base, tmp_dir):
     stored = spark.read.parquet(f"{out}/bins").where(F.col("measure") == "wind")
     means = {(r.source, r.bin_start): r.avg_value for r in stored.collect()}
     assert means == {(r.slice, r.bin_start): r.avg_value for r in batch.collect()}
+    # A run with nothing new reads the latest snapshot only and gives the same bins.
+    before = sorted(bins.collect())
+    again = streaming.streaming_bin_partials(spark, base, source=source, checkpoint=ckpt,
+                                             path=out)
+    assert sorted(again.collect()) == before
 
 
 def test_event_upsert_stream_equals_current_view(spark, base, tmp_dir):
