@@ -195,3 +195,22 @@ def test_no_single_partition_exchange(spark, golden, build):
     with contextlib.redirect_stdout(out):
         df.explain()
     assert "SinglePartition" not in out.getvalue()
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, golden):
+    from tidewatch.plans import readings_reports
+    runs = []
+    for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            runs.append((
+                sorted(detection.threshold_events(spark, golden, "wind", "1h", "30d", 20.0,
+                                                  AS_OF).collect()),
+                sorted(detection.rate_events(spark, golden, "rain", "1h", "30d", 15.0, 0.01,
+                                             AS_OF).collect()),
+                sorted((r.measure, r.slice, str(r.day)) for r in
+                       readings_reports.daily_measure_stats(spark, golden).collect()),
+            ))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert runs[0] == runs[1] == runs[2]
