@@ -47,3 +47,11 @@ def assert_same_rows(actual, expected, rel=1e-9, abs_tol=1e-9):
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol), (ra, re_)
             else:
                 assert x == y, (ra, re_)
+
+
+def null_safe_sorted(rows):
+    """Rows sorted with nulls ordered first, so rows mixing null and text compare."""
+    def key(row):
+        values = row if isinstance(row, tuple) else (row,)
+        return tuple((0, "") if v is None else (1, v) for v in values)
+    return sorted(rows, key=key)

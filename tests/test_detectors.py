@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import write_tables
+from tests.compare import null_safe_sorted
 from tidewatch.plans import detection
 
 AS_OF = "2024-01-10 00:00:00"
@@ -147,7 +148,7 @@ def test_results_do_not_depend_on_partitioning(spark, golden, tmp_dir):
         spark.read.parquet(f"{golden}/{t}.parquet").write.parquet(f"{tmp_dir}/{t}.parquet")
     a = detection.threshold_events(spark, golden, "wind", "1h", "30d", 20.0, AS_OF).collect()
     b = detection.threshold_events(spark, tmp_dir, "wind", "1h", "30d", 20.0, AS_OF).collect()
-    assert sorted(a) == sorted(b)
+    assert null_safe_sorted(a) == null_safe_sorted(b)
 
 
 def test_unknown_measure_is_an_error(spark, golden):
@@ -204,11 +205,11 @@ def test_results_do_not_depend_on_session_time_zone(spark, golden):
         spark.conf.set("spark.sql.session.timeZone", zone)
         try:
             runs.append((
-                sorted(detection.threshold_events(spark, golden, "wind", "1h", "30d", 20.0,
+                null_safe_sorted(detection.threshold_events(spark, golden, "wind", "1h", "30d", 20.0,
                                                   AS_OF).collect()),
-                sorted(detection.rate_events(spark, golden, "rain", "1h", "30d", 15.0, 0.01,
+                null_safe_sorted(detection.rate_events(spark, golden, "rain", "1h", "30d", 15.0, 0.01,
                                              AS_OF).collect()),
-                sorted((r.measure, r.slice, str(r.day)) for r in
+                null_safe_sorted((r.measure, r.slice, str(r.day)) for r in
                        readings_reports.daily_measure_stats(spark, golden).collect()),
             ))
         finally:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import write_tables
+from tests.compare import null_safe_sorted
 from tidewatch.plans import backfill, event_reports, jobs
 from tidewatch.sinks.event_table import EventLog, current_view
 from tidewatch.sources.tables import EVENT_COLUMNS, EVENT_RECORDS, read_table
@@ -31,7 +32,7 @@ def test_current_view_highest_version_and_ties(spark):
         _rec("threshold", "0", "s1", 50.0, "2025-01-03 00:00:00", 1),
     ]
     view = current_view(spark.createDataFrame(rows, EVENT_RECORDS))
-    got = sorted((r.event_parm1, r.slice or "", r.time.day, r.measure_value, r.version)
+    got = null_safe_sorted((r.event_parm1, r.slice or "", r.time.day, r.measure_value, r.version)
                  for r in view.collect())
     assert got == [("0", "", 2, 22.0, 3), ("0", "", 3, 31.0, 5), ("0", "s1", 3, 50.0, 1),
                    ("1", "", 3, 40.0, 1)]
@@ -54,7 +55,7 @@ def test_rerun_replaces_its_own_partition(spark, tmp_dir):
     log.append(b, run="8")
     log.append(a, run="7")
     assert log.read_log().count() == 2
-    assert sorted(r.version for r in log.publish_current().collect()) == [7, 8]
+    assert null_safe_sorted(r.version for r in log.publish_current().collect()) == [7, 8]
 
 
 @pytest.fixture(scope="module")
@@ -63,11 +64,11 @@ def small(data_dir):
 
 
 def test_rolling_refresh_is_idempotent(spark, small, tmp_dir):
-    first = sorted(jobs.rolling_refresh(spark, small, path=tmp_dir).collect())
-    log_rows = sorted(EventLog(spark, tmp_dir).read_log().collect())
-    second = sorted(jobs.rolling_refresh(spark, small, path=tmp_dir).collect())
+    first = null_safe_sorted(jobs.rolling_refresh(spark, small, path=tmp_dir).collect())
+    log_rows = null_safe_sorted(EventLog(spark, tmp_dir).read_log().collect())
+    second = null_safe_sorted(jobs.rolling_refresh(spark, small, path=tmp_dir).collect())
     assert first == second
-    assert sorted(EventLog(spark, tmp_dir).read_log().collect()) == log_rows
+    assert null_safe_sorted(EventLog(spark, tmp_dir).read_log().collect()) == log_rows
 
 
 def test_upsert_keeps_history_and_adds_records(spark, small, tmp_dir):
@@ -75,7 +76,7 @@ def test_upsert_keeps_history_and_adds_records(spark, small, tmp_dir):
     history = read_table(spark, small, "event_history")
     records = jobs.shipped_records(spark, small)
     expected = current_view(history.unionByName(records))
-    assert sorted(view.collect()) == sorted(expected.collect())
+    assert null_safe_sorted(view.collect()) == null_safe_sorted(expected.collect())
     log = EventLog(spark, tmp_dir, seed=history)
     assert log.read_log().count() == history.count() + records.count()
 
@@ -83,7 +84,7 @@ def test_upsert_keeps_history_and_adds_records(spark, small, tmp_dir):
 def test_weekly_detection_returns_what_it_wrote(spark, small, tmp_dir):
     written = jobs.weekly_event_detection(spark, small, version=123, path=tmp_dir)
     expected = jobs.shipped_records(spark, small, version=123)
-    assert sorted(written.collect()) == sorted(expected.collect())
+    assert null_safe_sorted(written.collect()) == null_safe_sorted(expected.collect())
     summary = jobs.run_summary(spark, small, version=123, path=f"{tmp_dir}/again").collect()
     counts = {(r.event_type, r.measure_name): (r.ingested, r.processed) for r in summary}
     n_wind = expected.where(F.col("event_type") == "threshold").count()
@@ -102,7 +103,7 @@ def test_backfill_equals_runs_one_by_one(spark, small, tmp_dir):
         as_of = (first_us + k * step)
         records = jobs.shipped_records(spark, small, as_of=as_of)
         log.append(records, run=str(as_of // 1000))
-    assert sorted(one_plan.collect()) == sorted(log.publish_current().collect())
+    assert null_safe_sorted(one_plan.collect()) == null_safe_sorted(log.publish_current().collect())
 
 
 def test_run_diff_statuses(spark, small):
@@ -195,7 +196,7 @@ def test_shared_detection_equals_separate_detections(spark, data_dir):
         rec = rec.withColumn("rule_id", F.lit(r.rule_id))
         separate = rec if separate is None else separate.unionByName(rec)
     shared = jobs.rule_driven_detection(spark, base, version=5, write=False)
-    assert sorted(shared.collect()) == sorted(separate.collect())
+    assert null_safe_sorted(shared.collect()) == null_safe_sorted(separate.collect())
 
 
 def test_weekly_job_writes_its_summary(spark, small, tmp_dir):

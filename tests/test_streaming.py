@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.compare import null_safe_sorted
 from tidewatch.plans import jobs, readings_reports, series_reports
 from tidewatch.sinks.event_table import current_view
 from tidewatch.sources.tables import read_table
@@ -61,7 +62,7 @@ def test_incremental_refresh_survives_restart(spark, base, tmp_dir):
     weather.where(F.col("time") < F.lit("2026-01-01 00:00:00").cast("timestamp")) \
         .write.parquet(f"{cut}/weather_data.parquet")
     expected = jobs.rolling_refresh(spark, cut, path=f"{tmp_dir}/batch")
-    assert sorted(view.collect()) == sorted(expected.collect())
+    assert null_safe_sorted(view.collect()) == null_safe_sorted(expected.collect())
 
 
 def test_bin_partials_equal_batch_bins(spark, base, tmp_dir):
@@ -80,10 +81,10 @@ def test_bin_partials_equal_batch_bins(spark, base, tmp_dir):
     means = {(r.source, r.bin_start): r.avg_value for r in stored.collect()}
     assert means == {(r.slice, r.bin_start): r.avg_value for r in batch.collect()}
     # A run with nothing new reads the latest snapshot only and gives the same bins.
-    before = sorted(bins.collect())
+    before = null_safe_sorted(bins.collect())
     again = streaming.streaming_bin_partials(spark, base, source=source, checkpoint=ckpt,
                                              path=out)
-    assert sorted(again.collect()) == before
+    assert null_safe_sorted(again.collect()) == before
 
 
 def test_event_upsert_stream_equals_current_view(spark, base, tmp_dir):
@@ -98,11 +99,11 @@ def test_event_upsert_stream_equals_current_view(spark, base, tmp_dir):
     arrive(staged[2:], source)
     view = streaming.streaming_event_upsert(spark, base, source=source, checkpoint=ckpt,
                                             path=out, max_files_per_trigger=1)
-    assert sorted(view.collect()) == sorted(current_view(history).collect())
+    assert null_safe_sorted(view.collect()) == null_safe_sorted(current_view(history).collect())
     # A restart with nothing new changes nothing.
     again = streaming.streaming_event_upsert(spark, base, source=source, checkpoint=ckpt,
                                              path=out)
-    assert sorted(again.collect()) == sorted(view.collect())
+    assert null_safe_sorted(again.collect()) == null_safe_sorted(view.collect())
 
 
 def test_stream_quarantine_equals_batch(spark, base, tmp_dir):
@@ -115,7 +116,7 @@ def test_stream_quarantine_equals_batch(spark, base, tmp_dir):
     bad = streaming.streaming_reading_quarantine(spark, base, sources=sources, checkpoint=ckpt,
                                                  path=out, max_files_per_trigger=1)
     batch = readings_reports.reading_quarantine(spark, base, path=f"{tmp_dir}/batch")
-    assert sorted(bad.collect()) == sorted(batch.collect())
+    assert null_safe_sorted(bad.collect()) == null_safe_sorted(batch.collect())
     counts = {(r.table_name, r.outcome): r["count"]
               for r in streaming.classified_counts(spark, out).collect()}
     for t in sources:
