@@ -459,6 +459,46 @@ GROUP BY 1, 2
 """
 
 
+_DETECTION_POINTS = f"""
+SELECT 'threshold' AS detector, x, y, event_parm1, event_parm2, NULL::VARCHAR AS slice
+FROM ({WIND_SUSTAINED_EVENTS_SQL})
+UNION ALL
+SELECT 'rateofchange', x, y, event_parm1, event_parm2, slice FROM ({RAIN_RATE_EVENTS_SQL})
+"""
+
+
+def _pick(order: str) -> str:
+    return ", ".join(f"first({c} ORDER BY {order}) AS {c}"
+                     for c in ("x", "y", "event_parm1", "event_parm2"))
+
+
+# Highest and lowest event point per detector; ties to the smaller x, then slice (null first).
+EVENT_EXTREME_HINTS_SQL = f"""
+SELECT detector, 'max' AS type, {_pick('y DESC, x, slice NULLS FIRST')}
+FROM ({_DETECTION_POINTS}) GROUP BY detector
+UNION ALL
+SELECT detector, 'min' AS type, {_pick('y, x, slice NULLS FIRST')}
+FROM ({_DETECTION_POINTS}) GROUP BY detector
+"""
+
+# The original labels: 'max' holds the lowest point, 'min' the highest; sentinels if empty.
+LEGACY_EVENT_HINTS_SQL = f"""
+WITH h AS (
+  SELECT detector, 'max' AS type, {_pick('y, x, slice NULLS FIRST')}
+  FROM ({_DETECTION_POINTS}) GROUP BY detector
+  UNION ALL
+  SELECT detector, 'min' AS type, {_pick('y DESC, x, slice NULLS FIRST')}
+  FROM ({_DETECTION_POINTS}) GROUP BY detector),
+s AS (SELECT * FROM (VALUES ('threshold', 'max', 0, 99999.0), ('threshold', 'min', 0, -99999.0),
+                            ('rateofchange', 'max', 0, 99999.0), ('rateofchange', 'min', 0, -99999.0))
+      t(detector, type, x, y))
+SELECT * FROM h
+UNION ALL
+SELECT s.detector, s.type, CAST(s.x AS BIGINT), CAST(s.y AS DOUBLE), NULL, NULL
+FROM s WHERE s.detector NOT IN (SELECT detector FROM h)
+"""
+
+
 def restatements() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -499,4 +539,6 @@ def restatements() -> dict[str, str]:
         "hourly_wide_pivot": HOURLY_WIDE_PIVOT_SQL,
         "multi_width_bins": MULTI_WIDTH_BINS_SQL,
         "rolling_24h_mean": ROLLING_24H_MEAN_SQL,
+        "event_extreme_hints": EVENT_EXTREME_HINTS_SQL,
+        "legacy_event_hints": LEGACY_EVENT_HINTS_SQL,
     }
