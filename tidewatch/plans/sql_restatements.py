@@ -1,7 +1,7 @@
 """Reference SQL for queries whose result plain SQL can state.
 
-The statements run in DuckDB over the stored tables registered as views under their names
-(session time zone UTC). They restate each query independently of the Spark plans: bin
+The statements run in DuckDB over the stored tables registered as views under their names;
+days and hours are taken in UTC whatever the session time zone. They restate each query independently of the Spark plans: bin
 means are rounded with exact integer arithmetic on the decimal sum, rates are compared in
 exact decimals. The tests compare every query with its statement.
 """
@@ -129,14 +129,14 @@ FROM water_quality q JOIN measure_catalog c
 
 # Daily count, min, max and mean per measure and device.
 DAILY_MEASURE_STATS_SQL = f"""
-SELECT measure, slice, CAST(time AS DATE) AS day, count(value) AS n, min(value) AS min_value,
+SELECT measure, slice, CAST(timezone('UTC', time) AS DATE) AS day, count(value) AS n, min(value) AS min_value,
        max(value) AS max_value, avg(value) AS mean_value
 FROM ({_CATALOG_READINGS}) WHERE value IS NOT NULL GROUP BY 1, 2, 3
 """
 
 # Readings outside the normal band per measure, device and day.
 BAND_EXCEEDANCE_DAYS_SQL = f"""
-SELECT measure, slice, CAST(time AS DATE) AS day,
+SELECT measure, slice, CAST(timezone('UTC', time) AS DATE) AS day,
        count(*) FILTER (WHERE value < band_low) AS below,
        count(*) FILTER (WHERE value > band_high) AS above,
        count(value) AS n, min(value) AS lowest, max(value) AS highest
@@ -190,16 +190,16 @@ FROM g WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) >
 
 # Hours of the day holding a usable wind reading, per device and day.
 HOURLY_COVERAGE_SQL = f"""
-SELECT slice, CAST(time AS DATE) AS day,
-       CAST(count(DISTINCT date_trunc('hour', time)) AS INTEGER) AS hours_present,
-       count(value) AS readings, count(DISTINCT date_trunc('hour', time)) / 24.0 AS coverage
+SELECT slice, CAST(timezone('UTC', time) AS DATE) AS day,
+       CAST(count(DISTINCT date_trunc('hour', timezone('UTC', time))) AS INTEGER) AS hours_present,
+       count(value) AS readings, count(DISTINCT date_trunc('hour', timezone('UTC', time))) / 24.0 AS coverage
 FROM ({_series('weather_data', 'source', 'wind')}) WHERE value IS NOT NULL AND {_SPAN}
 GROUP BY 1, 2
 """
 
 # Rain per station and rain day (05:00 to 05:00 UTC).
 DAILY_RAIN_TOTALS_SQL = f"""
-SELECT slice AS source, CAST(time - INTERVAL 5 HOUR AS DATE) AS rain_day,
+SELECT slice AS source, CAST(timezone('UTC', time) - INTERVAL 5 HOUR AS DATE) AS rain_day,
        max(value) AS max_count, max(value) * 0.01 AS inches, count(value) AS readings
 FROM ({_series('weather_data', 'source', 'rain')}) WHERE value IS NOT NULL AND {_SPAN}
 GROUP BY 1, 2
@@ -207,10 +207,10 @@ GROUP BY 1, 2
 
 # Daily air temperature minus sonde water temperature.
 AIR_WATER_TEMP_SPREAD_SQL = f"""
-WITH a AS (SELECT CAST(time AS DATE) AS day, avg(value) AS air_mean
+WITH a AS (SELECT CAST(timezone('UTC', time) AS DATE) AS day, avg(value) AS air_mean
            FROM ({_series('weather_data', 'source', 'temp')}) WHERE value IS NOT NULL AND {_SPAN}
            GROUP BY 1),
-w AS (SELECT CAST(time AS DATE) AS day, avg(value) AS water_mean
+w AS (SELECT CAST(timezone('UTC', time) AS DATE) AS day, avg(value) AS water_mean
       FROM ({_series('water_quality', 'sensorid', 'tempf')}) WHERE value IS NOT NULL AND {_SPAN}
       GROUP BY 1)
 SELECT day, air_mean, water_mean, air_mean - water_mean AS spread FROM a JOIN w USING (day)
@@ -218,11 +218,11 @@ SELECT day, air_mean, water_mean, air_mean - water_mean AS spread FROM a JOIN w
 
 # Hourly logger against sonde water temperature.
 WATER_TEMP_CROSS_CHECK_SQL = f"""
-WITH l AS (SELECT date_trunc('hour', time) AS bin_start, avg(value) AS logger_mean,
+WITH l AS (SELECT date_trunc('hour', timezone('UTC', time)) AS bin_start, avg(value) AS logger_mean,
              count(DISTINCT slice) AS loggers
            FROM ({_series('temp_logger', 'sensorid', 'tempf')}) WHERE value IS NOT NULL AND {_SPAN}
            GROUP BY 1),
-s AS (SELECT date_trunc('hour', time) AS bin_start, avg(value) AS sonde_mean,
+s AS (SELECT date_trunc('hour', timezone('UTC', time)) AS bin_start, avg(value) AS sonde_mean,
         count(DISTINCT slice) AS sondes
       FROM ({_series('water_quality', 'sensorid', 'tempf')}) WHERE value IS NOT NULL AND {_SPAN}
       GROUP BY 1)
@@ -240,7 +240,7 @@ GROUP BY 1, 2
 
 # Daily salinity to conductivity ratio per sonde.
 SALINITY_EC_RATIO_CHECK_SQL = f"""
-SELECT sensorid, CAST(time AS DATE) AS day, count(*) AS n_times, avg(s / e) AS mean_ratio,
+SELECT sensorid, CAST(timezone('UTC', time) AS DATE) AS day, count(*) AS n_times, avg(s / e) AS mean_ratio,
        min(s / e) AS min_ratio, max(s / e) AS max_ratio
 FROM ({_PAIRS}) WHERE s IS NOT NULL AND e IS NOT NULL AND e > 0 GROUP BY 1, 2
 """
@@ -269,7 +269,7 @@ FROM t WHERE version = top GROUP BY ALL HAVING count(DISTINCT measure_value) >=
 
 # Monthly counts of current events.
 EVENT_COUNTS_BY_MONTH_SQL = f"""
-SELECT CAST(date_trunc('month', time) AS DATE) AS month, event_type, event_classification,
+SELECT CAST(date_trunc('month', timezone('UTC', time)) AS DATE) AS month, event_type, event_classification,
        measure_name, count(*) AS events, count(DISTINCT slice) AS slices,
        avg(measure_value) AS mean_value, max(measure_value) AS max_value
 FROM ({EVENT_CURRENT_VIEW_SQL}) GROUP BY 1, 2, 3, 4
@@ -449,13 +449,13 @@ MULTI_WIDTH_BINS_SQL = " UNION ALL ".join(
 
 # Trailing 24-hour mean of air temperature, stamped at each hourly bin with data.
 ROLLING_24H_MEAN_SQL = f"""
-WITH v AS (SELECT slice, time, value FROM ({_series('weather_data', 'source', 'temp')}) s
+WITH v AS (SELECT slice, epoch_us(time) AS t, value
+           FROM ({_series('weather_data', 'source', 'temp')}) s
            WHERE value IS NOT NULL AND {_SPAN}),
-b AS (SELECT DISTINCT slice, date_trunc('hour', time) AS bin_start FROM v)
-SELECT b.slice, b.bin_start, avg(v.value) AS mean_24h, count(*) AS n_24h
-FROM b JOIN v ON v.slice = b.slice AND v.time >= b.bin_start - INTERVAL 23 HOUR
-             AND v.time < b.bin_start + INTERVAL 1 HOUR
-GROUP BY 1, 2
+b AS (SELECT DISTINCT slice, t - (t % {_HOUR} + {_HOUR}) % {_HOUR} AS b FROM v)
+SELECT b.slice, make_timestamp(b.b) AS bin_start, avg(v.value) AS mean_24h, count(*) AS n_24h
+FROM b JOIN v ON v.slice = b.slice AND v.t >= b.b - {23 * _HOUR} AND v.t < b.b + {_HOUR}
+GROUP BY b.slice, b.b
 """
 
 
@@ -499,6 +499,73 @@ FROM s WHERE s.detector NOT IN (SELECT detector FROM h)
 """
 
 
+def _between(lo: str, hi: str) -> str:
+    return f"AND time BETWEEN TIMESTAMPTZ '{lo}+00' AND TIMESTAMPTZ '{hi}+00'"
+
+
+def _weekly_records(as_of: str, wind_from: str, rain_from: str, version: int | None) -> str:
+    """Event records of the two shipped rules at ``as_of`` (text 'YYYY-MM-DD HH:MM:SS')."""
+    wind = WIND_SUSTAINED_EVENTS_SQL.replace(_LOOKBACK_30D, _between(wind_from, as_of))
+    rain = RAIN_RATE_EVENTS_SQL.replace(_LOOKBACK_365D, _between(rain_from, as_of))
+    v = "NULL::BIGINT" if version is None else f"CAST({version} AS BIGINT)"
+    return f"""
+SELECT 'threshold' AS event_type, 'high' AS event_classification, event_parm1, event_parm2,
+       NULL::VARCHAR AS slice, 'wind' AS measure_name, y AS measure_value,
+       make_timestamp(x * 1000) AS time, {v} AS version FROM ({wind})
+UNION ALL
+SELECT 'rateofchange', 'high', event_parm1, event_parm2, slice, 'rain', y,
+       make_timestamp(x * 1000), {v} FROM ({rain})"""
+
+
+_AS_OF_MS = 1_767_225_600_000
+# Records of the scheduled job at 2026-01-01 00:00 UTC, version = as_of in ms.
+WEEKLY_EVENT_DETECTION_SQL = _weekly_records("2026-01-01 00:00:00", "2025-12-02 00:00:00",
+                                             "2025-01-01 00:00:00", _AS_OF_MS)
+
+
+def _current_of(log_sql: str) -> str:
+    return f"""
+SELECT event_type, event_classification, event_parm1, event_parm2, slice, measure_name,
+       measure_value, time, version
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY event_type, event_classification, event_parm1, event_parm2, slice,
+                     measure_name, time
+        ORDER BY version DESC, measure_value DESC) AS rn
+      FROM ({log_sql}))
+WHERE rn = 1"""
+
+
+# The history merged with the scheduled job's records: highest version per key.
+EVENT_TABLE_UPSERT_SQL = _current_of(f"""
+SELECT event_type, event_classification, event_parm1, event_parm2, slice, measure_name,
+       measure_value, timezone('UTC', time) AS time, version FROM event_history
+UNION ALL {WEEKLY_EVENT_DETECTION_SQL}""")
+
+# Keys new, vanished or re-valued between the runs at 2025-12-25 and 2026-01-01.
+AS_OF_RUN_DIFF_SQL = f"""
+WITH a AS ({_weekly_records("2025-12-25 00:00:00", "2025-11-25 00:00:00",
+                             "2024-12-25 00:00:00", None)}),
+     b AS ({_weekly_records("2026-01-01 00:00:00", "2025-12-02 00:00:00",
+                             "2025-01-01 00:00:00", None)})
+SELECT coalesce(a.event_type, b.event_type) AS event_type,
+       coalesce(a.event_classification, b.event_classification) AS event_classification,
+       coalesce(a.event_parm1, b.event_parm1) AS event_parm1,
+       coalesce(a.event_parm2, b.event_parm2) AS event_parm2,
+       CASE WHEN a.event_type IS NOT NULL THEN a.slice ELSE b.slice END AS slice,
+       coalesce(a.measure_name, b.measure_name) AS measure_name,
+       coalesce(a.time, b.time) AS time,
+       CASE WHEN b.event_type IS NULL THEN 'only_a' WHEN a.event_type IS NULL THEN 'only_b'
+            ELSE 'changed' END AS status,
+       a.measure_value AS value_a, b.measure_value AS value_b
+FROM a FULL OUTER JOIN b
+  ON a.event_type = b.event_type AND a.event_classification = b.event_classification
+ AND a.event_parm1 = b.event_parm1 AND a.event_parm2 = b.event_parm2
+ AND a.slice IS NOT DISTINCT FROM b.slice AND a.measure_name = b.measure_name
+ AND a.time = b.time
+WHERE a.event_type IS NULL OR b.event_type IS NULL OR a.measure_value <> b.measure_value
+"""
+
+
 def restatements() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -541,4 +608,8 @@ def restatements() -> dict[str, str]:
         "rolling_24h_mean": ROLLING_24H_MEAN_SQL,
         "event_extreme_hints": EVENT_EXTREME_HINTS_SQL,
         "legacy_event_hints": LEGACY_EVENT_HINTS_SQL,
+        "weekly_event_detection": WEEKLY_EVENT_DETECTION_SQL,
+        "event_table_upsert": EVENT_TABLE_UPSERT_SQL,
+        "rolling_refresh": EVENT_TABLE_UPSERT_SQL,
+        "as_of_run_diff": AS_OF_RUN_DIFF_SQL,
     }
