@@ -566,6 +566,71 @@ WHERE a.event_type IS NULL OR b.event_type IS NULL OR a.measure_value <> b.measu
 """
 
 
+_NUMBER = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+_RAW_READINGS = """
+SELECT 'weather_data' AS table_name, source AS slice, time, measure_name,
+       value_varchar AS value_text, NULL::DOUBLE AS value_double FROM weather_data
+UNION ALL
+SELECT 'temp_logger', sensorid, time, measure_name, NULL, value_double FROM temp_logger
+UNION ALL
+SELECT 'water_quality', sensorid, time, measure_name, NULL, value_double FROM water_quality
+"""
+
+# Unusable reading rows with the first reason that applies.
+READING_QUARANTINE_SQL = f"""
+WITH k AS (SELECT DISTINCT table_name, stored_name AS measure_name, TRUE AS known
+           FROM measure_catalog),
+r AS (SELECT r.*, k.known, r.table_name = 'weather_data' AS is_text
+      FROM ({_RAW_READINGS}) r LEFT JOIN k USING (table_name, measure_name)),
+c AS (SELECT table_name, slice, time, measure_name,
+        CASE WHEN is_text THEN value_text
+             ELSE {_DOUBLE_TEXT} END AS raw_text,
+        CASE WHEN known IS NULL THEN 'unknown_measure'
+             WHEN (is_text AND value_text IS NULL) OR (NOT is_text AND value_double IS NULL)
+               THEN 'null_value'
+             WHEN is_text AND NOT regexp_full_match(trim(value_text), {_NUMBER})
+               THEN 'not_a_number'
+             WHEN (is_text AND coalesce(NOT isfinite(TRY_CAST(trim(value_text) AS DOUBLE)), TRUE))
+               OR (NOT is_text AND NOT isfinite(value_double)) THEN 'nan_or_infinite'
+             WHEN NOT ({_SPAN}) THEN 'time_out_of_span' END AS reason
+      FROM r)
+SELECT * FROM c WHERE reason IS NOT NULL
+"""
+
+# One long table of catalog measures with typed values.
+READINGS_NORMALIZE_SQL = f"""
+SELECT measure, slice, time, value, raw_text FROM (
+  SELECT c.measure, w.source AS slice, w.time, {_TEXT_VALUE} AS value,
+         w.value_varchar AS raw_text
+  FROM weather_data w JOIN measure_catalog c
+    ON c.table_name = 'weather_data' AND w.measure_name = c.stored_name
+  UNION ALL
+  SELECT c.measure, t.sensorid, t.time, {_DOUBLE_VALUE}, NULL
+  FROM temp_logger t JOIN measure_catalog c
+    ON c.table_name = 'temp_logger' AND t.measure_name = c.stored_name
+  UNION ALL
+  SELECT c.measure, q.sensorid, q.time, {_DOUBLE_VALUE}, NULL
+  FROM water_quality q JOIN measure_catalog c
+    ON c.table_name = 'water_quality' AND q.measure_name = c.stored_name)
+"""
+
+# Storms: wind episodes starting in 2025 linked through overlapping time, transitively.
+STORM_CLUSTERS_SQL = f"""
+WITH e AS ({THRESHOLD_EPISODES_SQL}),
+y AS (SELECT * FROM e WHERE start >= TIMESTAMP '2025-01-01' AND start < TIMESTAMP '2026-01-01'),
+o AS (SELECT *, max("end") OVER (ORDER BY start, slice, "end"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+      FROM y),
+f AS (SELECT *, CASE WHEN prev_end IS NULL OR start >= prev_end THEN 1 ELSE 0 END AS new_storm
+      FROM o),
+g AS (SELECT *, sum(new_storm) OVER (ORDER BY start, slice, "end" ROWS UNBOUNDED PRECEDING)
+        AS storm FROM f)
+SELECT min(start) AS storm_start, max("end") AS storm_end, count(*) AS n_episodes,
+       count(DISTINCT slice) AS n_slices, max(peak) AS peak
+FROM g GROUP BY storm
+"""
+
+
 def restatements() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -612,4 +677,9 @@ def restatements() -> dict[str, str]:
         "event_table_upsert": EVENT_TABLE_UPSERT_SQL,
         "rolling_refresh": EVENT_TABLE_UPSERT_SQL,
         "as_of_run_diff": AS_OF_RUN_DIFF_SQL,
+        "reading_quarantine": READING_QUARANTINE_SQL,
+        "streaming_reading_quarantine": READING_QUARANTINE_SQL,
+        "readings_normalize": READINGS_NORMALIZE_SQL,
+        "storm_clusters": STORM_CLUSTERS_SQL,
+        "streaming_event_upsert": EVENT_CURRENT_VIEW_SQL,
     }
