@@ -631,6 +631,60 @@ FROM g GROUP BY storm
 """
 
 
+def _span_bins(table: str, slice_col: str, stored: str) -> str:
+    return _bins(_series(table, slice_col, stored), _HOUR, "AND " + _SPAN)
+
+
+# Sonde water temperature bins far from the slice's mean for that hour of day (z > 3).
+SEASONAL_BASELINE_ANOMALIES_SQL = f"""
+WITH b AS ({_span_bins('water_quality', 'sensorid', 'tempf')}),
+s AS (SELECT slice, bin_start, avg_value,
+        avg(avg_value) OVER w AS baseline_mean, stddev_pop(avg_value) OVER w AS baseline_sd
+      FROM b WINDOW w AS (PARTITION BY slice, hour(bin_start)))
+SELECT slice, bin_start, avg_value, baseline_mean, baseline_sd,
+       (avg_value - baseline_mean) / baseline_sd AS score
+FROM s WHERE baseline_sd > 0 AND abs(avg_value - baseline_mean) / baseline_sd > 3
+"""
+
+# Rain bin minimums of the 365-day look-back, one row per point.
+UNNEST_TIME_SERIES_SQL = f"""
+SELECT slice, bin_start AS time, min_value AS value
+FROM ({_bins(_series('weather_data', 'source', 'rain'), _HOUR, _LOOKBACK_365D)})
+"""
+
+# Per-bin sums, counts and minimums of every weather measure over all readings.
+STREAMING_BIN_PARTIALS_SQL = f"""
+SELECT c.measure, s.slice AS source, s.bin_start, s.value_sum, s.value_count, s.value_min
+FROM measure_catalog c JOIN (
+  SELECT measure_name, source AS slice,
+         make_timestamp(epoch_us(time) - (epoch_us(time) % {_HOUR} + {_HOUR}) % {_HOUR}) AS bin_start,
+         sum(v) AS value_sum, count(v) AS value_count, min(v) AS value_min
+  FROM (SELECT *, {_TEXT_VALUE} AS v FROM weather_data) w
+  WHERE v IS NOT NULL GROUP BY ALL) s
+  ON c.table_name = 'weather_data' AND s.measure_name = c.stored_name
+"""
+
+# The upsert over readings stamped before 2026-01-01 (a reading exactly then is left out).
+INCREMENTAL_REFRESH_STREAM_SQL = EVENT_TABLE_UPSERT_SQL.replace(
+    "AND time BETWEEN TIMESTAMPTZ '2025-12-02 00:00:00+00' AND TIMESTAMPTZ '2026-01-01 00:00:00+00'",
+    "AND time >= TIMESTAMPTZ '2025-12-02 00:00:00+00' AND time < TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+).replace(
+    "AND time BETWEEN TIMESTAMPTZ '2025-01-01 00:00:00+00' AND TIMESTAMPTZ '2026-01-01 00:00:00+00'",
+    "AND time >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND time < TIMESTAMPTZ '2026-01-01 00:00:00+00'")
+
+# Every hour between each sonde's first and last bin, empty hours interpolated linearly.
+GAP_INTERPOLATED_BINS_SQL = f"""
+WITH b AS ({_span_bins('water_quality', 'sensorid', 'tempf')}),
+n AS (SELECT slice, epoch_us(bin_start) AS t0, avg_value AS v0,
+        lead(epoch_us(bin_start)) OVER w AS t1, lead(avg_value) OVER w AS v1
+      FROM b WINDOW w AS (PARTITION BY slice ORDER BY bin_start))
+SELECT slice, make_timestamp(t0) AS bin_start, v0 AS value, FALSE AS filled FROM n
+UNION ALL
+SELECT slice, make_timestamp(t) AS bin_start, v0 + (v1 - v0) * (t - t0) / (t1 - t0), TRUE
+FROM (SELECT *, unnest(range(t0 + {_HOUR}, t1, {_HOUR})) AS t FROM n WHERE t1 - t0 > {_HOUR})
+"""
+
+
 def restatements() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -682,4 +736,9 @@ def restatements() -> dict[str, str]:
         "readings_normalize": READINGS_NORMALIZE_SQL,
         "storm_clusters": STORM_CLUSTERS_SQL,
         "streaming_event_upsert": EVENT_CURRENT_VIEW_SQL,
+        "seasonal_baseline_anomalies": SEASONAL_BASELINE_ANOMALIES_SQL,
+        "unnest_time_series": UNNEST_TIME_SERIES_SQL,
+        "streaming_bin_partials": STREAMING_BIN_PARTIALS_SQL,
+        "incremental_refresh_stream": INCREMENTAL_REFRESH_STREAM_SQL,
+        "gap_interpolated_bins": GAP_INTERPOLATED_BINS_SQL,
     }
