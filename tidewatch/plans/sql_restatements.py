@@ -685,6 +685,43 @@ FROM (SELECT *, unnest(range(t0 + {_HOUR}, t1, {_HOUR})) AS t FROM n WHERE t1 -
 """
 
 
+# Per table and stored measure name: counts of bad or suspicious readings.
+READING_QUALITY_REPORT_SQL = f"""
+WITH r AS (SELECT *, table_name = 'weather_data' AS is_text,
+             regexp_full_match(trim(value_text), {_NUMBER}) AS number,
+             regexp_full_match(trim(value_text), '[+-]?(nan|inf|infinity)', 'i') AS nan_word
+           FROM ({_RAW_READINGS})),
+f AS (SELECT *,
+        CASE WHEN is_text THEN value_text IS NULL ELSE value_double IS NULL END AS is_null,
+        is_text AND value_text IS NOT NULL AND NOT number AND NOT nan_word AS not_numeric,
+        CASE WHEN is_text THEN nan_word OR (number AND
+                 NOT coalesce(isfinite(TRY_CAST(trim(value_text) AS DOUBLE)), FALSE))
+             ELSE isnan(value_double) OR isinf(value_double) END AS nan_value,
+        NOT ({_SPAN}) AS out_of_span,
+        CASE WHEN is_text THEN CASE WHEN number AND isfinite(TRY_CAST(trim(value_text) AS DOUBLE))
+                                    THEN TRY_CAST(trim(value_text) AS DOUBLE) END
+             WHEN isfinite(value_double) THEN value_double END AS value
+      FROM r),
+conflicts AS (SELECT table_name, measure_name, count(*) AS conflict_keys FROM (
+                SELECT table_name, measure_name, time, slice FROM f GROUP BY ALL
+                HAVING count(DISTINCT value) >= 2) GROUP BY ALL),
+distinct_rows AS (SELECT table_name, measure_name, count(*) AS n FROM (
+                    SELECT DISTINCT table_name, measure_name, time, slice, value_text,
+                           value_double FROM r) GROUP BY ALL)
+SELECT f.table_name, f.measure_name, count(*) AS rows,
+       CAST(count(*) FILTER (WHERE is_null) AS BIGINT) AS null_values,
+       CAST(count(*) FILTER (WHERE not_numeric) AS BIGINT) AS not_numeric,
+       CAST(count(*) FILTER (WHERE nan_value) AS BIGINT) AS nan_values,
+       CAST(count(*) - any_value(d.n) AS BIGINT) AS repeat_rows,
+       CAST(coalesce(any_value(c.conflict_keys), 0) AS BIGINT) AS conflict_keys,
+       CAST(count(*) FILTER (WHERE out_of_span) AS BIGINT) AS out_of_span,
+       count(DISTINCT f.slice) AS slices
+FROM f JOIN distinct_rows d USING (table_name, measure_name)
+LEFT JOIN conflicts c USING (table_name, measure_name)
+GROUP BY f.table_name, f.measure_name
+"""
+
+
 def restatements() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -741,4 +778,5 @@ def restatements() -> dict[str, str]:
         "streaming_bin_partials": STREAMING_BIN_PARTIALS_SQL,
         "incremental_refresh_stream": INCREMENTAL_REFRESH_STREAM_SQL,
         "gap_interpolated_bins": GAP_INTERPOLATED_BINS_SQL,
+        "reading_quality_report": READING_QUALITY_REPORT_SQL,
     }
