@@ -722,6 +722,15 @@ GROUP BY f.table_name, f.measure_name
 """
 
 
+# Each station's rain bin minimums of the 365-day look-back as one time-ordered list.
+PACKED_TIME_SERIES_SQL = f"""
+SELECT slice, list({{'time': bin_start, 'value': min_value}} ORDER BY bin_start) AS series,
+       CAST(count(*) AS INTEGER) AS n_points
+FROM ({_bins(_series('weather_data', 'source', 'rain'), _HOUR, _LOOKBACK_365D)})
+GROUP BY slice
+"""
+
+
 def restatements() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -779,4 +788,5 @@ def restatements() -> dict[str, str]:
         "incremental_refresh_stream": INCREMENTAL_REFRESH_STREAM_SQL,
         "gap_interpolated_bins": GAP_INTERPOLATED_BINS_SQL,
         "reading_quality_report": READING_QUALITY_REPORT_SQL,
+        "packed_time_series": PACKED_TIME_SERIES_SQL,
     }
