@@ -731,6 +731,25 @@ GROUP BY slice
 """
 
 
+# Per device: activity in the span, silences over six hours and usable readings.
+DEVICE_HEALTH_SQL = f"""
+WITH seen AS ({SENSOR_LAST_SEEN_SQL}),
+gaps AS (SELECT table_name, slice, count(*) AS outages, max(gap_ms) AS longest_gap_ms
+         FROM ({SENSOR_OUTAGE_GAPS_SQL}) GROUP BY ALL),
+bad AS ({READING_QUARANTINE_SQL}),
+total AS (SELECT table_name, slice, count(*) AS n FROM ({_RAW_READINGS})
+          WHERE time <= TIMESTAMPTZ '2026-01-01 00:00:00+00' GROUP BY ALL),
+bad_n AS (SELECT table_name, slice, count(*) AS n FROM bad
+          WHERE time <= TIMESTAMPTZ '2026-01-01 00:00:00+00' GROUP BY ALL)
+SELECT seen.table_name, seen.slice, seen.rows, seen.first_seen, seen.last_seen, seen.stale,
+       CAST(coalesce(gaps.outages, 0) AS BIGINT) AS outages, gaps.longest_gap_ms,
+       CAST(coalesce(total.n, 0) - coalesce(bad_n.n, 0) AS BIGINT) AS usable_rows,
+       (coalesce(total.n, 0) - coalesce(bad_n.n, 0)) / seen.rows AS usable_share
+FROM seen LEFT JOIN gaps USING (table_name, slice) LEFT JOIN total USING (table_name, slice)
+LEFT JOIN bad_n USING (table_name, slice)
+"""
+
+
 def restatements() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -789,4 +808,5 @@ def restatements() -> dict[str, str]:
         "gap_interpolated_bins": GAP_INTERPOLATED_BINS_SQL,
         "reading_quality_report": READING_QUALITY_REPORT_SQL,
         "packed_time_series": PACKED_TIME_SERIES_SQL,
+        "device_health": DEVICE_HEALTH_SQL,
     }
