@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import bpe, quality, simhash, toxicity
+from tidewatch.llm import bpe, mixing, passages, quality, sharding, simhash, toxicity
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -53,3 +53,28 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint of every document and the group of near duplicates it belongs to."""
     found = simhash.near_duplicates(_table(spark, base, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one holds, as a digest."""
+    return passages.remove_repeats(_table(spark, base, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resharded_documents(spark: SparkSession, base: str, shards: int = 8) -> DataFrame:
+    """Move documents from shards kept by source to shards of nearly equal bytes."""
+    docs = _table(spark, base, "documents").withColumn(
+        "old_shard", F.crc32(F.coalesce("source", F.lit(""))) % shards)
+    return sharding.reshard(docs, "old_shard", shards).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+
+def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document a weighted mix of all sources takes. Texts with less markup
+    are drawn more readily."""
+    docs = _table(spark, base, "documents").withColumn(
+        "quality", 1 / (1 + F.regexp_count("text", F.lit(quality.SYMBOLS))))
+    return mixing.mix(docs, quality="quality").select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
+        "source")
