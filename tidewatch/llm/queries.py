@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import bpe, mixing, passages, quality, sharding, simhash, toxicity
+from tidewatch.llm import bpe, lines, mixing, passages, quality, sharding, simhash, toxicity
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -78,3 +78,13 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     return mixing.mix(docs, quality="quality").select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
         "source")
+
+
+def repeated_document_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Per document, the numbers of its lines that are copies of earlier ones, near copies included."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    gone = lines.repeated_lines(docs).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("line")).alias("removed_lines"))
+    removed = F.coalesce("removed_lines", F.array().cast("array<long>"))
+    return docs.select("doc_id").join(gone, "doc_id", "left").select(
+        "doc_id", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed_lines"))

@@ -34,13 +34,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
 @dataclasses.dataclass(frozen=True)
 class Words:
     """Words of a batch of texts, in order. ``data`` holds the texts, each followed by a line feed;
-    ``starts`` and ``ends`` are byte places in it; ``bounds`` holds, for each text and one beyond,
-    the number of words before it."""
+    ``starts`` and ``ends`` are byte places in it; ``texts`` and ``bounds`` hold, for each text and one
+    beyond, its byte place and the number of words before it."""
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
+    texts: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array | pa.ChunkedArray) -> Words:
@@ -56,7 +57,8 @@ class Words:
         gap = np.concatenate([[True], GAP[data]])
         edges = np.flatnonzero(gap[1:] != gap[:-1])
         starts, ends = edges[::2], edges[1::2]
-        return cls(data, starts, ends, np.searchsorted(starts, offsets - offsets[0]))
+        texts_at = offsets - offsets[0]
+        return cls(data, starts, ends, np.searchsorted(starts, texts_at), texts_at)
 
     def owners(self) -> np.ndarray:
         """The number of each word's text in the batch."""
