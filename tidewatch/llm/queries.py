@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import bpe, lines, mixing, passages, quality, sharding, simhash, toxicity
+from tidewatch.llm import bpe, lines, mixing, passages, quality, sharding, simhash, toxicity, vectors
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -88,3 +88,8 @@ def repeated_document_lines(spark: SparkSession, base: str) -> DataFrame:
     removed = F.coalesce("removed_lines", F.array().cast("array<long>"))
     return docs.select("doc_id").join(gone, "doc_id", "left").select(
         "doc_id", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed_lines"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Links and groups of the stored embeddings whose cosine is at least 0.98."""
+    return vectors.near_duplicates(_table(spark, base, "embeddings"))
