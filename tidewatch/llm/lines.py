@@ -68,9 +68,12 @@ def _line_sets(frequent: np.ndarray):
         size = np.diff(np.append(start, len(line)))
         if len(start):
             sets = np.add.reduceat(hashes * (hashes | np.uint64(1)), start)
-            bitmap = np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), start)
+            bit = np.uint64(1) << (hashes >> np.uint64(58))
+            half = (hashes >> np.uint64(57)) & np.uint64(1) == 1
+            low, high = (np.bitwise_xor.reduceat(np.where(half == side, bit, np.uint64(0)), start)
+                         for side in (False, True))
         else:
-            sets = bitmap = np.zeros(0, np.uint64)
+            sets = low = high = np.zeros(0, np.uint64)
         keep = np.flatnonzero(size >= MIN_WORDS)
         tokens = hashes[np.repeat(size >= MIN_WORDS, size)].astype(np.uint32).view(np.int32)
         offsets = np.concatenate([[0], np.cumsum(size[keep])]).astype(np.int32)
@@ -78,9 +81,10 @@ def _line_sets(frequent: np.ndarray):
         number = line[start[keep]] - np.searchsorted(feeds, words.texts)[text]
         return pa.RecordBatch.from_arrays([
             batch.column(0).take(pa.array(text)), pa.array(number.astype(np.int64)),
-            pa.array(sets[keep].view(np.int64)), pa.array(bitmap[keep].view(np.int64)),
+            pa.array(sets[keep].view(np.int64)), pa.array(low[keep].view(np.int64)),
+            pa.array(high[keep].view(np.int64)),
             pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens))],
-            ["key", "line", "words", "bitmap", "tokens"])
+            ["key", "line", "words", "low", "high", "tokens"])
     return read
 
 
@@ -90,14 +94,15 @@ def _earlier_candidates(threshold: float, every: bool):
     Rows are sorted by word and by place. For each set, the first line alone counts. Without
     ``every`` only the earliest candidate of a line is given, which nearly always is a true one.
     """
-    def compare(word, place, size, bitmap, sets, wanted):
+    def compare(word, place, size, low, high, sets, wanted):
         # The first line of each set under each word, in order of place.
         order = np.lexsort((np.arange(len(word)), sets, word))
         first = np.ones(len(word), bool)
         first[1:] = (word[order][1:] != word[order][:-1]) | (sets[order][1:] != sets[order][:-1])
         at = np.sort(order[first])
-        word, place, size, bitmap, sets, wanted = (
-            x[at] for x in (word, place, size, bitmap, sets, wanted))
+        word, place, size, low, high, sets, wanted = (
+            x[at] for x in (word, place, size, low, high, sets, wanted))
+        low, high = low.view(np.uint64), high.view(np.uint64)
         start = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
         other = np.repeat(start, np.diff(np.append(start, len(word))))
         late, found = np.flatnonzero(wanted & (other < np.arange(len(word)))), []
@@ -105,9 +110,12 @@ def _earlier_candidates(threshold: float, every: bool):
             x = other[late]
             both = size[late] + size[x]
             need = np.ceil(threshold / (1 + threshold) * both - 1e-9)
-            most = np.minimum(place[late], place[x]) + 1 + np.minimum(
-                size[late] - place[late], size[x] - place[x]) - 1
-            near = ((np.bitwise_count((bitmap[late] ^ bitmap[x]).view(np.uint64)) <= both - 2 * need) & (most >= need)
+            # Similar sets are found at the latest under the first word they share: no word before
+            # it can add to what they have in common.
+            most = np.minimum(size[late] - place[late], size[x] - place[x])
+            apart = (np.bitwise_count(low[late] ^ low[x]).astype(int)
+                     + np.bitwise_count(high[late] ^ high[x]))
+            near = ((apart <= both - 2 * need) & (most >= need)
                     & (np.minimum(size[late], size[x]) >= threshold * np.maximum(size[late], size[x]) - 1e-9))
             found.append(np.stack([sets[late[near]], sets[x[near]]]))
             if not every:
@@ -147,18 +155,18 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     often = (rows.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word")
              .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect())
     frequent = np.array([r.word for r in often], np.int64).view(np.uint64)
-    lines = rows.mapInArrow(_line_sets(frequent), "key long, line long, words long, bitmap long, "
+    lines = rows.mapInArrow(_line_sets(frequent), "key long, line long, words long, low long, high long, "
                                                   "tokens array<int>")
     places = stored(lines.select("key", "line", "words"), "lines")
     head = F.size("tokens") - F.ceil(threshold * F.size("tokens") - 1e-9).cast("int") + 1
 
     def candidates(wanted, every: bool) -> DataFrame:
-        met = lines.select("key", "line", "words", "bitmap", F.size("tokens").alias("size"),
+        met = lines.select("key", "line", "words", "low", "high", F.size("tokens").alias("size"),
                            F.posexplode(F.slice("tokens", F.lit(1), head)).alias("place", "word"))
         met = (met.withColumn("wanted", F.lit(True)) if wanted is None else
                met.join(wanted, "words", "left").withColumn("wanted", F.col("asked").isNotNull()))
         return (met.repartition("word").sortWithinPartitions("word", "key", "line")
-                .select("word", "place", "size", "bitmap", "words", "wanted")
+                .select("word", "place", "size", "low", "high", "words", "wanted")
                 .mapInArrow(_earlier_candidates(threshold, every), "later long, earlier long")
                 .distinct())
 
