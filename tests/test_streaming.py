@@ -122,3 +122,14 @@ def test_stream_quarantine_equals_batch(spark, base, tmp_dir):
     for t in sources:
         total = read_table(spark, base, t).count()
         assert counts.get((t, "clean"), 0) + counts.get((t, "quarantine"), 0) == total
+
+
+@pytest.mark.parametrize("given", ["checkpoint", "path"])
+@pytest.mark.parametrize("job", [streaming.streaming_event_upsert,
+                                 streaming.streaming_reading_quarantine,
+                                 streaming.streaming_bin_partials])
+def test_restart_with_only_one_folder_keeps_all_rows(spark, base, tmp_dir, job, given):
+    """The folder that is not given follows from the other, also on a restart."""
+    place = {given: f"{tmp_dir}/{given}"}
+    before = job(spark, base, **place).count()
+    assert before and job(spark, base, **place).count() == before
