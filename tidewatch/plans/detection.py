@@ -260,10 +260,11 @@ def detect_rules(spark: SparkSession, base: str, specs: list[dict], version: int
                   F.count("rate_exact").alias("_rate_exact_n"),
                   F.count("rate").alias("_rate_n"),
                   F.sum("rate").alias("_rate_dsum")))
-    scale_dec = per_rule({s["key"]: Decimal(repr(float(s.get("scale") or 0.01)))
-                          for s in specs if s["detector"] != "threshold"})
-    scale_dbl = per_rule({s["key"]: float(s.get("scale") or 0.01)
-                          for s in specs if s["detector"] != "threshold"})
+    # A scale of 0 is a scale; only a missing one has the default.
+    scales = {s["key"]: 0.01 if s.get("scale") is None else float(s["scale"])
+              for s in specs if s["detector"] != "threshold"}
+    scale_dec = per_rule({key: Decimal(repr(scale)) for key, scale in scales.items()})
+    scale_dbl = per_rule(scales)
     rate_y = F.when(F.col("_rate_exact_n") == F.col("_rate_n"),
                     (F.col("_rate_sum") * scale_dec).cast("double")) \
         .otherwise(F.col("_rate_dsum") * scale_dbl)
