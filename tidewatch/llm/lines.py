@@ -4,108 +4,188 @@ A line is the set of its words, rarest first. Two sets with a Jaccard similarity
 share a word among the first fifth of each, so only lines that meet under such a word are compared.
 Sizes, the word's positions and a parity bitmap of the words rule out most of these without the sets;
 the rest are verified on the sets themselves. A line is removed if an earlier one is similar.
+
+What lines tell each other is packed: one row holds all that a run of documents has for a bucket of
+words.
 """
 
 from __future__ import annotations
 
-import itertools
+import dataclasses
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.storage import stored
-from tidewatch.llm.words import Words
+from tidewatch.llm.words import Words, mixed
 
 #: Most frequent words whose order is by count; all others count as rarer, in the order of hashes.
 #: Any common order gives the same result: this one only makes shared first words rare.
 FREQUENT_WORDS = 20_000
 #: Lines with fewer different words say too little to be called copies, and always stay.
 MIN_WORDS = 5
+#: Bytes of text whose lines meet in one bucket of words, about.
+BUCKET_BYTES = 16 << 20
+#: Places of the filters that spare rows a shuffle. They are this long at every size of input, and let
+#: more rows through, never fewer, where they fill up.
+FILTER_PLACES = 1 << 22
+
+_RANK_BITS, _SLOT_BITS = np.uint64(33), 20
+_ENTRY = np.dtype([("word", "<i4"), ("place", "<i4"), ("size", "<i4"), ("line", "<i4"), ("key", "<i8"),
+                   ("low", "<u8"), ("high", "<u8"), ("words", "<i8")])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words that make up at least one in 200,000 of a batch: any word as frequent as that overall
     is so in some batch."""
     for batch in batches:
-        hashes = Words.of(batch.column(0)).hashes()
-        found, counts = np.unique(hashes, return_counts=True)
+        hashes = np.sort(Words.of(batch.column(0)).hashes())
+        at = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(hashes)])
+        counts = np.diff(np.append(at, len(hashes)))
         often = counts * 200_000 >= len(hashes)
-        yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)),
+        yield pa.RecordBatch.from_arrays([pa.array(hashes[at[often]].view(np.int64)),
                                           pa.array(counts[often])], ["word", "n"])
 
 
-def _line_sets(frequent: np.ndarray):
-    """Every line with enough words: its place, and its words as 32-bit numbers, rarest first.
-    ``frequent`` holds hashes, most frequent first."""
-    by_hash = np.argsort(frequent)
-    ordered = frequent[by_hash]
+@dataclasses.dataclass(frozen=True)
+class _Lines:
+    """Lines with enough words. ``start`` says where the words of each begin in ``tokens``, which holds
+    them as 32-bit numbers, rarest first; ``words`` is a hash of the set, ``low`` and ``high`` its bitmap."""
+
+    key: pa.Array
+    line: np.ndarray
+    words: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    size: np.ndarray
+    start: np.ndarray
+    tokens: np.ndarray
+
+
+class _Reader:
+    """Reads lines from batches of keys and texts. ``frequent`` holds word hashes, most frequent first."""
+
+    def __init__(self, frequent: np.ndarray):
+        self.frequent = np.append(frequent, np.uint64(0))
+        self.slots = np.full(1 << _SLOT_BITS, len(frequent), np.int32)
+        # Of two frequent words in one slot, the more frequent one stays; the other counts as rarer.
+        self.slots[self._slot(frequent[::-1])] = np.arange(len(frequent))[::-1]
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @staticmethod
+    def _slot(hashes: np.ndarray) -> np.ndarray:
+        return (hashes & np.uint64((1 << _SLOT_BITS) - 1)).astype(np.int32)
+
+    def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Lines]:
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
-                yield one(whole.slice(at, 512))
+                yield self._lines(whole.slice(at, 512))
 
-    def one(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def _lines(self, batch: pa.RecordBatch) -> _Lines:
         words = Words.of(batch.column(1))
-        hashes, owner = words.hashes(), words.owners()
+        hashes = words.hashes()
         feeds = np.flatnonzero(words.data == 10)
-        line = np.searchsorted(feeds, words.starts)
-        rank = hashes >> np.uint64(1)
-        if len(ordered):
-            place = np.minimum(np.searchsorted(ordered, hashes), len(ordered) - 1)
-            known = ordered[place] == hashes
-            rank[known] = np.uint64(2**64 - 1) - by_hash[place[known]].astype(np.uint64)
-        order = np.lexsort((rank, line))
-        line, rank, hashes, owner = line[order], rank[order], hashes[order], owner[order]
-        new = np.ones(len(line), bool)
-        new[1:] = (line[1:] != line[:-1]) | (rank[1:] != rank[:-1])
-        line, hashes, owner = line[new], hashes[new], owner[new]
-        start = np.flatnonzero(np.concatenate([[True], line[1:] != line[:-1]])) if len(line) \
-            else np.zeros(0, np.int64)
+        line = np.repeat(np.arange(len(feeds), dtype=np.uint64),
+                         np.diff(np.searchsorted(words.starts, feeds), prepend=0))
+        place = self.slots[self._slot(hashes)]
+        known = (self.frequent[place] == hashes) & (place < len(self.frequent) - 1)
+        rank = np.where(known, np.uint64((1 << 33) - 1) - place.astype(np.uint64), hashes >> np.uint64(32))
+        both = np.sort((line << _RANK_BITS) | rank)
+        both = both[np.concatenate([[True], both[1:] != both[:-1]])[:len(both)]]
+        line = both >> _RANK_BITS
+        start = np.flatnonzero(np.concatenate([[True], line[1:] != line[:-1]])[:len(line)])
         size = np.diff(np.append(start, len(line)))
+        enough = size >= MIN_WORDS
+        at, both = line[start[enough]].astype(np.int64), both[np.repeat(enough, size)]
+        size = size[enough]
+        start = np.cumsum(size) - size
+        rank = both & np.uint64((1 << 33) - 1)
+        codes = mixed(rank + np.uint64(1))
         if len(start):
-            sets = np.add.reduceat(hashes * (hashes | np.uint64(1)), start)
-            bit = np.uint64(1) << (hashes >> np.uint64(58))
-            half = (hashes >> np.uint64(57)) & np.uint64(1) == 1
-            low, high = (np.bitwise_xor.reduceat(np.where(half == side, bit, np.uint64(0)), start)
-                         for side in (False, True))
+            bit = np.uint64(1) << (codes >> np.uint64(58))
+            half = codes & np.uint64(1)
+            sets = np.add.reduceat(codes, start)
+            low, high = (np.bitwise_xor.reduceat(bit * side, start) for side in (half, half ^ np.uint64(1)))
         else:
             sets = low = high = np.zeros(0, np.uint64)
-        keep = np.flatnonzero(size >= MIN_WORDS)
-        tokens = hashes[np.repeat(size >= MIN_WORDS, size)].astype(np.uint32).view(np.int32)
-        offsets = np.concatenate([[0], np.cumsum(size[keep])]).astype(np.int32)
-        text = owner[start[keep]]
-        number = line[start[keep]] - np.searchsorted(feeds, words.texts)[text]
-        return pa.RecordBatch.from_arrays([
-            batch.column(0).take(pa.array(text)), pa.array(number.astype(np.int64)),
-            pa.array(sets[keep].view(np.int64)), pa.array(low[keep].view(np.int64)),
-            pa.array(high[keep].view(np.int64)),
-            pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens))],
-            ["key", "line", "words", "low", "high", "tokens"])
-    return read
+        text = np.searchsorted(words.texts, feeds[at], "right") - 1
+        number = at - np.searchsorted(feeds, words.texts)[text]
+        return _Lines(batch.column(0).take(pa.array(text)), number, sets.view(np.int64), low, high, size,
+                      start, rank.astype(np.uint32).view(np.int32))
+
+
+def _ramps(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on, as far as each length says."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _first_of_sets(entries: np.ndarray) -> np.ndarray:
+    """The earliest entry of each set under each word, in the order of words and places."""
+    entries = entries[np.lexsort((entries["line"], entries["key"], entries["word"]))]
+    same = entries["words"].view(np.uint64) + mixed(entries["word"].astype(np.uint64))
+    return entries[np.sort(np.unique(same, return_index=True)[1])]
+
+
+def _postings(reader: _Reader, threshold: float, buckets: int, asked: np.ndarray | None):
+    """What lines have to say under the words of their first fifth, packed by bucket. Where ``asked`` is
+    given, only words with a place in this filter count."""
+    def packed(entries: list[np.ndarray]) -> pa.RecordBatch:
+        entries = np.concatenate(entries)
+        bucket = entries["word"] % buckets
+        order = np.argsort(bucket, kind="stable")
+        bucket, entries = bucket[order], entries[order]
+        at = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])[:len(bucket)])
+        to = np.append(at[1:], len(bucket))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket[at].astype(np.int32)),
+             pa.array([entries[a:b].tobytes() for a, b in zip(at, to)], pa.binary())], ["bucket", "entries"])
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [np.zeros(0, _ENTRY)], 0
+        for lines in reader.read(batches):
+            head = lines.size - np.ceil(threshold * lines.size - 1e-9).astype(np.int64) + 1
+            place = _ramps(head)
+            word = lines.tokens[np.repeat(lines.start, head) + place]
+            owner = np.repeat(np.arange(len(head)), head)
+            if asked is not None:
+                wanted = asked[word % FILTER_PLACES]
+                place, word, owner = place[wanted], word[wanted], owner[wanted]
+            entries = np.empty(len(word), _ENTRY)
+            entries["word"], entries["place"] = word, place
+            # Null keys come first.
+            key = lines.key.fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
+            for name, values in (("key", key), ("size", lines.size), ("line", lines.line),
+                                 ("low", lines.low), ("high", lines.high), ("words", lines.words)):
+                entries[name] = values[owner]
+            held.append(entries)
+            count += len(entries)
+            if count >= 1 << 19:
+                yield packed(held)
+                held, count = [np.zeros(0, _ENTRY)], 0
+        yield packed(held)
+    return post
 
 
 def _earlier_candidates(threshold: float, every: bool):
-    """Under each word, lines whose sets may be similar to an earlier line's.
+    """Pairs of sets that may be similar, from all entries and the asked sets of one bucket.
 
-    Rows are sorted by word and by place. For each set, the first line alone counts. Without
-    ``every`` only the earliest candidate of a line is given, which nearly always is a true one.
+    For each set, the first line alone counts. Without ``every`` all sets are asked for, and only the
+    earliest candidate under each word is given, which nearly always is a true one.
     """
-    def compare(word, place, size, low, high, sets, wanted):
-        # The first line of each set under each word, in order of place.
-        order = np.lexsort((np.arange(len(word)), sets, word))
-        first = np.ones(len(word), bool)
-        first[1:] = (word[order][1:] != word[order][:-1]) | (sets[order][1:] != sets[order][:-1])
-        at = np.sort(order[first])
-        word, place, size, low, high, sets, wanted = (
-            x[at] for x in (word, place, size, low, high, sets, wanted))
-        low, high = low.view(np.uint64), high.view(np.uint64)
-        start = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+    def compare(table: pa.Table, asked: pa.Table | None = None) -> pa.Table:
+        entries = _first_of_sets(np.concatenate(
+            [np.zeros(0, _ENTRY), *(np.frombuffer(x.as_py(), _ENTRY) for x in table["entries"])]))
+        word, place, size, low, high, sets = (
+            np.ascontiguousarray(entries[x]) for x in ("word", "place", "size", "low", "high", "words"))
+        start = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]])[:len(word)])
         other = np.repeat(start, np.diff(np.append(start, len(word))))
-        late, found = np.flatnonzero(wanted & (other < np.arange(len(word)))), []
+        wanted = other < np.arange(len(word))
+        if asked is not None:
+            wanted &= np.isin(sets, asked["words"].to_numpy())
+        late, found = np.flatnonzero(wanted), []
         while len(late):
             x = other[late]
             both = size[late] + size[x]
@@ -122,24 +202,17 @@ def _earlier_candidates(threshold: float, every: bool):
                 late = late[~near]
             other[late] += 1
             late = late[other[late] < late]
-        return np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in itertools.chain(batches, [None]):
-            if batch is not None:
-                columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-                rest = columns if rest is None else [np.concatenate(x) for x in zip(rest, columns)]
-            if rest is None or not len(rest[0]):
-                continue
-            # The last word may go on in the next batch.
-            done = len(rest[0]) if batch is None else int(np.searchsorted(rest[0], rest[0][-1]))
-            if done:
-                pairs = compare(*[c[:done] for c in rest])
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])],
-                                                 ["later", "earlier"])
-                rest = [c[done:] for c in rest]
-    return candidates
+        pairs = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+        return pa.table([pa.array(pairs[0]), pa.array(pairs[1])], ["later", "earlier"])
+    return compare
+
+
+def _filter(values: DataFrame) -> np.ndarray:
+    """Which places of a filter the only column's values have. What is gathered is bounded by its length."""
+    place = F.pmod(F.col(values.columns[0]), F.lit(FILTER_PLACES)).cast("int").alias("place")
+    held = np.zeros(FILTER_PLACES, bool)
+    held[values.select(place).distinct().toArrow()["place"].to_numpy()] = True
+    return held
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -154,40 +227,64 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     often = (rows.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word")
              .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect())
-    frequent = np.array([r.word for r in often], np.int64).view(np.uint64)
-    lines = rows.mapInArrow(_line_sets(frequent), "key long, line long, words long, low long, high long, "
-                                                  "tokens array<int>")
-    places = stored(lines.select("key", "line", "words"), "lines")
-    head = F.size("tokens") - F.ceil(threshold * F.size("tokens") - 1e-9).cast("int") + 1
-
-    def candidates(wanted, every: bool) -> DataFrame:
-        met = lines.select("key", "line", "words", "low", "high", F.size("tokens").alias("size"),
-                           F.posexplode(F.slice("tokens", F.lit(1), head)).alias("place", "word"))
-        met = (met.withColumn("wanted", F.lit(True)) if wanted is None else
-               met.join(wanted, "words", "left").withColumn("wanted", F.col("asked").isNotNull()))
-        return (met.repartition("word").sortWithinPartitions("word", "key", "line")
-                .select("word", "place", "size", "low", "high", "words", "wanted")
-                .mapInArrow(_earlier_candidates(threshold, every), "later long, earlier long")
-                .distinct())
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        """Candidate pairs with whether the sets are similar."""
+    reader = _Reader(np.array([r.word for r in often], np.int64).view(np.uint64))
+    buckets = math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BUCKET_BYTES) + 1
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines in reader.read(batches):
+            yield pa.RecordBatch.from_arrays([lines.key, pa.array(lines.line), pa.array(lines.words)],
+                                             ["key", "line", "words"])
+
+    def head(tokens: Column) -> Column:
+        """The words of a set under which it meets others."""
+        return F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(threshold * F.size(tokens) - 1e-9).cast("int") + 1)
+
+    def posted(asked: np.ndarray | None = None) -> DataFrame:
+        return rows.mapInArrow(_postings(reader, threshold, buckets, asked),
+                               "bucket int, entries binary").groupBy("bucket")
+
+    def token_sets(pairs: DataFrame) -> DataFrame:
+        """The words of every set that a pair names."""
         named = pairs.select(F.explode(F.array("later", "earlier")).alias("words")).distinct()
-        sets = stored(lines.select("words", "tokens").join(named, "words", "left_semi")
+        held = _filter(named)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lines in reader.read(batches):
+                at = np.flatnonzero(held[lines.words % FILTER_PLACES])
+                at = at[np.unique(lines.words[at], return_index=True)[1]]
+                size = lines.size[at]
+                tokens = lines.tokens[np.repeat(lines.start[at], size) + _ramps(size)]
+                offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(lines.words[at]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens))],
+                    ["words", "tokens"])
+
+        return stored(rows.mapInArrow(read, "words long, tokens array<int>").join(named, "words", "left_semi")
                       .groupBy("words").agg(F.first("tokens").alias("tokens")), "sets")
-        both = (pairs.join(sets.toDF("later", "a"), "later").join(sets.toDF("earlier", "b"), "earlier"))
+
+    def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Later sets of candidate pairs with whether a pair is similar."""
+        both = pairs.join(sets.toDF("later", "a"), "later").join(sets.toDF("earlier", "b"), "earlier")
         shared = F.size(F.array_intersect("a", "b"))
-        return both.select("later", (shared >= threshold * (F.size("a") + F.size("b") - shared) - 1e-9)
-                           .alias("similar"))
+        return both.groupBy("later").agg(F.max(
+            shared >= threshold * (F.size("a") + F.size("b") - shared) - 1e-9).alias("similar"))
 
-    judged = stored(verified(stored(candidates(None, False), "pairs"))
-                    .groupBy("later").agg(F.max("similar").alias("similar")), "judged")
+    found = "later long, earlier long"
+    places = stored(rows.mapInArrow(placed, "key long, line long, words long"), "lines")
+    earliest, every = _earlier_candidates(threshold, False), _earlier_candidates(threshold, True)
+    pairs = stored(posted().applyInArrow(lambda entries: earliest(entries), found).distinct(), "pairs")
+    sets = token_sets(pairs)
+    judged = stored(verified(pairs, sets), "judged")
     similar = judged.where("similar").select("later")
     # Where no earliest candidate was similar, a later one may be.
-    unsure = judged.where("not similar").select(F.col("later").alias("words"), F.lit(1).alias("asked"))
-    if not unsure.isEmpty():
-        more = verified(stored(candidates(unsure, True), "pairs"))
-        similar = similar.union(more.where("similar").select("later").distinct())
+    unsure = (judged.where("not similar").select(F.col("later").alias("words")).join(sets, "words")
+              .select("words", F.explode(head(F.col("tokens"))).alias("word")))
+    asked = _filter(unsure.select("word"))
+    if asked.any():
+        by_bucket = unsure.select(F.pmod("word", F.lit(buckets)).alias("bucket"), "words").distinct()
+        more = stored(posted(asked).cogroup(by_bucket.groupBy("bucket")).applyInArrow(
+            lambda entries, wanted: every(entries, wanted), found).distinct(), "pairs")
+        similar = similar.union(verified(more, token_sets(more)).where("similar").select("later"))
     first = places.groupBy("words").agg(F.min(F.struct("key", "line")).alias("first"))
     first = first.join(similar.withColumn("gone", F.lit(True)), F.col("words") == F.col("later"), "left")
     return (places.join(first.select("words", "first", "gone"), "words")
