@@ -94,3 +94,19 @@ def test_duration_labels(spark):
 def test_ago_with_as_of(spark):
     (r,) = spark.range(1).select(tf.epoch_micros(tf.ago("1d", "2026-01-02 00:00:00"))).collect()
     assert r[0] == 1_767_225_600_000_000
+
+
+def test_means_of_very_large_and_very_small_values(spark):
+    from tidewatch.functions.values import exact_mean
+    from tidewatch.operators.bins import bin_partials, merge_partials, rounded_mean
+
+    cases = {"large": [2e19, 1.0], "sum": [9e18] * 20, "small": [1e-19], "plain": [0.1, 0.2]}
+    table = spark.createDataFrame([(name, v) for name, vs in cases.items() for v in vs],
+                                  "slice string, value double").selectExpr(
+        "slice", "timestamp_micros(0) AS time", "value")
+    means = {r.slice: r.m for r in table.groupBy("slice").agg(exact_mean("value").alias("m")).collect()}
+    assert means == {"large": 1e19, "sum": 9e18, "small": 1e-19, "plain": 0.15}
+    parts = bin_partials(table, 3_600_000_000)
+    binned = {r.slice: r.m for r in merge_partials(parts.union(parts)).select(
+        "slice", rounded_mean().alias("m")).collect()}
+    assert binned == {"large": 1e19, "sum": 9e18, "small": 0.0, "plain": 0.15}

@@ -71,6 +71,28 @@ def exact_value(value) -> Column:
     return F.when(F.abs(v) < F.lit(EXACT_LIMIT), v.cast(EXACT))
 
 
+def exact_sum(value) -> Column:
+    """Aggregate: the exact sum of the values that fit the exact type, null where the sum does not."""
+    return F.try_sum(exact_value(value))
+
+
+def exact_count(value) -> Column:
+    """Aggregate: how many values ``exact_sum`` holds; 0 where the sum does not fit."""
+    return F.when(exact_sum(value).isNotNull(), F.count(exact_value(value))).otherwise(F.lit(0))
+
+
+def exact_mean(value) -> Column:
+    """Aggregate: the mean of all values, from their exact sum, so order does not matter.
+
+    Where a value or the sum does not fit the exact type, it is the mean in double arithmetic.
+    """
+    v = _col(value)
+    exact = exact_value(v)
+    fitting = F.when(exact.cast("double") == v, exact)
+    return F.coalesce(F.when(F.count(fitting) == F.count(v),
+                             (F.try_sum(fitting) / F.count(v)).cast("double")), F.avg(v))
+
+
 def double_to_text(value) -> Column:
     """A double written as its shortest round-trip decimal ('NaN', 'Infinity' for specials)."""
     return _col(value).cast("string")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.timefuncs import bin_time
-from tidewatch.functions.values import exact_value
+from tidewatch.functions.values import exact_count, exact_sum
 
 PARTIAL_COLUMNS = ["value_sum", "value_count", "value_min", "value_max", "value_dsum",
                    "exact_count"]
@@ -30,9 +30,9 @@ def partial_aggregates(value: str = "value", kinds: Sequence[str] = ("mean", "mi
     v = F.col(value)
     out = [F.count(v).alias("value_count")]
     if "mean" in kinds:
-        out += [F.sum(exact_value(v)).alias("value_sum"),
+        out += [exact_sum(v).alias("value_sum"),
                 F.sum(v).alias("value_dsum"),
-                F.count(exact_value(v)).alias("exact_count")]
+                exact_count(v).alias("exact_count")]
     if "min" in kinds:
         out.append(F.min(v).alias("value_min"))
     if "max" in kinds:
@@ -40,8 +40,12 @@ def partial_aggregates(value: str = "value", kinds: Sequence[str] = ("mean", "mi
     return out
 
 
-_MERGE = {"value_sum": F.sum, "value_count": F.sum, "value_min": F.min, "value_max": F.max,
-          "value_dsum": F.sum, "exact_count": F.sum}
+def _merged_exact_count(column: str) -> Column:
+    return F.when(F.try_sum("value_sum").isNotNull(), F.sum(column)).otherwise(F.lit(0))
+
+
+_MERGE = {"value_sum": F.try_sum, "value_count": F.sum, "value_min": F.min, "value_max": F.max,
+          "value_dsum": F.sum, "exact_count": _merged_exact_count}
 
 
 def merge_aggregates(columns: Sequence[str] = PARTIAL_COLUMNS) -> list[Column]:
@@ -81,11 +85,6 @@ def rounded_mean(value_sum: str = "value_sum", value_count: str = "value_count",
     return F.when(F.col(exact_count) == F.col(value_count), exact).otherwise(fallback)
 
 
-def exact_mean(value_sum: str = "value_sum", value_count: str = "value_count") -> Column:
-    """The unrounded mean of a bin, as a double."""
-    return (F.col(value_sum) / F.col(value_count)).cast("double")
-
-
 def bin_means(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``keys, slice, bin_start, avg_value, n`` from bin partials."""
     return partials.select(*keys, "slice", "bin_start", rounded_mean().alias("avg_value"),

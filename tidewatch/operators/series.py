@@ -40,9 +40,12 @@ def rolling_mean(partials: DataFrame, window_micros: int, step_micros: int) -> D
     order = (epoch_micros("bin_start") / F.lit(step_micros)).cast("long")
     span = window_micros // step_micros - 1
     w = Window.partitionBy("slice").orderBy(order).rangeBetween(-span, 0)
+    count = F.sum("value_count").over(w)
+    exact = F.when(F.sum("exact_count").over(w) == count,
+                   (F.try_sum("value_sum").over(w) / count).cast("double"))
     return partials.select(
         "slice", "bin_start",
-        (F.sum("value_sum").over(w) / F.sum("value_count").over(w)).cast("double").alias("mean"),
+        F.coalesce(exact, F.sum("value_dsum").over(w) / count).alias("mean"),
         F.sum("value_count").over(w).alias("n"))
 
 

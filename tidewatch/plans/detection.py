@@ -154,7 +154,7 @@ def shared_scan_bins(spark: SparkSession, base: str, specs: list[dict]) -> DataF
     partial aggregation bins all specs at once. Returns ``rule_key, slice, bin_start`` and
     the partial columns; each detection then filters its own key.
     """
-    from tidewatch.functions.values import exact_value
+    from tidewatch.functions.values import exact_count, exact_sum
     tables = {s["measure"].table_name for s in specs}
     if len(tables) != 1:
         raise ValueError("a shared scan covers one table")
@@ -193,9 +193,9 @@ def shared_scan_bins(spark: SparkSession, base: str, specs: list[dict]) -> DataF
     v = F.col("value")
     mean_v = F.when(F.col("rule_key").isin(wants_mean), v)
     aggs = [F.count(v).alias("value_count"),
-            F.sum(exact_value(mean_v)).alias("value_sum"),
+            exact_sum(mean_v).alias("value_sum"),
             F.sum(mean_v).alias("value_dsum"),
-            F.count(exact_value(mean_v)).alias("exact_count"),
+            exact_count(mean_v).alias("exact_count"),
             F.min(F.when(F.col("rule_key").isin(wants_min), v)).alias("value_min")]
     return (rows.groupBy("rule_key", "slice", start.alias("bin_start")).agg(*aggs)
             .where(F.col("value_count") > 0))

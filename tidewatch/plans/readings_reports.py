@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.timefuncs import (MICROS_PER_DAY, bin_time, elapsed_ms, epoch_micros,
                                            parse_duration, to_epoch_micros, ts_literal, utc_date)
-from tidewatch.functions.values import (NUMBER_PATTERN, exact_value, finite_or_null,
+from tidewatch.functions.values import (NUMBER_PATTERN, exact_mean, exact_value, finite_or_null,
                                         is_nan_word, slot_to_double)
 from tidewatch.operators.ordering import chunked_previous
 from tidewatch.session import new_run_dir
@@ -24,11 +24,6 @@ from tidewatch.sources.tables import VALUE_SLOTS, read_readings
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 
 
-def _mean(value: str = "value"):
-    """Exact mean of usable values as a double (decimal sum, so order does not matter)."""
-    return (F.sum(exact_value(value)) / F.count(value)).cast("double")
-
-
 # ---------------------------------------------------------------- catalog and scans
 
 def measure_list(spark: SparkSession, base: str) -> DataFrame:
@@ -327,7 +322,7 @@ def daily_measure_stats(spark: SparkSession, base: str) -> DataFrame:
     r = catalog_readings(spark, base).where(F.col("value").isNotNull())
     return (r.groupBy("measure", "slice", utc_date("time").alias("day"))
             .agg(F.count("value").alias("n"), F.min("value").alias("min_value"),
-                 F.max("value").alias("max_value"), _mean().alias("mean_value")))
+                 F.max("value").alias("max_value"), exact_mean("value").alias("mean_value")))
 
 
 def band_exceedance_days(spark: SparkSession, base: str) -> DataFrame:
@@ -376,8 +371,9 @@ def daily_rain_totals(spark: SparkSession, base: str) -> DataFrame:
         F.floor((epoch_micros("time") - F.lit(5 * 3_600_000_000)) / F.lit(MICROS_PER_DAY)).cast("int"))
     return (series.groupBy(F.col("slice").alias("source"), rain_day.alias("rain_day"))
             .agg(F.max("value").alias("max_count"), F.count("value").alias("readings"))
-            .withColumn("inches", (exact_value("max_count") * F.lit(0.01).cast("decimal(3,2)"))
-                        .cast("double"))
+            .withColumn("inches", F.coalesce(
+                (exact_value("max_count") * F.lit(0.01).cast("decimal(3,2)")).cast("double"),
+                F.col("max_count") * 0.01))
             .select("source", "rain_day", "max_count", "inches", "readings"))
 
 
@@ -403,9 +399,9 @@ def _table_series(spark: SparkSession, base: str, table: str, stored_name: str)
 def air_water_temp_spread(spark: SparkSession, base: str) -> DataFrame:
     """Daily air temperature (stations) minus water temperature (sondes)."""
     air = (_table_series(spark, base, "weather_data", "temp")
-           .groupBy(utc_date("time").alias("day")).agg(_mean().alias("air_mean")))
+           .groupBy(utc_date("time").alias("day")).agg(exact_mean("value").alias("air_mean")))
     water = (_table_series(spark, base, "water_quality", "tempf")
-             .groupBy(utc_date("time").alias("day")).agg(_mean().alias("water_mean")))
+             .groupBy(utc_date("time").alias("day")).agg(exact_mean("value").alias("water_mean")))
     return (air.join(water, "day", "inner")
             .withColumn("spread", F.col("air_mean") - F.col("water_mean")))
 
@@ -417,7 +413,7 @@ def water_temp_cross_check(spark: SparkSession, base: str) -> DataFrame:
     def hourly(table, prefix, devices):
         return (_table_series(spark, base, table, "tempf")
                 .groupBy(bin_time("time", hour).alias("bin_start"))
-                .agg(_mean().alias(f"{prefix}_mean"),
+                .agg(exact_mean("value").alias(f"{prefix}_mean"),
                      F.countDistinct("slice").alias(devices)))
 
     logger = hourly("temp_logger", "logger", "loggers")
@@ -439,8 +435,8 @@ def salinity_ec_pairs(spark: SparkSession, base: str) -> DataFrame:
     sal = F.when(F.col("measure_name") == "salinity", F.col("value"))
     ec = F.when(F.col("measure_name") == "ec", F.col("value"))
     pairs = (df.groupBy(F.col("slice").alias("sensorid"), "time")
-             .agg((F.sum(exact_value(sal)) / F.count(sal)).cast("double").alias("s"),
-                  (F.sum(exact_value(ec)) / F.count(ec)).cast("double").alias("e")))
+             .agg(exact_mean(sal).alias("s"),
+                  exact_mean(ec).alias("e")))
     return pairs.where(F.col("s").isNotNull() & F.col("e").isNotNull() & (F.col("e") > 0))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.timefuncs import bin_time, duration_text, parse_duration, ts_literal
-from tidewatch.functions.values import exact_value, slot_to_double
+from tidewatch.functions.values import exact_count, exact_sum, slot_to_double
 from tidewatch.operators.bins import (bin_means, bin_minimums, bin_partials, partial_aggregates,
                                       rounded_mean)
 from tidewatch.operators.series import (create_time_series, episodes, ewma, interpolate_gaps,
@@ -80,8 +80,8 @@ def hourly_wide_pivot(spark: SparkSession, base: str) -> DataFrame:
         if m == "rain":
             aggs.append(F.min(v).alias("rain"))
         else:
-            aggs += [F.sum(exact_value(v)).alias(f"{m}_s"), F.count(v).alias(f"{m}_n"),
-                     F.sum(v).alias(f"{m}_d"), F.count(exact_value(v)).alias(f"{m}_e")]
+            aggs += [exact_sum(v).alias(f"{m}_s"), F.count(v).alias(f"{m}_n"),
+                     F.sum(v).alias(f"{m}_d"), exact_count(v).alias(f"{m}_e")]
     agg = df.groupBy(F.col("slice").alias("source"), bin_time("time", HOUR).alias("bin_start")) \
         .agg(*aggs)
     cols = []
