@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,9 @@ BUCKET_BYTES = 16 << 20
 #: Places of the filters that spare rows a shuffle. They are this long at every size of input, and let
 #: more rows through, never fewer, where they fill up.
 FILTER_PLACES = 1 << 22
+#: Candidates for a line under one word in the first search. Lines that may have more, and for which none
+#: of these is similar, are searched for again, then with all candidates.
+FIRST_CANDIDATES = 8
 
 _RANK_BITS, _SLOT_BITS = np.uint64(33), 20
 _ENTRY = np.dtype([("word", "<i4"), ("place", "<i4"), ("size", "<i4"), ("line", "<i4"), ("key", "<i8"),
@@ -122,11 +126,27 @@ def _ramps(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def _first_of_sets(entries: np.ndarray) -> np.ndarray:
-    """The earliest entry of each set under each word, in the order of words and places."""
+def _pack(entries: np.ndarray) -> bytes:
+    """Entries as compressed bytes: first bytes first, then all second ones, as these are alike."""
+    planes = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.ascontiguousarray(planes.reshape(_ENTRY.itemsize, -1).T).view(_ENTRY)[:, 0]
+
+
+def _first_of_sets(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest entry of each set under each word, in the order of words and places, and the
+    entries of other lines with the same set under its rarest word."""
     entries = entries[np.lexsort((entries["line"], entries["key"], entries["word"]))]
     same = entries["words"].view(np.uint64) + mixed(entries["word"].astype(np.uint64))
-    return entries[np.sort(np.unique(same, return_index=True)[1])]
+    _, first, of = np.unique(same, return_index=True, return_inverse=True)
+    rarest = np.flatnonzero(entries["place"] == 0)
+    copies, origins = entries[rarest], entries[first[of[rarest]]]
+    apart = (copies["key"] != origins["key"]) | (copies["line"] != origins["line"])
+    return entries[np.sort(first)], copies[apart]
 
 
 def _postings(reader: _Reader, threshold: float, buckets: int, asked: np.ndarray | None):
@@ -141,7 +161,7 @@ def _postings(reader: _Reader, threshold: float, buckets: int, asked: np.ndarray
         to = np.append(at[1:], len(bucket))
         return pa.RecordBatch.from_arrays(
             [pa.array(bucket[at].astype(np.int32)),
-             pa.array([entries[a:b].tobytes() for a, b in zip(at, to)], pa.binary())], ["bucket", "entries"])
+             pa.array([_pack(entries[a:b]) for a, b in zip(at, to)], pa.binary())], ["bucket", "entries"])
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [np.zeros(0, _ENTRY)], 0
@@ -169,15 +189,19 @@ def _postings(reader: _Reader, threshold: float, buckets: int, asked: np.ndarray
     return post
 
 
+_FOUND = "key long, line long, later long, earlier long, more boolean"
+
+
 def _earlier_candidates(threshold: float, every: bool):
     """Pairs of sets that may be similar, from all entries and the asked sets of one bucket.
 
-    For each set, the first line alone counts. Without ``every`` all sets are asked for, and only the
-    earliest candidate under each word is given, which nearly always is a true one.
+    For each set, the first line alone counts; ``key`` and ``line`` tell where the later set has it.
+    Without ``every`` all sets are asked for, and ``more`` marks those with so many candidates under a
+    word that the rest was left out. Lines whose set an earlier line has come without a pair.
     """
     def compare(table: pa.Table, asked: pa.Table | None = None) -> pa.Table:
-        entries = _first_of_sets(np.concatenate(
-            [np.zeros(0, _ENTRY), *(np.frombuffer(x.as_py(), _ENTRY) for x in table["entries"])]))
+        entries, copies = _first_of_sets(np.concatenate(
+            [np.zeros(0, _ENTRY), *(_unpack(x.as_py()) for x in table["entries"])]))
         word, place, size, low, high, sets = (
             np.ascontiguousarray(entries[x]) for x in ("word", "place", "size", "low", "high", "words"))
         start = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]])[:len(word)])
@@ -185,7 +209,8 @@ def _earlier_candidates(threshold: float, every: bool):
         wanted = other < np.arange(len(word))
         if asked is not None:
             wanted &= np.isin(sets, asked["words"].to_numpy())
-        late, found = np.flatnonzero(wanted), []
+        late, hits = np.flatnonzero(wanted), np.zeros(len(word), np.int32)
+        found = [(late[:0], late[:0], wanted[:0])]
         while len(late):
             x = other[late]
             both = size[late] + size[x]
@@ -197,13 +222,19 @@ def _earlier_candidates(threshold: float, every: bool):
                      + np.bitwise_count(high[late] ^ high[x]))
             near = ((apart <= both - 2 * need) & (most >= need)
                     & (np.minimum(size[late], size[x]) >= threshold * np.maximum(size[late], size[x]) - 1e-9))
-            found.append(np.stack([sets[late[near]], sets[x[near]]]))
-            if not every:
-                late = late[~near]
+            hits[late] += near
+            full = near & (hits[late] >= FIRST_CANDIDATES) & (not every)
+            found.append((late[near], x[near], full[near]))
             other[late] += 1
-            late = late[other[late] < late]
-        pairs = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
-        return pa.table([pa.array(pairs[0]), pa.array(pairs[1])], ["later", "earlier"])
+            late = late[~full & (other[late] < late)]
+        later, earlier, more = map(np.concatenate, zip(*found))
+        pairs = [entries["key"][later], entries["line"][later].astype(np.int64), sets[later], sets[earlier], more]
+        alone = [copies["key"], copies["line"].astype(np.int64)] if not every else [copies["key"][:0]] * 2
+        count = len(alone[0])
+        return pa.table(
+            [pa.concat_arrays([pa.array(a), b]) for a, b in zip(pairs, [
+                *map(pa.array, alone), pa.nulls(count, pa.int64()), pa.nulls(count, pa.int64()),
+                pa.nulls(count, pa.bool_())])], ["key", "line", "later", "earlier", "more"])
     return compare
 
 
@@ -230,11 +261,6 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     reader = _Reader(np.array([r.word for r in often], np.int64).view(np.uint64))
     buckets = math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BUCKET_BYTES) + 1
 
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lines in reader.read(batches):
-            yield pa.RecordBatch.from_arrays([lines.key, pa.array(lines.line), pa.array(lines.words)],
-                                             ["key", "line", "words"])
-
     def head(tokens: Column) -> Column:
         """The words of a set under which it meets others."""
         return F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(threshold * F.size(tokens) - 1e-9).cast("int") + 1)
@@ -262,34 +288,34 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return stored(rows.mapInArrow(read, "words long, tokens array<int>").join(named, "words", "left_semi")
                       .groupBy("words").agg(F.first("tokens").alias("tokens")), "sets")
 
-    def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """Later sets of candidate pairs with whether a pair is similar."""
+    def verified(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Where the later sets of candidate pairs are and whether a pair is similar, and the sets."""
+        pairs = found.where("later is not null").groupBy("later", "earlier").agg(
+            F.first("key").alias("key"), F.first("line").alias("line"), F.max("more").alias("more"))
+        sets = token_sets(pairs)
         both = pairs.join(sets.toDF("later", "a"), "later").join(sets.toDF("earlier", "b"), "earlier")
         shared = F.size(F.array_intersect("a", "b"))
-        return both.groupBy("later").agg(F.max(
-            shared >= threshold * (F.size("a") + F.size("b") - shared) - 1e-9).alias("similar"))
-
-    found = "later long, earlier long"
-    places = stored(rows.mapInArrow(placed, "key long, line long, words long"), "lines")
-    earliest, every = _earlier_candidates(threshold, False), _earlier_candidates(threshold, True)
-    pairs = stored(posted().applyInArrow(lambda entries: earliest(entries), found).distinct(), "pairs")
-    sets = token_sets(pairs)
-    judged = stored(verified(pairs, sets), "judged")
-    similar = judged.where("similar").select("later")
-    # Where no earliest candidate was similar, a later one may be.
-    unsure = (judged.where("not similar").select(F.col("later").alias("words")).join(sets, "words")
+        return stored(both.groupBy("later").agg(
+            F.first("key").alias("key"), F.first("line").alias("line"), F.max("more").alias("more"),
+            F.max(shared >= threshold * (F.size("a") + F.size("b") - shared) - 1e-9).alias("similar")),
+            "judged"), sets
+
+    some, every = _earlier_candidates(threshold, False), _earlier_candidates(threshold, True)
+    found = stored(posted().applyInArrow(lambda entries: some(entries), _FOUND), "pairs")
+    judged, sets = verified(found)
+    gone = (found.where("later is null").select("key", "line")
+            .union(judged.where("similar").select("key", "line")))
+    # Where none of the first candidates was similar, one that was left out may be.
+    unsure = (judged.where("more and not similar").select(F.col("later").alias("words")).join(sets, "words")
               .select("words", F.explode(head(F.col("tokens"))).alias("word")))
     asked = _filter(unsure.select("word"))
     if asked.any():
         by_bucket = unsure.select(F.pmod("word", F.lit(buckets)).alias("bucket"), "words").distinct()
-        more = stored(posted(asked).cogroup(by_bucket.groupBy("bucket")).applyInArrow(
-            lambda entries, wanted: every(entries, wanted), found).distinct(), "pairs")
-        similar = similar.union(verified(more, token_sets(more)).where("similar").select("later"))
-    first = places.groupBy("words").agg(F.min(F.struct("key", "line")).alias("first"))
-    first = first.join(similar.withColumn("gone", F.lit(True)), F.col("words") == F.col("later"), "left")
-    return (places.join(first.select("words", "first", "gone"), "words")
-            .where(F.col("gone") | (F.struct("key", "line") != F.col("first")))
-            .select(F.col("key").alias(key), "line").distinct())
+        rest = stored(posted(asked).cogroup(by_bucket.groupBy("bucket")).applyInArrow(
+            lambda entries, wanted: every(entries, wanted), _FOUND), "pairs")
+        gone = gone.union(verified(rest)[0].where("similar").select("key", "line"))
+    null = F.lit(np.iinfo(np.int64).min)
+    return gone.distinct().select(F.nullif("key", null).alias(key), "line")
 
 
 def remove_lines(docs: DataFrame, lines: DataFrame, key: str = "doc_id",
