@@ -63,6 +63,17 @@ def small(data_dir):
     return f"{data_dir}/sf0.001"
 
 
+def test_empty_rerun_leaves_no_earlier_rows(spark, tmp_dir):
+    log = EventLog(spark, tmp_dir)
+    rows = spark.createDataFrame([_rec("threshold", "0", None, 21.0, "2025-01-02 00:00:00", 1)], EVENT_RECORDS)
+    assert log.read_log().count() == 0
+    log.append(rows, run="a:1")
+    log.append(rows, run="2")
+    log.append(rows.limit(0), run="a:1")
+    assert log.read_run("a:1").count() == 0
+    assert log.read_run("2").count() == 1 and log.read_log().count() == 1
+
+
 def test_rolling_refresh_is_idempotent(spark, small, tmp_dir):
     first = null_safe_sorted(jobs.rolling_refresh(spark, small, path=tmp_dir).collect())
     log_rows = null_safe_sorted(EventLog(spark, tmp_dir).read_log().collect())

@@ -214,7 +214,7 @@ def rule_driven_detection(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
     out.write.mode("overwrite").parquet(f"{path}/records")
     written = spark.read.parquet(f"{path}/records")
     log = EventLog(spark, f"{path}/events")
-    log.append(written, run=str(version))
+    log.append(written, run=f"rules-{version}")  # other jobs may share the log and the version
     log.publish_current()
     return written
 

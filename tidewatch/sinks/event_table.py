@@ -17,6 +17,7 @@ that labels a day with another ``event_parm1`` starts a new key.
 
 from __future__ import annotations
 
+import re
 import time
 from dataclasses import dataclass
 
@@ -69,6 +70,11 @@ def reject_null_keys(records: DataFrame) -> DataFrame:
     return records.withColumn("event_type", F.coalesce(guard, F.col("event_type")))
 
 
+def _escaped(value: str) -> str:
+    """A partition value as it stands in a folder's name."""
+    return re.sub(r"[\x00-\x1f\"#%'*/:=?\\\x7f{}\[\]^]", lambda m: f"%{ord(m[0]):02X}", value)
+
+
 @dataclass
 class WriteSummary:
     run: str
@@ -106,21 +112,23 @@ class EventLog:
         ``count_by`` lists ``(event_type, measure_name)`` pairs whose written rows are
         counted during the write itself.
         """
+        if run is None and not partition_by_run:
+            raise ValueError("a run id is needed to append records")
         checked = reject_null_keys(records.select(*EVENT_COLUMNS,
                                                   *([RUN_COLUMN] if partition_by_run else [])))
-        if not partition_by_run:
-            if run is None:
-                raise ValueError("a run id is needed to append records")
-            checked = checked.withColumn(RUN_COLUMN, F.lit(str(run)))
         observed = [F.count(F.lit(1)).alias("written")]
         for i, (etype, mname) in enumerate(count_by or []):
             hit = (F.col("event_type") == etype) & (F.col("measure_name") == mname)
             observed.append(F.sum(F.when(hit, 1).otherwise(0)).alias(f"n{i}"))
         obs = Observation("event_log_write")
         start = time.time()
-        (checked.observe(obs, *observed)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(RUN_COLUMN).parquet(self.log_path))
+        writer = checked.observe(obs, *observed).write.mode("overwrite")
+        if partition_by_run:
+            (writer.option("partitionOverwriteMode", "dynamic")
+             .partitionBy(RUN_COLUMN).parquet(self.log_path))
+        else:
+            # The run's own folder is replaced, so a rerun that finds nothing leaves no earlier rows.
+            writer.parquet(f"{self.log_path}/{RUN_COLUMN}={_escaped(str(run))}")
         end = time.time()
         values = obs.get
         counts = {pair: int(values.get(f"n{i}") or 0) for i, pair in enumerate(count_by or [])}
@@ -159,6 +167,8 @@ class EventLog:
         try:
             df = self.spark.read.schema(self._log_schema()).parquet(self.log_path)
             df.schema  # resolves the path now, so a missing log is seen here
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return df.select(*EVENT_COLUMNS)
