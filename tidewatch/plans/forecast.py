@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.timefuncs import epoch_micros, to_epoch_micros, ts_literal
 from tidewatch.operators.bins import bin_means, bin_partials
 from tidewatch.sources.catalog import load_catalog, resolve_measure
-from tidewatch.sources.readings import filter_span, scan_measure
+from tidewatch.sources.readings import scan_measure
 
 HOUR = 3_600_000_000
 
@@ -65,8 +65,7 @@ def wind_next_hour_forecast(spark: SparkSession, base: str, threshold: float = 2
     catalog = load_catalog(spark, base)
     entry = resolve_measure(catalog, "wind")
     low, high = entry.chart_low, entry.chart_high
-    means = bin_means(bin_partials(filter_span(scan_measure(spark, base, entry)), HOUR,
-                                   kinds=("mean",)))
+    means = bin_means(bin_partials(scan_measure(spark, base, entry), HOUR, kinds=("mean",)))
     pairs = hourly_pairs(means)
     model = fit_ar1(pairs.where(F.col("bin_start") < ts_literal(to_epoch_micros(train_end))),
                     low, high)

@@ -474,10 +474,10 @@ def device_health(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, quiet="1d
     the joins are small whatever the number of readings.
     """
     seen = sensor_last_seen(spark, base, as_of, quiet)
-    gaps = (sensor_outage_gaps(spark, base, min_gap)
+    hi = to_epoch_micros(as_of)
+    gaps = (sensor_outage_gaps(spark, base, min_gap).where(F.col("gap_end") <= ts_literal(hi))
             .groupBy("table_name", "slice")
             .agg(F.count(F.lit(1)).alias("outages"), F.max("gap_ms").alias("longest_gap_ms")))
-    hi = to_epoch_micros(as_of)
     classified = classify_readings(raw_readings(spark, base), load_catalog(spark, base))
     usable = (classified.where(F.col("time") <= ts_literal(hi))
               .groupBy("table_name", "slice")
