@@ -156,6 +156,20 @@ def test_vectors_link_by_cosine(spark):
     assert all(rows[i].n_links == 0 and rows[i].kept for i in (200, 201, 202, 203))
 
 
+def test_vectors_link_across_tight_groups(spark):
+    random = np.random.default_rng(8)
+    across = np.linalg.qr(random.normal(size=(32, 2)))[0].T
+    centres = across[0], 0.985 * across[0] + np.sqrt(1 - 0.985 ** 2) * across[1]
+    some = np.concatenate([c + random.normal(0, 0.004, (20, 32)) for c in centres])
+    unit = some / np.linalg.norm(some, axis=1, keepdims=True)
+    truth = (unit @ unit.T >= 0.98).sum(1) - 1
+    assert truth.min() > 19
+    rows = vectors.near_duplicates(spark.createDataFrame(
+        [(i, v.tolist(), 1) for i, v in enumerate(some)], "vec_id long, embedding array<double>, label int"))
+    assert {(r.vec_id, r.n_links, r.component_id) for r in rows.collect()} == {
+        (i, n, 0) for i, n in enumerate(truth.tolist())}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (simhash.near_duplicates(none), passages.remove_repeats(none), lines.repeated_lines(none),

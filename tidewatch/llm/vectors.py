@@ -1,9 +1,11 @@
 """Near-duplicate vectors by NN-descent.
 
 A neighbour graph starts from random hyperplane blocks and is refined: whoever shares a neighbour is
-compared, and every vector keeps its best neighbours. A vector whose whole list lies above the
-threshold may have more such neighbours, so its list is enlarged to all of its component. A sample of
-vectors is compared with all others to audit the recall, and refining goes on while it is too low.
+compared, and every vector keeps its best neighbours. Links join vectors to components. As a list
+may be full of a vector's own component, each further round looks only for neighbours outside of it,
+in new blocks, until a round joins nothing. All members of a component are then compared to count
+links. A sample of vectors is compared with all others to audit the recall, and the search goes on
+while it is too low.
 """
 
 from __future__ import annotations
@@ -62,10 +64,10 @@ def _per_block(work: Callable[[pa.RecordBatch], list[np.ndarray]], names: list[s
 
 
 def _best_pairs(rows: pa.RecordBatch) -> list[np.ndarray]:
-    """Each vector's most similar others in the block."""
-    node, unit = rows.column(1).to_numpy(), _unit(rows.column(2))
+    """Each vector's most similar others in the block, those of its own component left out."""
+    node, unit, root = rows.column(1).to_numpy(), _unit(rows.column(2)), rows.column(3).to_numpy()
     near = unit @ unit.T
-    np.fill_diagonal(near, -2)
+    near[root[:, None] == root[None, :]] = -2
     count = min(NEIGHBOURS, len(node) - 1)
     best = np.argpartition(-near, count - 1, axis=1)[:, :count] if count else np.zeros((1, 0), int)
     return [np.repeat(node, count), node[best.ravel()], np.take_along_axis(near, best, 1).ravel()]
@@ -92,13 +94,13 @@ def _blocks(rows: DataFrame, block: Column, *columns: str) -> DataFrame:
 def _best(pairs: DataFrame) -> DataFrame:
     """Each node's list: its most similar others."""
     order = Window.partitionBy("node").orderBy(F.desc("near"), "other")
-    return (pairs.groupBy("node", "other").agg(F.max("near").alias("near"))
+    return (pairs.where("near >= -1.5").groupBy("node", "other").agg(F.max("near").alias("near"))
             .withColumn("rank", F.row_number().over(order)).where(f"rank <= {NEIGHBOURS}").drop("rank"))
 
 
-def _first_graph(nodes: DataFrame, width: int) -> DataFrame:
-    """Lists from blocks of vectors on the same side of random hyperplanes."""
-    planes = np.random.default_rng(11).normal(size=(width, TABLES * 30))
+def _new_graph(nodes: DataFrame, width: int, number: int) -> DataFrame:
+    """Lists from blocks of vectors on the same side of random hyperplanes, others for each number."""
+    planes = np.random.default_rng(11 + number).normal(size=(width, TABLES * 30))
 
     @F.arrow_udf("array<int>")
     def sides(vectors: pa.Array) -> pa.Array:
@@ -110,15 +112,17 @@ def _first_graph(nodes: DataFrame, width: int) -> DataFrame:
     sizes = nodes.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     depth = F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / BLOCK))).cast("int")
     placed = nodes.join(sizes, "label").select(
-        "node", "vector", "label", depth.alias("depth"), F.posexplode(sides("vector")).alias("t", "code"))
+        "node", "vector", "root", "label", depth.alias("depth"), F.posexplode(sides("vector")).alias("t", "code"))
     code = F.col("code").bitwiseAND((F.pow(F.lit(2), F.col("depth")) - 1).cast("int"))
     placed = placed.withColumn("at", F.xxhash64("label", "t", code))
     # Blocks of many close vectors are dealt into smaller ones.
     full = (placed.groupBy("at").agg(F.count(F.lit(1)).alias("n")).where(f"n > {4 * BLOCK}")
             .select("at", F.ceil(F.col("n") / (2 * BLOCK)).alias("deal")))
     dealt = placed.join(full, "at", "left")
-    block = F.xxhash64("at", F.coalesce(F.pmod("node", "deal"), F.lit(0)))
-    return _best(_blocks(dealt, block, "node", "vector").mapInArrow(
+    # Each table and round deals them differently.
+    deal = F.pmod(F.xxhash64("node", "at", F.lit(number)), F.col("deal"))
+    block = F.xxhash64("at", F.coalesce(deal, F.lit(0)))
+    return _best(_blocks(dealt, block, "node", "vector", "root").mapInArrow(
         _per_block(_best_pairs, ["node", "other", "near"]), "node long, other long, near double"))
 
 
@@ -127,57 +131,46 @@ def _refined(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     turned = graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "near")
     circle = (graph.union(_best(turned)).select(F.col("node").alias("hub"), F.col("other").alias("node"))
               .union(graph.select("node", "node")).distinct())
-    found = _blocks(circle.join(nodes, "node"), F.col("hub"), "node", "vector").mapInArrow(
+    found = _blocks(circle.join(nodes, "node"), F.col("hub"), "node", "vector", "root").mapInArrow(
         _per_block(_best_pairs, ["node", "other", "near"]), "node long, other long, near double")
     return _best(graph.union(found))
 
 
-def _counted(graph: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """``node``, ``root`` of its component and ``links``, the copies of other vectors linked to it."""
-    links = stored(graph.where(F.col("near") >= threshold), "near")
-    roots = stored(connected(links, "node", "other"), "roots")
-    both = links.select("node", "other").union(links.select("other", "node")).distinct()
-    few = both.join(nodes.select(F.col("node").alias("other"), "copies"), "other").groupBy(
-        "node").agg(F.sum("copies").alias("links"))
-    saturated = links.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where(f"n >= {NEIGHBOURS}")
-    full = roots.join(saturated, "node").select("root").distinct()
-    members = roots.join(full, "root")
-    tiles = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / (2 * BLOCK)).alias("tiles"))
-    dealt = (members.join(tiles, "root").join(nodes, "node")
+def _counted(nodes: DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``links``, the copies of other vectors linked to it, for nodes that have any."""
+    tiles = (nodes.groupBy("root").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+             .select("root", F.ceil(F.col("n") / (2 * BLOCK)).alias("tiles")))
+    dealt = (nodes.join(tiles, "root")
              .withColumn("half", F.pmod(F.xxhash64("node"), F.col("tiles")))
              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))))
     tile = F.xxhash64("root", F.least("half", "with"), F.greatest("half", "with"))
-    many = _blocks(dealt, tile, "node", "vector", "copies", "half").mapInArrow(
+    return _blocks(dealt, tile, "node", "vector", "copies", "half").mapInArrow(
         _per_block(_link_counts(threshold), ["node", "links"]), "node long, links long").groupBy(
-        "node").agg(F.sum("links").alias("all_links"))
-    return stored(roots.join(few, "node", "left").join(many, "node", "left").select(
-        "node", "root", F.coalesce("all_links", "links", F.lit(0)).alias("links")), "counted")
+        "node").agg(F.sum("links").alias("links"))
 
 
-def _recall(counted: DataFrame, nodes: DataFrame, threshold: float) -> float:
-    """Share of the links of a sample of vectors that was found."""
+def _recall(nodes: DataFrame, threshold: float) -> float:
+    """Share of the links of a sample of vectors that lie inside a component."""
     picked = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).collect()
     if not picked:
         return 1.0
-    ids = np.array([r.node for r in picked])
-    labels = np.array([r.label for r in picked])
+    ids, labels, roots = (np.array([r[x] for r in picked]) for x in ("node", "label", "root"))
     sample = np.array([r.vector for r in picked], np.float64)
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(ids), np.int64)
+        truth = found = 0
         for batch in batches:
-            node, vector, label, copies = batch.columns
+            node, vector, label, root, copies = batch.columns
             linked = (sample @ _unit(vector).T >= threshold) & (labels[:, None] == label.to_numpy())
             linked &= ids[:, None] != node.to_numpy()
-            total += linked @ copies.to_numpy()
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total)], ["node", "truth"])
-
-    truth = nodes.select("node", "vector", "label", "copies").mapInArrow(
-        compare, "node long, truth long").groupBy("node").agg(F.sum("truth").alias("truth"))
-    sums = truth.join(counted, "node", "left").agg(
-        F.sum("truth").alias("truth"),
-        F.sum(F.least("truth", F.coalesce("links", F.lit(0)))).alias("found")).first()
+            truth += int((linked @ copies.to_numpy()).sum())
+            found += int(((linked & (roots[:, None] == root.to_numpy())) @ copies.to_numpy()).sum())
+        yield pa.RecordBatch.from_arrays([pa.array([truth]), pa.array([found])], ["truth", "found"])
+
+    sums = nodes.select("node", "vector", "label", "root", "copies").mapInArrow(
+        compare, "truth long, found long").agg(
+        F.sum("truth").alias("truth"), F.sum("found").alias("found")).first()
     return sums.found / sums.truth if sums.truth else 1.0
 
 
@@ -206,15 +199,22 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     nodes = stored(rows.where("node is not null").groupBy("node").agg(
         F.first("label").alias("label"), F.first("vector").alias("vector"),
         F.count(F.lit(1)).alias("copies"), F.min("key").alias("first")), "nodes")
-    graph = stored(_first_graph(nodes, width), "graph")
-    for _ in range(rounds):
-        graph = stored(_refined(graph, nodes), "graph")
-        counted = _counted(graph, nodes, threshold)
-        if _recall(counted, nodes, threshold) >= least_recall:
-            break
-    known = nodes.select("node", "copies", "first").join(counted, "node", "left").select(
-        "node", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("root", "node").alias("root"))
+    joined = nodes.withColumn("root", F.col("node"))
+    number, left = 0, rounds
+    while left:
+        graph = stored(_new_graph(joined, width, number), "graph")
+        links = stored(_refined(graph, joined).where(F.col("near") >= threshold).select("node", "other"), "near")
+        number += 1
+        if links.isEmpty():
+            # Nothing new in these blocks: only the audit can tell whether others are needed.
+            left = 0 if _recall(joined, threshold) >= least_recall else left - 1
+            continue
+        inside = joined.where("node != root").select("node", F.col("root").alias("other"))
+        roots = connected(links.union(inside), "node", "other").toDF("node", "new_root")
+        joined = stored(nodes.join(roots, "node", "left").select(
+            *nodes.columns, F.coalesce("new_root", "node").alias("root")), "joined")
+    known = joined.join(_counted(joined, threshold), "node", "left").select(
+        "node", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "root")
     smallest = known.groupBy("root").agg(F.min("first").alias("component_id"))
     known = known.join(smallest, "root").select("node", "n_links", "component_id")
     return rows.join(known, "node", "left").select(
