@@ -170,6 +170,22 @@ def test_vectors_link_across_tight_groups(spark):
         (i, n, 0) for i, n in enumerate(truth.tolist())}
 
 
+def test_audit_sees_rare_links(spark):
+    random = np.random.default_rng(6)
+    some = random.normal(size=(3000, 16))
+    some[1] = some[0] + 0.001
+    nodes = spark.createDataFrame([(i, v.tolist(), 1, i, 1) for i, v in enumerate(some)],
+                                  "node long, vector array<double>, label long, root long, copies long")
+    assert vectors._recall(nodes, 0.98) < 0.97
+    assert vectors._recall(nodes.withColumn("root", F.lit(0)), 0.98) == 1
+
+
+def test_deeper_blocks_get_more_tables():
+    share = 1 - np.arccos(0.98) / np.pi
+    for depth in (0, 9, 16, 19):
+        assert 1 - (1 - share ** depth) ** vectors._tables(depth, 0.98) >= 0.96
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (simhash.near_duplicates(none), passages.remove_repeats(none), lines.repeated_lines(none),

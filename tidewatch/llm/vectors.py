@@ -4,17 +4,18 @@ A neighbour graph starts from random hyperplane blocks and is refined: whoever s
 compared, and every vector keeps its best neighbours. Links join vectors to components. As a list
 may be full of a vector's own component, each further round looks only for neighbours outside of it,
 in new blocks, until a round joins nothing. All members of a component are then compared to count
-links. A sample of vectors is compared with all others to audit the recall, and the search goes on
-while it is too low.
+links. Vectors are compared with all others until enough true links were seen to audit the recall, and
+the search goes on while it is too low.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -24,9 +25,15 @@ from tidewatch.llm.storage import stored
 #: Neighbours in a list, and vectors that are compared with each other in one block, about.
 NEIGHBOURS = 8
 BLOCK = 256
+#: Hash tables of a round, at least. Deeper blocks get more, so that a pair at the threshold shares a
+#: block in one of them with this chance.
 TABLES = 4
-#: Vectors whose links are counted by comparing them with all others, at most.
+MEETING = 0.97
+#: Vectors that the audit compares with all others at a time, at first and at most, and true links it
+#: must see.
 AUDITED = 200
+MOST_AUDITED = 12_800
+AUDITED_LINKS = 200
 
 
 def _unit(vectors: pa.ListArray) -> np.ndarray:
@@ -98,21 +105,32 @@ def _best(pairs: DataFrame) -> DataFrame:
             .withColumn("rank", F.row_number().over(order)).where(f"rank <= {NEIGHBOURS}").drop("rank"))
 
 
-def _new_graph(nodes: DataFrame, width: int, number: int) -> DataFrame:
+def _tables(depth: int, threshold: float) -> int:
+    """Hash tables for blocks that ``depth`` hyperplanes cut."""
+    together = (1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi) ** depth
+    return TABLES if together >= MEETING else max(
+        TABLES, math.ceil(math.log(1 - MEETING) / math.log(1 - together)))
+
+
+def _new_graph(nodes: DataFrame, width: int, number: int, threshold: float) -> DataFrame:
     """Lists from blocks of vectors on the same side of random hyperplanes, others for each number."""
-    planes = np.random.default_rng(11 + number).normal(size=(width, TABLES * 30))
+    sizes = nodes.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    depth = F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / BLOCK))).cast("int")
+    deepest = sizes.agg(F.max(depth)).first()[0] or 0
+    counts = [_tables(d, threshold) for d in range(deepest + 1)]
+    most = counts[-1]
+    planes = np.random.default_rng(11 + number).normal(size=(width, most * 30))
 
     @F.arrow_udf("array<int>")
     def sides(vectors: pa.Array) -> pa.Array:
-        bits = (_unit(vectors) @ planes > 0).reshape(-1, TABLES, 30)
+        bits = (_unit(vectors) @ planes > 0).reshape(-1, most, 30)
         codes = (bits << np.arange(30)).sum(2).astype(np.int32)
         return pa.ListArray.from_arrays(
-            pa.array(np.arange(0, codes.size + 1, TABLES, dtype=np.int32)), pa.array(codes.ravel()))
+            pa.array(np.arange(0, codes.size + 1, most, dtype=np.int32)), pa.array(codes.ravel()))
 
-    sizes = nodes.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    depth = F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / BLOCK))).cast("int")
     placed = nodes.join(sizes, "label").select(
-        "node", "vector", "root", "label", depth.alias("depth"), F.posexplode(sides("vector")).alias("t", "code"))
+        "node", "vector", "root", "label", depth.alias("depth"), F.posexplode(sides("vector")).alias("t", "code")).where(
+        F.col("t") < F.get(F.array(*map(F.lit, counts)), F.col("depth")))
     code = F.col("code").bitwiseAND((F.pow(F.lit(2), F.col("depth")) - 1).cast("int"))
     placed = placed.withColumn("at", F.xxhash64("label", "t", code))
     # Blocks of many close vectors are dealt into smaller ones.
@@ -150,28 +168,50 @@ def _counted(nodes: DataFrame, threshold: float) -> DataFrame:
 
 
 def _recall(nodes: DataFrame, threshold: float) -> float:
-    """Share of the links of a sample of vectors that lie inside a component."""
-    picked = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).collect()
-    if not picked:
-        return 1.0
+    """Share of true links that lie inside a component.
+
+    Vectors are compared with all others in the order of a hash, ever more at a time, until
+    ``AUDITED_LINKS`` true links were seen or no vector is left.
+    """
+    place = F.xxhash64("node", F.lit(1))
+    truth = found = 0
+    last, size = None, AUDITED
+    while truth < AUDITED_LINKS:
+        rest = nodes if last is None else nodes.where(place > last)
+        picked = rest.withColumn("place", place).orderBy("place").limit(size).collect()
+        if not picked:
+            break
+        sums = _audited(nodes, picked, threshold)
+        truth, found = truth + sums[0], found + sums[1]
+        last, size = picked[-1].place, min(4 * size, MOST_AUDITED)
+    return found / truth if truth else 1.0
+
+
+def _audited(nodes: DataFrame, picked: list[Row], threshold: float) -> tuple[int, int]:
+    """True links of the picked vectors, and those of them inside a component."""
     ids, labels, roots = (np.array([r[x] for r in picked]) for x in ("node", "label", "root"))
     sample = np.array([r.vector for r in picked], np.float64)
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    shared = nodes.sparkSession.sparkContext.broadcast((ids, labels, roots, sample))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, labels, roots, sample = shared.value
         truth = found = 0
-        for batch in batches:
-            node, vector, label, root, copies = batch.columns
-            linked = (sample @ _unit(vector).T >= threshold) & (labels[:, None] == label.to_numpy())
-            linked &= ids[:, None] != node.to_numpy()
-            truth += int((linked @ copies.to_numpy()).sum())
-            found += int(((linked & (roots[:, None] == root.to_numpy())) @ copies.to_numpy()).sum())
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                node, vector, label, root, copies = whole.slice(at, 1000).columns
+                one, other = np.nonzero(sample @ _unit(vector).T >= threshold)
+                linked = ((labels[one] == label.to_numpy()[other]) & (ids[one] != node.to_numpy()[other]))
+                one, other = one[linked], other[linked]
+                weight = copies.to_numpy()[other]
+                truth += int(weight.sum())
+                found += int(weight[roots[one] == root.to_numpy()[other]].sum())
         yield pa.RecordBatch.from_arrays([pa.array([truth]), pa.array([found])], ["truth", "found"])
 
     sums = nodes.select("node", "vector", "label", "root", "copies").mapInArrow(
         compare, "truth long, found long").agg(
         F.sum("truth").alias("truth"), F.sum("found").alias("found")).first()
-    return sums.found / sums.truth if sums.truth else 1.0
+    return sums.truth or 0, sums.found or 0
 
 
 def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding",
@@ -182,7 +222,8 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     Returns per row ``key``, ``n_links``, the number of other rows linked to it, ``component_id``, the
     smallest key reachable by links, and ``kept``, whether that is its own. Null, zero and non-finite
     vectors, vectors of another length than most and rows with a null label link with nothing. Equal
-    vectors are one node with that many copies.
+    vectors are one node with that many copies. A search whose audit still shows a recall under
+    ``least_recall`` after ``rounds`` rounds without a new link is an error.
     """
     x = F.col(vector)
     rows = vectors.select(F.col(key).alias("key"), F.col(label).cast("long").alias("label"),
@@ -200,14 +241,19 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
         F.first("label").alias("label"), F.first("vector").alias("vector"),
         F.count(F.lit(1)).alias("copies"), F.min("key").alias("first")), "nodes")
     joined = nodes.withColumn("root", F.col("node"))
-    number, left = 0, rounds
-    while left:
-        graph = stored(_new_graph(joined, width, number), "graph")
+    number = failed = 0
+    while True:
+        graph = stored(_new_graph(joined, width, number, threshold), "graph")
         links = stored(_refined(graph, joined).where(F.col("near") >= threshold).select("node", "other"), "near")
         number += 1
         if links.isEmpty():
             # Nothing new in these blocks: only the audit can tell whether others are needed.
-            left = 0 if _recall(joined, threshold) >= least_recall else left - 1
+            recall = _recall(joined, threshold)
+            if recall >= least_recall:
+                break
+            failed += 1
+            if failed == rounds:
+                raise RuntimeError(f"only {recall:.3f} of the links were found, not {least_recall}")
             continue
         inside = joined.where("node != root").select("node", F.col("root").alias("other"))
         roots = connected(links.union(inside), "node", "other").toDF("node", "new_root")
