@@ -121,9 +121,18 @@ def test_similar_lines_go(spark):
         (1, one + "\nshort line"), (2, one.replace("monday", "friday") + "\nshort line\nnew words in every place here"),
         (3, None), (4, one + "\n" + one)], "doc_id long, text string")
     gone = lines.repeated_lines(table)
-    assert {(r.doc_id, r.line) for r in gone.collect()} == {(2, 0), (4, 0), (4, 1)}
+    assert {(r.doc_id, r.line) for r in gone.collect()} == {(2, 0), (2, 1), (4, 0), (4, 1)}
     left = {r.doc_id: r.text for r in lines.remove_lines(table, gone).collect()}
-    assert left[2] == "short line\nnew words in every place here" and left[3] is None and left[4] == ""
+    assert left[2] == "new words in every place here" and left[3] is None and left[4] == ""
+
+
+def test_short_lines_go(spark):
+    table = spark.createDataFrame([
+        (1, "All rights reserved.\n潮位计又坏了。\none two three four five\n\nha ha ha ha ha ha"),
+        (2, "潮位计又坏了。\n\nAll rights\nfour three two one\nreserved. All rights\nha\none two three"),
+        (None, "ha")], "doc_id long, text string")
+    gone = lines.repeated_lines(table)
+    assert {(r.doc_id, r.line) for r in gone.collect()} == {(1, 4), (2, 0), (2, 3), (2, 4), (2, 5)}
 
 
 def test_reshard_moves_the_fewest_bytes(docs):

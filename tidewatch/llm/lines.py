@@ -3,7 +3,8 @@
 A line is the set of its words, rarest first. Two sets with a Jaccard similarity of 0.8 or more must
 share a word among the first fifth of each, so only lines that meet under such a word are compared.
 Sizes, the word's positions and a parity bitmap of the words rule out most of these without the sets;
-the rest are verified on the sets themselves. A line is removed if an earlier one is similar.
+the rest are verified on the sets themselves. A line is removed if an earlier one is similar. Very
+short lines can only be similar to equal ones, so these are matched by a hash of their words.
 
 What lines tell each other is packed: one row holds all that a run of documents has for a bucket of
 words.
@@ -27,8 +28,8 @@ from tidewatch.llm.words import Words, mixed
 #: Most frequent words whose order is by count; all others count as rarer, in the order of hashes.
 #: Any common order gives the same result: this one only makes shared first words rare.
 FREQUENT_WORDS = 20_000
-#: Lines with fewer different words say too little to be called copies, and always stay.
-MIN_WORDS = 5
+#: Lines with fewer different words are matched by equality, if the threshold allows no other match.
+JOINED_WORDS = 4
 #: Bytes of text whose lines meet in one bucket of words, about.
 BUCKET_BYTES = 16 << 20
 #: Places of the filters that spare rows a shuffle. They are this long at every size of input, and let
@@ -43,21 +44,69 @@ _ENTRY = np.dtype([("word", "<i4"), ("place", "<i4"), ("size", "<i4"), ("line",
                    ("low", "<u8"), ("high", "<u8"), ("words", "<i8")])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words that make up at least one in 200,000 of a batch: any word as frequent as that overall
-    is so in some batch."""
-    for batch in batches:
-        hashes = np.sort(Words.of(batch.column(0)).hashes())
-        at = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(hashes)])
-        counts = np.diff(np.append(at, len(hashes)))
-        often = counts * 200_000 >= len(hashes)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes[at[often]].view(np.int64)),
-                                          pa.array(counts[often])], ["word", "n"])
+def _line_of_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the line feeds, and the number of each word's line in the batch."""
+    feeds = np.flatnonzero(words.data == 10)
+    return feeds, np.repeat(np.arange(len(feeds)), np.diff(np.searchsorted(words.starts, feeds), prepend=0))
+
+
+def _line_places(words: Words, feeds: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each of the batch's lines ``at``, and the line's number in it."""
+    text = np.searchsorted(words.texts, feeds[at], "right") - 1
+    return text, at - np.searchsorted(feeds, words.texts)[text]
+
+
+def _first_pass(least: int):
+    """Counts of frequent words, and where lines of fewer than ``least`` different words are.
+
+    Frequent words make up at least one in 200,000 of a batch: any word as frequent as that overall is
+    so in some batch. For lines, ``word`` is a hash of their set of words and ``n`` is 0.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Words.of(batch.column(1))
+            hashes = words.hashes()
+            order = np.sort(hashes)
+            at = np.flatnonzero(np.concatenate([[True], order[1:] != order[:-1]])[:len(order)])
+            counts = np.diff(np.append(at, len(order)))
+            often = counts * 200_000 >= len(order)
+            sets, text, line = _short_lines(words, hashes, least)
+            nulls = pa.nulls(int(often.sum()), pa.int64())
+            keys = batch.column(0).fill_null(np.iinfo(np.int64).min).take(pa.array(text))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate([order[at[often]], sets]).view(np.int64)),
+                pa.array(np.concatenate([counts[often], np.zeros(len(sets), np.int64)])),
+                pa.concat_arrays([nulls, keys]), pa.concat_arrays([nulls, pa.array(line)])],
+                ["word", "n", "key", "line"])
+    return read
+
+
+def _short_lines(words: Words, hashes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of the set of words, text and number of each line with fewer than ``least`` different words."""
+    feeds, line = _line_of_words(words)
+    total = np.bincount(line, minlength=len(feeds))
+    first = np.cumsum(total) - total
+    # Lines whose first words all differ have enough of them.
+    long = np.flatnonzero(total >= least)
+    heads = hashes[first[long][:, None] + np.arange(least)]
+    differ = np.all([heads[:, a] != heads[:, b] for a in range(least) for b in range(a)] or [total[long] > 0], axis=0)
+    maybe = total > 0
+    maybe[long[differ]] = False
+    picked = maybe[line]
+    line, hashes = line[picked], hashes[picked]
+    order = np.lexsort((hashes, line))
+    line, hashes = line[order], hashes[order]
+    new = np.concatenate([[True], (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])])[:len(line)]
+    line, hashes = line[new], hashes[new]
+    start = np.flatnonzero(np.concatenate([[True], line[1:] != line[:-1]])[:len(line)])
+    sets = np.add.reduceat(mixed(hashes), start) if len(start) else np.zeros(0, np.uint64)
+    short = np.diff(np.append(start, len(line))) < least
+    return sets[short], *_line_places(words, feeds, line[start[short]])
 
 
 @dataclasses.dataclass(frozen=True)
 class _Lines:
-    """Lines with enough words. ``start`` says where the words of each begin in ``tokens``, which holds
+    """Lines with enough words to be joined. ``start`` says where the words of each begin in ``tokens``, which holds
     them as 32-bit numbers, rarest first; ``words`` is a hash of the set, ``low`` and ``high`` its bitmap."""
 
     key: pa.Array
@@ -71,9 +120,11 @@ class _Lines:
 
 
 class _Reader:
-    """Reads lines from batches of keys and texts. ``frequent`` holds word hashes, most frequent first."""
+    """Reads lines of at least ``least`` different words from batches of keys and texts. ``frequent`` holds
+    word hashes, most frequent first."""
 
-    def __init__(self, frequent: np.ndarray):
+    def __init__(self, frequent: np.ndarray, least: int):
+        self.least = least
         self.frequent = np.append(frequent, np.uint64(0))
         self.slots = np.full(1 << _SLOT_BITS, len(frequent), np.int32)
         # Of two frequent words in one slot, the more frequent one stays; the other counts as rarer.
@@ -91,9 +142,8 @@ class _Reader:
     def _lines(self, batch: pa.RecordBatch) -> _Lines:
         words = Words.of(batch.column(1))
         hashes = words.hashes()
-        feeds = np.flatnonzero(words.data == 10)
-        line = np.repeat(np.arange(len(feeds), dtype=np.uint64),
-                         np.diff(np.searchsorted(words.starts, feeds), prepend=0))
+        feeds, line = _line_of_words(words)
+        line = line.astype(np.uint64)
         place = self.slots[self._slot(hashes)]
         known = (self.frequent[place] == hashes) & (place < len(self.frequent) - 1)
         rank = np.where(known, np.uint64((1 << 33) - 1) - place.astype(np.uint64), hashes >> np.uint64(32))
@@ -102,7 +152,7 @@ class _Reader:
         line = both >> _RANK_BITS
         start = np.flatnonzero(np.concatenate([[True], line[1:] != line[:-1]])[:len(line)])
         size = np.diff(np.append(start, len(line)))
-        enough = size >= MIN_WORDS
+        enough = size >= self.least
         at, both = line[start[enough]].astype(np.int64), both[np.repeat(enough, size)]
         size = size[enough]
         start = np.cumsum(size) - size
@@ -115,8 +165,7 @@ class _Reader:
             low, high = (np.bitwise_xor.reduceat(bit * side, start) for side in (half, half ^ np.uint64(1)))
         else:
             sets = low = high = np.zeros(0, np.uint64)
-        text = np.searchsorted(words.texts, feeds[at], "right") - 1
-        number = at - np.searchsorted(feeds, words.texts)[text]
+        text, number = _line_places(words, feeds, at)
         return _Lines(batch.column(0).take(pa.array(text)), number, sets.view(np.int64), low, high, size,
                       start, rank.astype(np.uint32).view(np.int32))
 
@@ -252,13 +301,21 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Lines end at line feeds; earlier means a smaller key, or the same key and a smaller line number.
     Two lines are similar if the Jaccard similarity of their sets of words is at least
-    ``threshold``. Lines of fewer than five different words are never similar. Null texts have no
-    lines, null keys come first, and rows that repeat a key count as the same document's lines.
+    ``threshold``. Lines without a word are never similar. Null texts have no lines, null keys come first, and rows that repeat a key count as the same document's lines.
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    often = (rows.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word")
-             .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect())
-    reader = _Reader(np.array([r.word for r in often], np.int64).view(np.uint64))
+    # A set of n words has at most n of n + 1 in common with a different one.
+    least = JOINED_WORDS if threshold >= 1 else max(1, min(
+        JOINED_WORDS, math.ceil(threshold / (1 - threshold) - 1e-9)))
+    read = stored(rows.mapInArrow(_first_pass(least), "word long, n long, key long, line long"), "words")
+    often = (read.where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
+             .orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect())
+    short = read.where("n = 0").select("word", "key", "line")
+    origins = (short.groupBy("word").agg(F.min(F.struct("key", "line")).alias("first"),
+                                         F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    equal = (short.join(origins, "word").where(F.struct("key", "line") != F.col("first"))
+             .select("key", "line"))
+    reader = _Reader(np.array([r.word for r in often], np.int64).view(np.uint64), least)
     buckets = math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BUCKET_BYTES) + 1
 
     def head(tokens: Column) -> Column:
@@ -304,7 +361,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     found = stored(posted().applyInArrow(lambda entries: some(entries), _FOUND), "pairs")
     judged, sets = verified(found)
     gone = (found.where("later is null").select("key", "line")
-            .union(judged.where("similar").select("key", "line")))
+            .union(judged.where("similar").select("key", "line")).union(equal))
     # Where none of the first candidates was similar, one that was left out may be.
     unsure = (judged.where("more and not similar").select(F.col("later").alias("words")).join(sets, "words")
               .select("words", F.explode(head(F.col("tokens"))).alias("word")))
