@@ -2,6 +2,9 @@
 
 Low-quality documents go, repeated lines go, one document of each group of near duplicates stays,
 sources are mixed to their target weights, and the result is encoded for training.
+
+Document ids may be missing or repeated, so the first stage numbers the rows, and what a stage decides
+about a row is carried by that number.
 """
 
 from __future__ import annotations
@@ -12,13 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm import bpe, lines, mixing, quality, queries, simhash
+from tidewatch.llm.storage import stored
 from tidewatch.session import checkpoint_dir
 
+ROW = "row_id"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number of their own per row, in the order of their ids, null ids last.
+
+    The numbers are written before they are used, as Spark may give others when it computes them again.
+    """
+    if ROW in docs.columns:
+        return docs
+    return stored(docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+                  .withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the base limits and the learned quality rules keep."""
-    judged = quality.judge(docs.select("doc_id", "text"), spark.read.parquet(f"{base}/labels.parquet"))
-    return docs.join(judged.where("kept").select("doc_id").distinct(), "doc_id").select(*docs.columns)
+    docs = numbered(docs)
+    judged = quality.judge(docs.select(ROW, "doc_id", "text"), spark.read.parquet(f"{base}/labels.parquet"),
+                           carried=(ROW,))
+    return docs.join(judged.where("kept").select(ROW), ROW).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -26,24 +45,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
     ``n_chars`` counts what is left.
     """
-    left = lines.remove_lines(docs, lines.repeated_lines(docs))
+    docs = numbered(docs)
+    left = lines.remove_lines(docs, lines.repeated_lines(docs, ROW), ROW)
     return left.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn(
         "n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document of the smallest id in each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").select(*docs.columns)
+    """One row of each group of near duplicates, that of the smallest id."""
+    docs = numbered(docs)
+    kept = simhash.near_duplicates(docs, ROW).where(F.col(ROW) == F.col("component_id")).select(ROW)
+    return docs.join(kept, ROW).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents as often as a weighted mix of the sources takes them: repeats are rows of their own."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id")
+    """Documents as often as a weighted mix of the sources takes them: repeats are rows of their own,
+    so the numbers of rows end here."""
+    docs = numbered(docs)
+    copies = mixing.mix(docs, carried=(ROW,)).where("copies > 0").select(ROW, "copies")
+    return (docs.join(copies, ROW)
             .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-            .select(*docs.columns))
+            .select(*[c for c in docs.columns if c != ROW]))
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

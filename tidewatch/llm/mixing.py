@@ -41,22 +41,22 @@ def targets(sizes: list[int], weights: list[float], most: float = 3.0) -> list[f
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), key: str = "doc_id",
         source: str = "source", text: str = "text", quality: str | None = None,
-        most: float = 3.0) -> DataFrame:
+        most: float = 3.0, carried: tuple[str, ...] = ()) -> DataFrame:
     """How often each document is taken into a mix.
 
     Returns per row ``key``, ``source``, ``size`` in words, ``source_size``, ``target`` of its source
     and ``copies``. Sources are ordered by code point, null last, and weighted by ``weights`` in
     turn. ``quality`` names a column of positive weights; without it, or where it is null or not
     positive, a document weighs 1. Keys of the draw follow from document ids and texts, so reruns
-    agree. Empty texts have size 0 and come with every whole epoch. The driver sees one total per
-    source.
+    agree. Empty texts have size 0 and come with every whole epoch. Columns named in
+    ``carried`` are kept. The driver sees one total per source.
     """
     words = F.size(F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")),
                                           r"[\x20\x09-\x0D]+"), ""))
     weight = F.lit(1.0) if quality is None else F.when(F.col(quality) > 0, F.col(quality)).otherwise(1.0)
     rows = stored(docs.select(
         F.col(key).alias("key"), F.col(source).alias("origin"), words.cast("long").alias("size"),
-        F.crc32(text).alias("crc"), weight.cast("double").alias("quality")), "sizes")
+        F.crc32(text).alias("crc"), weight.cast("double").alias("quality"), *carried), "sizes")
     totals = rows.groupBy("origin").agg(F.sum("size").alias("size"),
                                         F.count(F.lit(1)).alias("n")).collect()
     totals.sort(key=lambda r: (r.origin is None, (r.origin or "").encode()))
@@ -89,4 +89,4 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), key: str = "doc
     shares = per_source(budget, "source_size long, target double, epochs long")
     return drawn.join(shares, same).select(
         F.col("key").alias(key), F.col("origin").alias(source), "size", "source_size", "target",
-        (F.col("epochs") + F.col("taken").cast("long")).alias("copies"))
+        (F.col("epochs") + F.col("taken").cast("long")).alias("copies"), *carried)

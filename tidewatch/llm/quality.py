@@ -64,9 +64,11 @@ def _repeat_words(words: Column) -> Column:
         _bind(F.slice(windows, F.lit(1), F.size(words) - (size - 1)), covered))
 
 
-def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                    carried: tuple[str, ...] = ()) -> DataFrame:
     """Per document: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
-    ``n_repeat_words``, from the whole text. A null text has no words; all its counts are 0."""
+    ``n_repeat_words``, from the whole text. A null text has no words; all its counts are 0. Columns
+    named in ``carried`` are kept."""
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     line_counts = _bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
@@ -78,7 +80,7 @@ def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.regexp_count(body, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         line_counts.cast("long").alias("n_dup_lines"),
         _repeat_words(w).cast("long").alias("n_repeat_words")))
-    return docs.select(F.col(key), F.inline(counted))
+    return docs.select(F.col(key), *carried, F.inline(counted))
 
 
 @dataclasses.dataclass(frozen=True)
@@ -181,19 +183,19 @@ def verdict(rules: list[Rule]) -> Column:
 
 
 def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-          label: str = "quality", max_labelled: int = 6000) -> DataFrame:
+          label: str = "quality", max_labelled: int = 6000, carried: tuple[str, ...] = ()) -> DataFrame:
     """Statistics of every document and whether it is kept.
 
     ``base_failed`` marks texts under 20 words or with more than 30 % of their words in repeated
     windows; ``rule`` is the learned rule that rejects the document, 0 for none; ``kept`` is false
     if either applies. Rules are learned from at most ``max_labelled`` labelled documents, lowest
-    hash of the key first.
+    hash of the key first. Columns named in ``carried`` are kept.
     """
     known = (labels.where(F.col(label).isin(0, 1)).select(key, label)
              .orderBy(F.crc32(F.col(key).cast("string")), key).limit(max_labelled))
     sample = text_statistics(docs.join(known.select(key).distinct(), key, "left_semi"), key, text)
     rules = learn_rules(stored(sample.join(known, key), "labelled"), label, key)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (text_statistics(docs, key, text).withColumn("base_failed", failed)
+    return (text_statistics(docs, key, text, carried).withColumn("base_failed", failed)
             .withColumn("rule", verdict(rules))
             .withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0)))
