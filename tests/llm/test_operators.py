@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidewatch.llm import (bpe, chat, lines, mixing, passages, quality, sharding, simhash, toxicity,
-                           vectors)
+from tidewatch.llm import (bpe, chat, lines, mixing, passages, quality, queries, sharding, simhash,
+                           toxicity, vectors)
+from tidewatch.session import checkpoint_dir
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 BASE = " ".join(f"word{i}" for i in range(60))
@@ -144,6 +145,18 @@ def test_reshard_moves_the_fewest_bytes(docs):
         assert slots == list(range(len(slots)))
 
 
+def test_affected_shards_are_written_whole(spark, docs, tmp_dir):
+    docs.withColumn("source", F.lit("x")).write.parquet(f"{tmp_dir}/documents.parquet")
+    shared = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(shared))
+    rows = queries.resharded_documents(spark, tmp_dir, 2).collect()
+    folder, = (x for x in set(os.listdir(shared)) - before if x.startswith("shards-"))
+    written = spark.read.parquet(f"{shared}/{folder}").collect()
+    assert sorted(map(str, TEXTS)) == sorted(str((r.doc_id, r.text)) for r in written)
+    assert sorted((r.shard, r.slot) for r in rows) == sorted((r.shard, r.slot) for r in written)
+    assert {r.shard for r in rows} == {0, 1}
+
+
 def test_mix_meets_targets(spark):
     assert mixing.targets([100, 1], [1, 2]) == [98.0, 3.0]
     table = spark.createDataFrame([(i, "a b c", "x" if i % 3 else None) for i in range(90)],

@@ -4,11 +4,14 @@ digests of what it made, so that copies of a corpus can be compared without movi
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm import bpe, lines, mixing, passages, quality, sharding, simhash, toxicity, vectors
+from tidewatch.llm.storage import stored
+from tidewatch.session import checkpoint_dir
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -62,10 +65,23 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def resharded_documents(spark: SparkSession, base: str, shards: int = 8) -> DataFrame:
-    """Move documents from shards kept by source to shards of nearly equal bytes."""
-    docs = _table(spark, base, "documents").withColumn(
-        "old_shard", F.crc32(F.coalesce("source", F.lit(""))) % shards)
-    return sharding.reshard(docs, "old_shard", shards).select(
+    """Move documents from shards kept by source to shards of nearly equal bytes.
+
+    Shards that change are written anew to the shared checkpoint folder, and what is told of their
+    documents comes from these files.
+    """
+    # A row's place in its file tells it apart, whatever its id.
+    docs = _table(spark, base, "documents").select(
+        "*", (F.crc32(F.coalesce("source", F.lit(""))) % shards).cast("int").alias("old_shard"),
+        F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index").alias("row"))
+    plan = stored(sharding.reshard(docs, "old_shard", shards, carried=("row",)), "plan")
+    path = f"{checkpoint_dir(spark).rstrip('/')}/shards-{uuid.uuid4().hex}"
+    body = F.coalesce("text", F.lit(""))
+    new = sharding.rewrite_affected(docs, plan, path, "row").select(
+        "doc_id", (F.octet_length(body) + 1).cast("long").alias("size"), F.crc32(body).alias("text_crc32"),
+        "old_shard", "shard", "slot")
+    same = plan.where(~F.col("shard").isin(sharding.affected_shards(plan)))
+    return new.unionByName(same.drop("row")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 

@@ -54,19 +54,19 @@ def transfers(sizes: list[int], capacities: list[int]) -> list[list[int]]:
 
 
 def reshard(docs: DataFrame, old_shard: str, shards: int, key: str = "doc_id",
-            text: str = "text") -> DataFrame:
+            text: str = "text", carried: tuple[str, ...] = ()) -> DataFrame:
     """Assign every document to one of ``shards`` shards of nearly equal bytes.
 
     Returns per row ``key``, ``size`` (UTF-8 bytes of the text plus one, a null text having none),
     ``text_crc32``, ``old_shard``, ``shard`` and ``slot``, its place in the shard counted from 0.
     ``old_shard`` holds numbers from 0; null or negative ones count as 0. Equal rows are
-    interchangeable. The driver sees one total per old shard only.
+    interchangeable. Columns named in ``carried`` are kept. The driver sees one total per old shard only.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(
         F.col(key).alias("key"), (F.octet_length(body) + 1).cast("long").alias("size"),
         F.crc32(body).alias("crc"),
-        F.greatest(F.lit(0), F.coalesce(F.col(old_shard), F.lit(0))).cast("int").alias("old"))
+        F.greatest(F.lit(0), F.coalesce(F.col(old_shard), F.lit(0))).cast("int").alias("old"), *carried)
     totals = {r.old: (r.size, r.n) for r in rows.groupBy("old").agg(
         F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()}
     sizes = [totals.get(i, (0, 0))[0] for i in range(max([shards - 1, *totals]) + 1)]
@@ -90,23 +90,28 @@ def reshard(docs: DataFrame, old_shard: str, shards: int, key: str = "doc_id",
                               F.lit(j).alias("shard")) for i, end, j in upto or [(0, 0, 0)]])
     taken = F.filter(ways, lambda w: (w["old"] == F.col("old")) & (middle <= w["end"]))
     placed = ordered.select("key", "size", "crc", "old", "place",
-                            F.get(taken, F.lit(0))["shard"].alias("shard"))
+                            F.get(taken, F.lit(0))["shard"].alias("shard"), *carried)
     slots = with_running(placed, "shard", F.floor(F.col("place") * blocks), ["place", "key", "size"],
                          "size")
     return slots.select(F.col("key").alias(key), "size", F.col("crc").alias("text_crc32"),
-                        F.col("old").alias("old_shard"), "shard", "slot")
+                        F.col("old").alias("old_shard"), "shard", "slot", *carried)
 
 
-def rewrite_affected(docs: DataFrame, plan: DataFrame, path: str, key: str = "doc_id") -> list[int]:
-    """Write new files for the shards that gain or lose documents, and name these shards.
+def rewrite_affected(docs: DataFrame, plan: DataFrame, path: str, row: str) -> DataFrame:
+    """Write new files for the shards that gain or lose documents, and read them back.
 
-    ``docs`` holds the texts, ``plan`` is what ``reshard`` returned for them; keys must be unique.
-    Files go to ``path/shard=N``; shards that are not named keep the files they have.
+    ``plan`` is what ``reshard`` returned for ``docs``, ``row`` a column of both that tells every two rows
+    apart and is never null. Files go to ``path/shard=N`` and hold the documents with their ``slot``;
+    shards without such a folder keep the files they have.
     """
+    affected = affected_shards(plan)
+    new = (docs.join(plan.where(F.col("shard").isin(affected)).select(row, "shard", "slot"), row).drop(row)
+           .repartition("shard", F.floor(F.col("slot") / BLOCK_ROWS)).sortWithinPartitions("shard", "slot"))
+    new.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(new.schema).parquet(path)
+
+
+def affected_shards(plan: DataFrame) -> list[int]:
+    """Numbers of the shards that gain or lose documents."""
     moved = plan.where("old_shard != shard")
-    affected = sorted({r.shard for r in moved.select("shard").union(moved.select("old_shard"))
-                       .distinct().collect()})
-    (docs.join(plan.where(F.col("shard").isin(affected)).select(key, "shard", "slot"), key)
-     .repartition("shard", F.floor(F.col("slot") / BLOCK_ROWS)).sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
-    return affected
+    return sorted(r.shard for r in moved.select("shard").union(moved.select("old_shard")).distinct().collect())
