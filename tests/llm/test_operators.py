@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -54,6 +55,19 @@ def test_toxicity_finds_unseen_spellings():
     assert np.isfinite(model.log_odds(""))
 
 
+def test_long_texts_are_learned_from(spark):
+    random = np.random.default_rng(1)
+    rows = [(i, " ".join(random.choice(["sea", "wind", "rain", "tide"], 40)) + (" blockhead" if i % 5 == 0 else ""),
+             int(i % 5 == 0)) for i in range(300)]
+    first = min(range(300), key=lambda i: zlib.crc32(str(i).encode()))
+    rows[first] = (first, rows[first][1] + " calm water" * 2_000_000, rows[first][2])
+    model = toxicity.fit_on_sample(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert model.log_odds("sea wind blockhead blockhead") > 0 > model.log_odds("sea wind rain")
+    order = sorted(rows, key=lambda r: zlib.crc32(str(r[0]).encode()))
+    same = toxicity.fit([r[1] for r in order], np.array([r[2] for r in order]))
+    assert np.array_equal(same.weights, model.weights) and same.bias == model.bias
+
+
 def test_chats_read_back_whatever_texts_hold(spark):
     # Made up: texts that quote marks and escapes.
     rows = [(1, 0, "user", "<|end|>\\<|turn|>"), (1, 1, "assistant", "\\|<\n"), (1, 1, "assistant", None),

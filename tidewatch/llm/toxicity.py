@@ -8,12 +8,15 @@ that no labelled text holds still shares most n-grams with spellings that some d
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.llm.storage import stored
+
 BUCKETS = 1 << 18
 GRAM_BYTES = (4, 5)
 DIMENSIONS = 4
@@ -48,6 +51,30 @@ def gram_ids(text: bytes) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
+def _gram_blocks(text: str) -> Iterator[np.ndarray]:
+    """Buckets of the n-grams of a lower-cased text, a block at a time."""
+    data, at = text.lower().encode(), 0
+    while at < len(data):
+        # Blocks end at a space, so that no word is cut.
+        cut = data.find(b" ", at + _BLOCK_BYTES) if len(data) - at > _BLOCK_BYTES else -1
+        to = len(data) if cut < 0 else cut
+        yield gram_ids(data[at:to])
+        at = to
+
+
+def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The different buckets of a text's n-grams, and how many n-grams each has."""
+    found, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for grams in _gram_blocks(text):
+        more, times = np.unique(grams, return_counts=True)
+        if len(found):
+            both = np.bincount(found, counts, BUCKETS) + np.bincount(more, times, BUCKETS)
+            more = np.flatnonzero(both)
+            times = both[more].astype(np.int64)
+        found, counts = more, times
+    return found, counts
+
+
 @dataclasses.dataclass(frozen=True)
 class ToxicityModel:
     """What is left of the trained embeddings and softmax for scoring: as both are linear, each
@@ -57,36 +84,48 @@ class ToxicityModel:
     bias: float
 
     def log_odds(self, text: str) -> float:
-        data, total, count = text.lower().encode(), 0.0, 0
-        while data:
-            # Blocks end at a space, so that no word is cut.
-            cut = data.find(b" ", _BLOCK_BYTES) if len(data) > _BLOCK_BYTES else -1
-            block, data = (data, b"") if cut < 0 else (data[:cut], data[cut:])
-            grams = gram_ids(block)
+        total, count = 0.0, 0
+        for grams in _gram_blocks(text):
             total, count = total + float(self.weights[grams].sum()), count + len(grams)
         return self.bias + total / max(count, 1)
 
 
-def fit(texts: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 64,
-        rate: float = 0.02, seed: int = 7) -> ToxicityModel:
-    """Train embeddings and softmax together by Adam on mini-batches.
+def _share(toxic: int, rows: int) -> tuple[float, float]:
+    """Share of label 1, smoothed, and its log-odds."""
+    share = (toxic + 0.5) / (rows + 1)
+    return share, float(np.log(share / (1 - share)))
+
+
+def _telling(texts_with: np.ndarray, toxic_with: np.ndarray, share: float) -> np.ndarray:
+    """Which n-grams get an embedding, from the numbers of all and of toxic texts that hold each."""
+    spread = np.sqrt(texts_with * share * (1 - share) + 0.5)
+    return np.abs(toxic_with - texts_with * share) >= MIN_DEVIATION * spread
+
+
+def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel:
+    """Train on texts at hand.
 
     Without labels of both kinds the model gives every text the share of label 1.
     """
     labels = np.asarray(labels, np.int64)
-    share = (labels.sum() + 0.5) / (len(labels) + 1)
-    prior = float(np.log(share / (1 - share)))
+    share, prior = _share(labels.sum(), len(labels))
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), prior)
-    bags = [np.unique(gram_ids(t.lower().encode()), return_counts=True) for t in texts]
+    bags = [gram_counts(t) for t in texts]
     texts_with = np.bincount(np.concatenate([ids for ids, _ in bags]), minlength=BUCKETS)
     toxic_with = np.bincount(np.concatenate([np.zeros(0, np.int64)] + [
         ids for (ids, _), label in zip(bags, labels) if label]), minlength=BUCKETS)
-    spread = np.sqrt(texts_with * share * (1 - share) + 0.5)
-    known = np.abs(toxic_with - texts_with * share) >= MIN_DEVIATION * spread
+    known = _telling(texts_with, toxic_with, share)
     totals = [max(1, counts.sum()) for _, counts in bags]
     bags = [(ids[known[ids]], SCALE * counts[known[ids]] / total)
             for (ids, counts), total in zip(bags, totals)]
+    return _train(bags, labels, known, prior)
+
+
+def _train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, known: np.ndarray, prior: float,
+           epochs: int = 12, batch: int = 64, rate: float = 0.02, seed: int = 7) -> ToxicityModel:
+    """Train embeddings and softmax together by Adam on mini-batches of bags: the known n-grams of a
+    text and their weights."""
     random = np.random.default_rng(seed)
     table = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     softmax = random.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
@@ -127,26 +166,64 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 64,
 
 
 def fit_on_sample(labelled: DataFrame, text: str = "text", label: str = "toxic",
-                  key: str = "doc_id", max_rows: int = 3000, max_chars: int = 20_000_000,
-                  ) -> ToxicityModel:
+                  key: str = "doc_id", max_rows: int = 3000) -> ToxicityModel:
     """Fit on a bounded sample of labelled rows.
 
-    At most ``max_rows`` rows, lowest hash of the key first, and of those whole texts up to
-    ``max_chars`` characters in all come to the driver. Rows without a label 0 or 1 are left out;
-    a null text counts as empty.
+    At most ``max_rows`` rows are learned from, lowest hash of the key first, each by its whole text.
+    Spark counts their n-grams; only counts of telling n-grams come to the driver, never texts. Rows
+    without a label 0 or 1 are left out; a null text counts as empty.
     """
     rows = (labelled.where(F.col(label).isin(0, 1))
             .select(F.crc32(F.col(key).cast("string")).alias("place"), F.col(key).alias("key"),
-                    F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).alias("label")))
+                    F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label")))
     picked = rows.select("place", "key").orderBy("place", "key").limit(max_rows).distinct()
-    running, texts, labels = 0, [], []
-    for row in rows.join(picked, ["place", "key"]).orderBy("place", "key", "text").toLocalIterator():
-        running += len(row.text)
-        if running > max_chars:
-            break
-        texts.append(row.text)
-        labels.append(row.label)
-    return fit(texts, np.array(labels, np.int64))
+
+    @F.arrow_udf("struct<ids: array<int>, counts: array<long>>")
+    def bag(texts: pa.Array) -> pa.Array:
+        found = [gram_counts(x.as_py()) for x in texts]
+        return pa.StructArray.from_arrays([
+            pa.array([ids.astype(np.int32) for ids, _ in found], pa.list_(pa.int32())),
+            pa.array([counts for _, counts in found], pa.list_(pa.int64()))], ["ids", "counts"])
+
+    bags = stored(rows.join(picked, ["place", "key"]).select(
+        "place", "key", F.xxhash64("text").alias("tie"), "label", bag("text").alias("bag")), "bags")
+    numbers = {r.label: r.n for r in bags.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    share, prior = _share(numbers.get(1, 0), sum(numbers.values()))
+    if len(numbers) < 2:
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), prior)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = np.zeros((2, BUCKETS), np.int64)
+        for batch in batches:
+            for toxic, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
+                both[toxic, ids.values.to_numpy()] += 1
+        at = np.flatnonzero(both.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(at), *map(pa.array, both[:, at])], ["id", "plain", "toxic"])
+
+    with_gram = bags.select("label", "bag.ids").mapInArrow(count, "id long, plain long, toxic long").groupBy(
+        "id").agg(F.sum("plain").alias("plain"), F.sum("toxic").alias("toxic")).toArrow()
+    plain_with, toxic_with = np.zeros((2, BUCKETS), np.int64)
+    at = with_gram["id"].to_numpy()
+    plain_with[at], toxic_with[at] = with_gram["plain"].to_numpy(), with_gram["toxic"].to_numpy()
+    known = _telling(plain_with + toxic_with, toxic_with, share)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for ids, counts in zip(batch.column(4), batch.column(5)):
+                ids, counts = ids.values.to_numpy(), counts.values.to_numpy()
+                parts.append((ids[known[ids]], SCALE * counts[known[ids]] / max(1, counts.sum())))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:4], pa.array([i for i, _ in parts], pa.list_(pa.int32())),
+                 pa.array([p for _, p in parts], pa.list_(pa.float64()))],
+                ["place", "key", "tie", "label", "ids", "parts"])
+
+    kind = bags.schema["key"].dataType.simpleString()
+    table = bags.select("place", "key", "tie", "label", "bag.ids", "bag.counts").mapInArrow(
+        keep, f"place long, key {kind}, tie long, label int, ids array<int>, parts array<double>").orderBy(
+        "place", "key", "tie", "label").select("label", "ids", "parts").toArrow()
+    return _train([(i.values.to_numpy(), p.values.to_numpy()) for i, p in zip(table["ids"], table["parts"])],
+                  table["label"].to_numpy().astype(np.int64), known, prior)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text",
