@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import bpe, lines, mixing, passages, quality, sharding, simhash, toxicity, vectors
+from tidewatch.llm import (bpe, conversations, lines, mixing, passages, quality, sharding, simhash, suffixes,
+                           toxicity, vectors, whitening)
 from tidewatch.llm.storage import stored
 from tidewatch.session import checkpoint_dir
 
@@ -109,3 +110,43 @@ def repeated_document_lines(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Links and groups of the stored embeddings whose cosine is at least 0.98."""
     return vectors.near_duplicates(_table(spark, base, "embeddings"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once, as a digest."""
+    return suffixes.remove_repeated_strings(_table(spark, base, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The stored embeddings on their 32 leading components, one row per vector and component.
+
+    Entries are first put on a grid of 1/64, from 1,000,000 up, so that sums over them are exact. Vectors
+    with an entry that is missing, not finite or too large for the grid (2^31 or more) are left out. A
+    deviation that does not fit a long is null.
+    """
+    entries = F.col("embedding").cast("array<double>")
+    rows = _table(spark, base, "embeddings").where(
+        F.col("embedding").isNotNull() & F.forall(entries, lambda c: F.coalesce(F.abs(c) < 2.0 ** 31, F.lit(False)))
+    ).select("vec_id", F.transform(entries, lambda c: F.floor(c * 64) + 1_000_000).alias("vector"))
+    models = whitening.fit(rows)
+    learned = spark.createDataFrame(
+        [(length, i + 1, m.n, float(share), m.error) for length, m in models.items()
+         for i, share in enumerate(m.explained)],
+        "length int, component int, n long, explained double, identity_error double")
+    white = whitening.whiten(rows, models).select(
+        "vec_id", F.size("vector").alias("length"), F.col("deviation").try_cast("long").alias("deviation"),
+        F.posexplode("whitened").alias("place", "whitened"))
+    # A few dozen rows for each length of vectors.
+    return white.withColumn("component", F.col("place") + 1).join(F.broadcast(learned), ["length", "component"]).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def conversation_prefixes(spark: SparkSession, base: str) -> DataFrame:
+    """Prefixes that the stored conversations share once they are rebuilt on common beginnings.
+
+    Of five neighbouring conversations each takes up to eight turns, by a hash of its id, from the first.
+    """
+    conv = F.col("conv_id")
+    return conversations.prefix_trie(_table(spark, base, "conversations"), conv - conv % 5,
+                                     F.crc32(conv.cast("string")) % 9)
