@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.tables import write_tables
 from tests.compare import null_safe_sorted
 from tidewatch.plans import backfill, event_reports, jobs
-from tidewatch.sinks.event_table import EventLog, current_view
+from tidewatch.sinks.event_table import EVENT_DAY_KEY, EventLog, current_view
 from tidewatch.sources.tables import EVENT_COLUMNS, EVENT_RECORDS, read_table
 
 
@@ -225,3 +225,57 @@ def test_schedules_must_be_whole_bins(spark, small, tmp_dir):
     with pytest.raises(ValueError):
         streaming.incremental_refresh_stream(spark, small, as_of="2026-01-01 00:30:00",
                                              checkpoint=f"{tmp_dir}/c", path=f"{tmp_dir}/p")
+
+
+def test_failed_writes_change_nothing(spark, tmp_dir):
+    log = EventLog(spark, tmp_dir)
+    rows = spark.createDataFrame([_rec("threshold", "0", None, 21.0, "2025-01-02 00:00:00", 1)], EVENT_RECORDS)
+    log.append(rows, run="1", publish=True)
+    before = log.read_log().collect(), log.read_current().collect()
+    broken = rows.withColumn("measure_value", F.raise_error(F.lit("lost")).cast("double"))
+    with pytest.raises(Exception, match="lost"):
+        log.append(broken.withColumn("run", F.lit("1")), runs=["1", "2"], publish=True)
+    assert (log.read_log().collect(), log.read_current().collect()) == before and before[0] == before[1]
+
+
+def test_many_runs_switch_at_once(spark, tmp_dir):
+    log = EventLog(spark, tmp_dir)
+    a, b = (_rec("threshold", "0", None, 20.0 + v, f"2025-01-0{v} 00:00:00", v) for v in (1, 2))
+    both = spark.createDataFrame([a, b], EVENT_RECORDS).withColumn("run", F.col("version").cast("string"))
+    log.append(both, runs=["1", "2", "3"], publish=True)
+    log.append(both.where("version = 2"), runs=["1", "2"], publish=True)
+    assert [r.version for r in log.read_log().collect()] == [r.version for r in log.read_current().collect()] == [2]
+
+
+def test_event_days_have_one_row(spark, tmp_dir):
+    day = "2025-01-02 00:00:00"
+    rows = [_rec("threshold", "0", None, 21.0, day, 1), _rec("threshold", "2", None, 20.0, day, 2),
+            _rec("threshold", "NaN", None, 22.0, day, 2), _rec("threshold", "1", None, 22.0, day, 2),
+            _rec("threshold", "1", "s1", 9.0, day, 1)]
+    log = EventLog(spark, tmp_dir, seed=spark.createDataFrame(rows, EVENT_RECORDS), key=EVENT_DAY_KEY)
+    assert {(r.slice, r.event_parm1, r.measure_value) for r in log.publish_current().collect()} == {
+        (None, "1", 22.0), ("s1", "1", 9.0)}
+    assert log.read_log().count() == 5
+
+
+def test_replayed_runs_replace_what_they_own(spark, small, tmp_dir):
+    history = read_table(spark, small, "event_history")
+    runs = ["2025-12-14 06:00:00", "2025-12-28 06:00:00"]
+    catalog_names = [("threshold", "wind"), ("rateofchange", "rain")]
+    spans = [(jobs.version_of(r), jobs.version_of(r) + 7 * 86_400_000) for r in runs]
+
+    def owned(row):
+        return (row.event_classification == "high" and (row.event_type, row.measure_name) in catalog_names
+                and any(lo <= row.version < hi for lo, hi in spans))
+
+    kept = [r for r in history.collect() if not owned(r)]
+    assert len(kept) < history.count()
+    new = [r for run in runs for r in jobs.shipped_records(spark, small, as_of=run).select(*EVENT_COLUMNS).collect()]
+    wanted = null_safe_sorted(current_view(spark.createDataFrame(kept + new, EVENT_RECORDS)).collect())
+    first = backfill.event_run_replay(spark, small, runs[:1], path=tmp_dir).count()
+    both = backfill.event_run_replay(spark, small, runs[1:], path=tmp_dir)
+    assert first and null_safe_sorted(both.collect()) == wanted
+    again = backfill.event_run_replay(spark, small, runs, path=tmp_dir)
+    assert null_safe_sorted(again.collect()) == wanted
+    with pytest.raises(ValueError, match="schedule"):
+        backfill.event_run_replay(spark, small, ["2025-12-15 06:00:00"], path=tmp_dir)

@@ -35,6 +35,7 @@ from tidewatch.session import new_run_dir
 from tidewatch.sinks.event_table import EventLog
 from tidewatch.sources.catalog import catalog_entries, load_catalog, resolve_measure
 from tidewatch.sources.readings import scan_measure
+from tidewatch.sources.tables import read_table
 
 RUN = "run_k"
 
@@ -222,9 +223,45 @@ def weekly_backfill(spark: SparkSession, base: str, first="2025-01-05 06:00:00",
 
     One write, partitioned by run, puts each run's records in its own log partition.
     """
-    path = path or new_run_dir(spark, "weekly_backfill")
-    log = EventLog(spark, path)
+    log = EventLog(spark, path or new_run_dir(spark, "weekly_backfill"))
     records = scheduled_records(spark, base, first, last, every)
-    # Event records are small: one file per run keeps the log compact.
-    log.append(records.repartition("run"), partition_by_run=True)
-    return log.publish_current()
+    # Files stay few where runs are small, and a large run is split.
+    log.append(records.hint("rebalance", "run"), runs=run_names(first, last, every), publish=True)
+    return log.read_current()
+
+
+def run_names(first, last, every) -> list[str]:
+    """The name of every run of a schedule: its ``as_of`` in epoch milliseconds."""
+    first_us, step, n = schedule(first, last, every)
+    return [str((first_us + k * step) // 1000) for k in range(n)]
+
+
+def event_run_replay(spark: SparkSession, base: str, runs: list | None = None,
+                     first="2025-01-05 06:00:00", last="2026-01-01 00:00:00", every="7d",
+                     path: str | None = None) -> DataFrame:
+    """Repeat runs of the weekly job over the existing event log, after readings were corrected, and return
+    the current view.
+
+    ``runs`` are points in time of the schedule, all by default. A run owns the history's rows of the
+    shipped rules whose version lies from its ``as_of`` up to the next run's. All that a repeated run owns
+    is replaced by what it finds now, be it nothing; other rows stay. Runs and view change in one commit,
+    so a replay that fails leaves the earlier log and view as they were.
+    """
+    known = run_names(first, last, every)
+    wanted = known if runs is None else [str(to_epoch_micros(r) // 1000) for r in runs]
+    if unknown := sorted(set(wanted) - set(known)):
+        raise ValueError(f"not runs of the schedule: {unknown}")
+    catalog = catalog_entries(load_catalog(spark, base))
+    own = F.lit(False)
+    for rule in SHIPPED_RULES:
+        own = own | ((F.col("event_type") == rule["event_type"])
+                     & (F.col("event_classification") == rule["event_classification"])
+                     & (F.col("measure_name") == resolve_measure(catalog, rule["measure"]).stored_name))
+    first_ms, step_ms = to_epoch_micros(first) // 1000, parse_duration(every) // 1000
+    place = F.floor((F.col("version") - first_ms) / step_ms)
+    owner = F.when(own & place.between(0, len(known) - 1), (first_ms + place * step_ms).cast("string"))
+    log = EventLog(spark, path or new_run_dir(spark, "event_run_replay"),
+                   seed=read_table(spark, base, "event_history").withColumn("run", owner))
+    records = scheduled_records(spark, base, first, last, every).where(F.col("run").isin(wanted))
+    log.append(records.hint("rebalance", "run"), runs=wanted, publish=True)
+    return log.read_current()

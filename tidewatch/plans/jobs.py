@@ -21,7 +21,7 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType, Ti
 from tidewatch.functions.timefuncs import parse_duration, to_epoch_micros
 from tidewatch.plans.detection import DEFAULT_AS_OF, RAIN_RULE, WIND_RULE, detect_rules
 from tidewatch.session import new_run_dir
-from tidewatch.sinks.event_table import EventLog
+from tidewatch.sinks.event_table import EVENT_DAY_KEY, EventLog
 from tidewatch.sources.catalog import catalog_entries, load_catalog, resolve_measure
 from tidewatch.sources.tables import EVENT_KEY, read_table
 
@@ -66,17 +66,18 @@ RUN_SUMMARY_SCHEMA = StructType([
 
 
 def detect_and_write(spark: SparkSession, base: str, path: str, as_of=DEFAULT_AS_OF,
-                     version: int | None = None, seed: DataFrame | None = None):
-    """Run both shipped rules, append their records to the log at ``path``.
+                     version: int | None = None, seed: DataFrame | None = None,
+                     key: list[str] | None = None):
+    """Run both shipped rules, commit their records and the new current view to the log at ``path``.
 
     Returns ``(log, run, summary)``. The records are materialised once by the write; the
     prepared count is taken from the same write, and a failed write raises.
     """
     version = version_of(as_of) if version is None else int(version)
     records = shipped_records(spark, base, as_of, version)
-    log = EventLog(spark, path, seed=seed)
+    log = EventLog(spark, path, seed=seed, key=key)
     pairs = [("threshold", "wind"), ("rateofchange", "rain")]
-    summary = log.append(records, run=str(version), count_by=pairs)
+    summary = log.append(records, run=str(version), count_by=pairs, publish=True)
     return log, str(version), summary
 
 
@@ -93,13 +94,12 @@ def weekly_event_detection(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                            version: int | None = None, path: str | None = None) -> DataFrame:
     """The scheduled job. Returns exactly the records it wrote (read back from the log).
 
-    Beside the log it writes the current view (``current``) and the run summary
+    Beside the log it writes the current view and the run summary
     (``summary``: per shipped rule, records prepared and written, start, end and time).
     """
     path = path or new_run_dir(spark, "weekly_event_detection")
     log, run, summary = detect_and_write(spark, base, path, as_of, version)
     summary_frame(spark, summary).write.mode("overwrite").parquet(f"{path}/summary")
-    log.publish_current()
     return log.read_run(run)
 
 
@@ -125,7 +125,20 @@ def event_table_upsert(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
     path = path or new_run_dir(spark, "event_table_upsert")
     history = read_table(spark, base, "event_history")
     log, _, _ = detect_and_write(spark, base, path, as_of, version, seed=history)
-    return log.publish_current()
+    return log.read_current()
+
+
+def event_day_upsert(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
+                     version: int | None = None, path: str | None = None) -> DataFrame:
+    """Merge the weekly records at ``as_of`` into the event history, one current row per event day.
+
+    A run that labels a day with another duration replaces the day's row instead of adding one. The log
+    keeps every row.
+    """
+    path = path or new_run_dir(spark, "event_day_upsert")
+    history = read_table(spark, base, "event_history")
+    log, _, _ = detect_and_write(spark, base, path, as_of, version, seed=history, key=EVENT_DAY_KEY)
+    return log.read_current()
 
 
 def rolling_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
@@ -214,8 +227,7 @@ def rule_driven_detection(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
     out.write.mode("overwrite").parquet(f"{path}/records")
     written = spark.read.parquet(f"{path}/records")
     log = EventLog(spark, f"{path}/events")
-    log.append(written, run=f"rules-{version}")  # other jobs may share the log and the version
-    log.publish_current()
+    log.append(written, run=f"rules-{version}", publish=True)  # other jobs may share the log and the version
     return written
 
 

@@ -1,34 +1,44 @@
-"""The versioned event table: an append-only log and its current view.
-
-Plain parquet has no MERGE, so an upsert is expressed as an append plus a view:
-
-* the **log** is a parquet folder partitioned by ``run``. Each run writes only its own
-  partition with dynamic partition overwrite, so a rerun (or a retried job after a lost
-  executor) replaces its own rows and never duplicates them, and earlier rows are never
-  touched. Rows written elsewhere before (an existing event history) join the log as a
-  read-only seed;
-* the **current view** keeps, per event key, the row with the highest version, ties broken by
-  the larger value. It is one partial-aggregating ``groupBy`` (``max_by``), so a key with very
-  many versions costs map-side work only.
-
-The event key is every dimension and the time: a null slice equals a null slice, and a run
-that labels a day with another ``event_parm1`` starts a new key.
+"""The versioned event table: a log of runs, its current view, and the commits that switch them.
+
+Plain parquet has no MERGE, so an upsert is expressed as a run's rows in a log plus a view:
+
+* every write goes to a new **attempt** folder, below ``data`` (rows of one or more runs, partitioned
+  by run) or ``views``. Nothing that readers use is ever overwritten;
+* a **commit** is one small file below ``commits`` that names the attempt holding each run's rows, and
+  the view that goes with them. Readers follow the latest commit, so a whole set of runs and the view
+  change in one step. A write that fails, or is repeated after a lost executor, changes nothing;
+  a rerun that finds nothing leaves its run empty;
+* rows written elsewhere before (an existing event history) join the log as a read-only **seed**. Where
+  a seed row has a ``run``, a commit of that run replaces it;
+* the **current view** keeps, per event key, the row with the highest version, ties broken by the larger
+  value. It is one partial-aggregating ``groupBy``, so a key with very many versions costs map-side
+  work only.
+
+The event key is every dimension and the time: a null slice equals a null slice, and a run that labels
+a day with another ``event_parm1`` starts a new key, unless a narrower key is given. One job commits to a
+log at a time.
 """
 
 from __future__ import annotations
 
-import re
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidewatch.sources.tables import EVENT_COLUMNS, EVENT_KEY, EVENT_RECORDS
 
 RUN_COLUMN = "run"
 KEY_NOT_NULL = [c for c in EVENT_KEY if c != "slice"]
+# The key of an event day: a run that changes only the duration label replaces the day's row.
+EVENT_DAY_KEY = [c for c in EVENT_KEY if c != "event_parm1"]
+
+COMMITS = StructType([StructField("number", LongType()), StructField("kind", StringType()),
+                      StructField("name", StringType()), StructField("attempt", StringType())])
 
 
 def event_records(points: DataFrame, event_type: str, event_classification: str,
@@ -49,10 +59,16 @@ def event_records(points: DataFrame, event_type: str, event_classification: str,
 
 
 def current_view(log: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Per key, the record with the highest version; ties go to the larger value."""
+    """Per key, the record with the highest version; ties go to the larger value, then to the smallest
+    texts outside the key."""
     key = list(key or EVENT_KEY)
     rest = [c for c in EVENT_COLUMNS if c not in key]
-    best = F.max_by(F.struct(*rest), F.struct("version", "measure_value"))
+    texts = [c for c in rest if c not in ("version", "measure_value")]
+    best = F.max(F.struct("version", "measure_value"))
+    if texts:
+        # Texts cannot be ordered downwards in a struct, so the order is turned round for all.
+        best = F.min_by(F.struct(*rest), F.struct(
+            -F.col("version"), F.coalesce(-F.col("measure_value"), F.lit(float("inf"))), *texts))
     return (log.groupBy(*key).agg(best.alias("_best"))
             .select(*key, *[F.col(f"_best.{c}").alias(c) for c in rest])
             .select(*EVENT_COLUMNS))
@@ -70,11 +86,6 @@ def reject_null_keys(records: DataFrame) -> DataFrame:
     return records.withColumn("event_type", F.coalesce(guard, F.col("event_type")))
 
 
-def _escaped(value: str) -> str:
-    """A partition value as it stands in a folder's name."""
-    return re.sub(r"[\x00-\x1f\"#%'*/:=?\\\x7f{}\[\]^]", lambda m: f"%{ord(m[0]):02X}", value)
-
-
 @dataclass
 class WriteSummary:
     run: str
@@ -89,86 +100,108 @@ class WriteSummary:
 
 
 class EventLog:
-    """An append-only event log at ``path``, optionally on top of a read-only seed table."""
+    """An event log at ``path``, optionally on top of a read-only seed table."""
 
-    def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None,
+                 key: list[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.seed = seed
+        self.key = key
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.path}/log"
-
-    @property
-    def view_path(self) -> str:
-        return f"{self.path}/current"
+    def append(self, records: DataFrame, run: str | None = None, runs: list[str] | None = None,
+               count_by: list[tuple[str, str]] | None = None, publish: bool = False) -> WriteSummary:
+        """Write records as those of ``run``, or of ``runs`` by their own ``run`` column, in place of what
+        these runs wrote before. With ``publish`` the new current view is part of the same commit.
 
-    def append(self, records: DataFrame, run: str | None = None, partition_by_run: bool = False,
-               count_by: list[tuple[str, str]] | None = None) -> WriteSummary:
-        """Write records as the partition of ``run`` (or, with ``partition_by_run``, the
-        records' own ``run`` column), replacing only what that run wrote before.
-
-        ``count_by`` lists ``(event_type, measure_name)`` pairs whose written rows are
-        counted during the write itself.
+        ``count_by`` lists ``(event_type, measure_name)`` pairs whose written rows are counted during the
+        write itself.
         """
-        if run is None and not partition_by_run:
-            raise ValueError("a run id is needed to append records")
-        checked = reject_null_keys(records.select(*EVENT_COLUMNS,
-                                                  *([RUN_COLUMN] if partition_by_run else [])))
+        if (run is None) == (runs is None):
+            raise ValueError("either a run or the runs of the records are needed")
+        named = [str(run)] if runs is None else [str(r) for r in runs]
+        rows = records if runs is not None else records.withColumn(RUN_COLUMN, F.lit(named[0]))
+        checked = reject_null_keys(rows.select(*EVENT_COLUMNS, RUN_COLUMN))
         observed = [F.count(F.lit(1)).alias("written")]
         for i, (etype, mname) in enumerate(count_by or []):
             hit = (F.col("event_type") == etype) & (F.col("measure_name") == mname)
             observed.append(F.sum(F.when(hit, 1).otherwise(0)).alias(f"n{i}"))
         obs = Observation("event_log_write")
+        attempt = uuid.uuid4().hex
         start = time.time()
-        writer = checked.observe(obs, *observed).write.mode("overwrite")
-        if partition_by_run:
-            (writer.option("partitionOverwriteMode", "dynamic")
-             .partitionBy(RUN_COLUMN).parquet(self.log_path))
-        else:
-            # The run's own folder is replaced, so a rerun that finds nothing leaves no earlier rows.
-            writer.parquet(f"{self.log_path}/{RUN_COLUMN}={_escaped(str(run))}")
+        (checked.observe(obs, *observed).write.partitionBy(RUN_COLUMN)
+         .parquet(f"{self.path}/data/attempt={attempt}"))
         end = time.time()
+        changes = [("run", name, attempt) for name in named]
+        if publish:
+            changes.append(self._written_view(self._log(changes)))
+        self._commit(changes)
         values = obs.get
         counts = {pair: int(values.get(f"n{i}") or 0) for i, pair in enumerate(count_by or [])}
-        return WriteSummary(str(run), int(values.get("written") or 0), start, end, counts)
+        return WriteSummary(",".join(named), int(values.get("written") or 0), start, end, counts)
 
     def read_log(self) -> DataFrame:
-        """Every log row: the seed and all appended runs."""
-        parts = []
-        if self.seed is not None:
-            parts.append(self.seed.select(*EVENT_COLUMNS))
-        appended = self._read_appended()
-        if appended is not None:
-            parts.append(appended)
-        if not parts:
-            return self.spark.createDataFrame([], EVENT_RECORDS)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """Every log row: the seed, but for what runs replaced, and all committed runs."""
+        return self._log([]).drop(RUN_COLUMN)
 
     def read_run(self, run: str) -> DataFrame:
-        return (self.spark.read.schema(self._log_schema()).parquet(self.log_path)
-                .where(F.col(RUN_COLUMN) == str(run)).select(*EVENT_COLUMNS))
+        return self._committed(self._current([])).where(F.col(RUN_COLUMN) == str(run)).select(*EVENT_COLUMNS)
 
     def publish_current(self) -> DataFrame:
-        """Write the current view as a table and return it read back from storage."""
-        current_view(self.read_log()).write.mode("overwrite").parquet(self.view_path)
-        return self.spark.read.schema(EVENT_RECORDS).parquet(self.view_path)
+        """Write and commit the current view; return it read back from storage."""
+        self._commit([self._written_view(self._log([]))])
+        return self.read_current()
+
+    def read_current(self) -> DataFrame:
+        """The view of the latest commit that has one; no rows before the first."""
+        latest = self._current([]).where("kind = 'view'").first()
+        if latest is None:
+            return self.spark.createDataFrame([], EVENT_RECORDS)
+        return self.spark.read.schema(EVENT_RECORDS).parquet(f"{self.path}/views/{latest.attempt}")
 
-    def _log_schema(self):
-        from pyspark.sql.types import StringType, StructField, StructType
-        return StructType(EVENT_RECORDS.fields + [StructField(RUN_COLUMN, StringType())])
+    def _written_view(self, log: DataFrame) -> tuple[str, str, str]:
+        attempt = uuid.uuid4().hex
+        current_view(log, self.key).write.parquet(f"{self.path}/views/{attempt}")
+        return "view", "current", attempt
 
-    def _read_appended(self) -> DataFrame | None:
-        """The appended runs, or None while nothing has been appended yet."""
+    def _commits(self) -> DataFrame:
         try:
-            df = self.spark.read.schema(self._log_schema()).parquet(self.log_path)
+            df = self.spark.read.schema(COMMITS).parquet(f"{self.path}/commits")
             df.schema  # resolves the path now, so a missing log is seen here
+            return df
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None
-        return df.select(*EVENT_COLUMNS)
+            return self.spark.createDataFrame([], COMMITS)
+
+    def _commit(self, changes: list[tuple[str, str, str]]) -> None:
+        """Make changes visible: they are one file, which appears as a whole or not at all."""
+        number = (self._commits().agg(F.max("number")).first()[0] or 0) + 1
+        self.spark.createDataFrame([(number, *c) for c in changes], COMMITS).coalesce(1).write.mode(
+            "append").parquet(f"{self.path}/commits")
+
+    def _current(self, changes: list[tuple[str, str, str]]) -> DataFrame:
+        """The attempt that holds each run and view, with changes that are not committed yet."""
+        newest = self.spark.createDataFrame([(1 << 62, *c) for c in changes], COMMITS)
+        return self._commits().union(newest).groupBy("kind", "name").agg(
+            F.max_by("attempt", F.struct("number", "attempt")).alias("attempt"))
+
+    def _committed(self, current: DataFrame) -> DataFrame:
+        """Rows of the attempts that hold a run."""
+        schema = StructType(EVENT_RECORDS.fields + [StructField("attempt", StringType()),
+                                                    StructField(RUN_COLUMN, StringType())])
+        runs = current.where("kind = 'run'").select(F.col("name").alias(RUN_COLUMN), "attempt")
+        if runs.isEmpty():
+            return self.spark.createDataFrame([], schema).drop("attempt")
+        return self.spark.read.schema(schema).parquet(f"{self.path}/data").join(
+            runs, [RUN_COLUMN, "attempt"], "left_semi").select(*EVENT_COLUMNS, RUN_COLUMN)
+
+    def _log(self, changes: list[tuple[str, str, str]]) -> DataFrame:
+        current = self._current(changes)
+        rows = self._committed(current)
+        if self.seed is None:
+            return rows
+        if RUN_COLUMN not in self.seed.columns:
+            return self.seed.select(*EVENT_COLUMNS, F.lit(None).cast("string").alias(RUN_COLUMN)).unionByName(rows)
+        replaced = current.where("kind = 'run'").select(F.col("name").alias(RUN_COLUMN))
+        return self.seed.select(*EVENT_COLUMNS, RUN_COLUMN).join(replaced, RUN_COLUMN, "left_anti").unionByName(rows)
