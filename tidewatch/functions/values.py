@@ -42,6 +42,14 @@ def is_nan_word(text) -> Column:
     return F.trim(_col(text)).rlike(NAN_WORD_PATTERN)
 
 
+def unreadable_text(column: str, slot: str) -> Column:
+    """True where a reading's slot holds text that is neither a number nor a NaN or infinity word, as blank
+    text; doubles and nulls are always readable."""
+    if slot != "value_varchar":
+        return F.lit(False)
+    return F.coalesce(~is_number_text(column) & ~is_nan_word(column), F.lit(False))
+
+
 def text_to_double(text) -> Column:
     """Text reading as a finite double, or null when it is not a usable number.
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.timefuncs import MICROS_PER_DAY, epoch_micros
+from tidewatch.session import stored
 
 
 def chunked_previous(df: DataFrame, partition: Sequence[str], order: str,
@@ -61,3 +62,19 @@ def running_flag_index(df: DataFrame, flag: Column | str, order: Sequence[str],
     return (staged.join(offsets, "_chunk", "left")
             .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_chunk", "_flag", "_local", "_offset"))
+
+
+def ranked(df: DataFrame, partition: str, order: Sequence[Column], out: str = "rank") -> DataFrame:
+    """Number the rows of each ``partition`` from 1 in ``order``, without one task seeing all of them.
+
+    Rows are sorted into ranges and written; each range is numbered apart, after the rows of the partition
+    in earlier ranges, which are counted first.
+    """
+    ranges = stored(df.repartitionByRange(partition, *order).withColumn("_range", F.spark_partition_id()), "ranked")
+    earlier = Window.partitionBy(partition).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.groupBy(partition, "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        partition, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(partition, "_range").orderBy(*order)
+    return (ranges.withColumn("_number", F.row_number().over(inside)).join(before, [partition, "_range"])
+            .withColumn(out, (F.col("_before") + F.col("_number")).cast("int"))
+            .drop("_range", "_number", "_before"))

@@ -7,12 +7,8 @@ the span divided by the bin width however many readings its device sent.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, StringType, StructField, StructType, TimestampType)
 
 from tidewatch.functions.timefuncs import MICROS_PER_DAY, epoch_micros
 from tidewatch.operators.ordering import running_flag_index
@@ -74,41 +70,30 @@ def interpolate_gaps(means: DataFrame, width: int) -> DataFrame:
     return existing.unionByName(filled)
 
 
-EWMA_SCHEMA = StructType([
-    StructField("slice", StringType()),
-    StructField("bin_start", TimestampType()),
-    StructField("avg_value", DoubleType()),
-    StructField("ewma", DoubleType()),
-])
-
-
 def ewma(means: DataFrame, alpha: float) -> DataFrame:
     """Exponentially weighted moving average per slice over existing bins, in time order:
     ``e_1 = v_1``, ``e_k = alpha * v_k + (1 - alpha) * e_(k-1)``.
 
-    The recurrence is sequential, so bins are hash-partitioned by slice and sorted, and each
-    partition is scanned once in Arrow batches; the only state carried is the current slice
-    and its last smoothed value, so no slice is ever held in memory as a whole.
+    A bin stands for the step ``keep * e + add``, and two steps in a row are one such step. Each pass joins
+    every bin's step with the one that ends where it begins, so spans double: 1, 2, 4 bins and so on. Passes
+    end when what lies further back weighs less than a double can tell, however long the slice is.
     """
     if not 0.0 < alpha <= 1.0:
         raise ValueError("alpha must be in (0, 1]")
-    a = float(alpha)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, last = None, 0.0
-        for batch in batches:
-            out = []
-            for s, v in zip(batch["slice"].tolist(), batch["avg_value"].tolist()):
-                if s != current:
-                    current, last = s, v
-                else:
-                    last = a * v + (1.0 - a) * last
-                out.append(last)
-            yield batch.assign(ewma=out)
-
-    ordered = (means.select("slice", "bin_start", "avg_value")
-               .repartition("slice").sortWithinPartitions("slice", "bin_start"))
-    return ordered.mapInPandas(scan, EWMA_SCHEMA)
+    w = Window.partitionBy("slice").orderBy("bin_start")
+    first = F.lag("avg_value").over(w).isNull()
+    steps = means.select("slice", "bin_start", "avg_value",
+                         F.when(first, F.lit(0.0)).otherwise(F.lit(1.0 - alpha)).alias("keep"),
+                         F.when(first, F.col("avg_value")).otherwise(alpha * F.col("avg_value")).alias("add"))
+    span = 1
+    while (1.0 - alpha) ** span > 1e-20:
+        before = F.lag(F.struct("keep", "add"), span).over(w)
+        steps = (steps.withColumn("_before", before)
+                 .withColumns({"add": F.col("add") + F.coalesce(F.col("keep") * F.col("_before.add"), F.lit(0.0)),
+                               "keep": F.coalesce(F.col("keep") * F.col("_before.keep"), F.lit(0.0))})
+                 .drop("_before"))
+        span *= 2
+    return steps.select("slice", "bin_start", "avg_value", F.col("add").alias("ewma"))
 
 
 def episodes(means: DataFrame, width: int, threshold: float) -> DataFrame:

@@ -7,12 +7,15 @@ column, so it reaches the parquet scan as a pushed filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.timefuncs import epoch_micros, parse_duration, to_epoch_micros, ts_literal
-from tidewatch.functions.values import slot_to_double
-from tidewatch.operators.bins import bin_means, bin_minimums, bin_partials
+from tidewatch.functions.timefuncs import (day_start_ms, duration_label, elapsed_ms, epoch_micros,
+                                           parse_duration, to_epoch_micros, ts_literal)
+from tidewatch.functions.values import exact_count, exact_sum, exact_value, slot_to_double, unreadable_text
+from tidewatch.operators.bins import bin_means, bin_minimums, bin_partials, rounded_mean
 from tidewatch.operators.detectors import (bin_rates, daily_threshold_rollup,
                                            rate_events_from_minimums, sustained_bins,
                                            threshold_events_from_means)
@@ -145,7 +148,8 @@ def lookback_bin_rates(spark: SparkSession, base: str, measure: str = "rain", wi
                                          "rate")
 
 
-def shared_scan_bins(spark: SparkSession, base: str, specs: list[dict]) -> DataFrame:
+def shared_scan_bins(spark: SparkSession, base: str, specs: list[dict],
+                     readings: DataFrame | None = None, counted: bool = False) -> DataFrame:
     """Bin partials for several detections on **one** reading table from a single scan.
 
     Each spec is ``{"key", "measure" (a Measure), "width", "lookback", "as_of", "kinds"}``.
@@ -153,13 +157,16 @@ def shared_scan_bins(spark: SparkSession, base: str, specs: list[dict]) -> DataF
     disjunction is pushed to parquet), tags it with every spec it belongs to, and one
     partial aggregation bins all specs at once. Returns ``rule_key, slice, bin_start`` and
     the partial columns; each detection then filters its own key.
+
+    ``readings`` replaces the stored table. With ``counted`` bins without a usable value stay, and
+    ``readings`` and ``unreadable`` count a bin's rows and those whose text is no number.
     """
-    from tidewatch.functions.values import exact_count, exact_sum
     tables = {s["measure"].table_name for s in specs}
     if len(tables) != 1:
         raise ValueError("a shared scan covers one table")
     entry0 = specs[0]["measure"]
-    readings = read_readings(spark, base, entry0.table_name)
+    if readings is None:
+        readings = read_readings(spark, base, entry0.table_name)
     conds, tags, widths = [], [], {}
     for s in specs:
         lo, hi = lookback_bounds(s["as_of"], s["lookback"])
@@ -182,6 +189,7 @@ def shared_scan_bins(spark: SparkSession, base: str, specs: list[dict]) -> DataF
         tag = F.explode(F.array_compact(F.array(*tags)))
     rows = (readings.where(keep)
             .select("slice", "time", slot_to_double(slot, slot).alias("value"),
+                    *([unreadable_text(slot, slot).alias("unreadable")] if counted else []),
                     tag.alias("rule_key")))
     width = F.lit(None).cast("long")
     for key, w in widths.items():
@@ -197,43 +205,44 @@ def shared_scan_bins(spark: SparkSession, base: str, specs: list[dict]) -> DataF
             F.sum(mean_v).alias("value_dsum"),
             exact_count(mean_v).alias("exact_count"),
             F.min(F.when(F.col("rule_key").isin(wants_min), v)).alias("value_min")]
-    return (rows.groupBy("rule_key", "slice", start.alias("bin_start")).agg(*aggs)
-            .where(F.col("value_count") > 0))
+    if counted:
+        aggs += [F.count(F.lit(1)).alias("readings"), F.sum(F.col("unreadable").cast("long")).alias("unreadable")]
+    bins = rows.groupBy("rule_key", "slice", start.alias("bin_start")).agg(*aggs)
+    return bins if counted else bins.where(F.col("value_count") > 0)
 
 
-def detect_rules(spark: SparkSession, base: str, specs: list[dict], version: int) -> DataFrame:
-    """Event records of several rules on one reading table, in a single plan.
-
-    Each spec is ``{"key", "measure" (Measure), "detector" ('threshold'|'rateofchange'),
-    "width", "lookback", "as_of", "threshold", "scale", "event_type",
-    "event_classification"}``. One scan and one partial aggregation bin every rule
-    (``shared_scan_bins``); one window pass partitioned by ``(rule_key, slice)`` gives the
-    previous bin of each rule's series; one roll-up groups the kept bins per rule and day
-    (and slice, for rate rules). Rule parameters enter the plan as column expressions, so the
-    plan does not grow a branch per rule.
-    """
-    from decimal import Decimal
-
-    from tidewatch.functions.timefuncs import day_start_ms, duration_label, elapsed_ms
-    from tidewatch.functions.values import exact_value
-    from tidewatch.operators.bins import rounded_mean
-
+def rule_bins(spark: SparkSession, base: str, specs: list[dict], readings: DataFrame | None = None,
+              counted: bool = False) -> DataFrame:
+    """Bins of several rules on one reading table, each with what its detector needs."""
     for s in specs:
         if s["detector"] not in ("threshold", "rateofchange"):
             raise ValueError(f"unknown detector {s['detector']!r}")
-    bins = shared_scan_bins(spark, base, [
-        {**s, "kinds": ("mean",) if s["detector"] == "threshold" else ("min",)} for s in specs])
-    key = F.col("rule_key")
-
-    def per_rule(values: dict, otherwise=None):
-        out = F.lit(otherwise)
-        for k, v in values.items():
-            out = F.when(key == k, F.lit(v)).otherwise(out)
-        return out
-
-    thresholds = [s["key"] for s in specs if s["detector"] == "threshold"]
-    is_thr = key.isin(thresholds) if thresholds else F.lit(False)
-    limit = per_rule({s["key"]: float(s["threshold"]) for s in specs})
+    return shared_scan_bins(spark, base, [
+        {**s, "kinds": ("mean",) if s["detector"] == "threshold" else ("min",)} for s in specs],
+        readings, counted)
+
+
+def per_rule(values: dict, otherwise=None) -> Column:
+    """The value of the row's rule, as a column."""
+    out = F.lit(otherwise)
+    for k, v in values.items():
+        out = F.when(F.col("rule_key") == k, F.lit(v)).otherwise(out)
+    return out
+
+
+def _is_threshold(specs: list[dict]) -> Column:
+    keys = [s["key"] for s in specs if s["detector"] == "threshold"]
+    return F.col("rule_key").isin(keys) if keys else F.lit(False)
+
+
+def judged_bins(bins: DataFrame, specs: list[dict]) -> DataFrame:
+    """Each rule's bins with ``level``, the number that must exceed the rule's threshold for a bin to
+    count towards an event.
+
+    For a sustained threshold it is the smaller of the bin's mean and that of the slice's previous
+    existing bin; for a rate of change it is the rate since that bin. It is null for a slice's first bin.
+    """
+    is_thr = _is_threshold(specs)
     width = per_rule({s["key"]: parse_duration(s["width"]) for s in specs})
     w = Window.partitionBy("rule_key", "slice").orderBy("bin_start")
     staged = (bins.select("rule_key", "slice", "bin_start",
@@ -245,9 +254,31 @@ def detect_rules(spark: SparkSession, base: str, specs: list[dict], version: int
     rate_exact = (exact_value("value_min") - exact_value("prev_min")) / steps
     rate = F.coalesce(rate_exact.cast("double"), (F.col("value_min") - F.col("prev_min")) / steps)
     staged = staged.withColumn("rate_exact", rate_exact).withColumn("rate", rate)
-    keep = F.when(is_thr, (F.col("avg_value") > limit) & (F.col("prev_avg") > limit)) \
-        .otherwise(F.col("prev_t").isNotNull() & (F.col("rate") > limit))
-    kept = staged.where(keep)
+    return staged.withColumn("level", F.when(F.col("prev_t").isNotNull(), F.when(
+        is_thr, F.least("avg_value", "prev_avg")).otherwise(F.col("rate"))))
+
+
+def detect_rules(spark: SparkSession, base: str, specs: list[dict], version: int,
+                 readings: DataFrame | None = None) -> DataFrame:
+    """Event records of several rules on one reading table, in a single plan.
+
+    Each spec is ``{"key", "measure" (Measure), "detector" ('threshold'|'rateofchange'),
+    "width", "lookback", "as_of", "threshold", "scale", "event_type",
+    "event_classification"}``. One scan and one partial aggregation bin every rule
+    (``shared_scan_bins``); one window pass partitioned by ``(rule_key, slice)`` gives the
+    previous bin of each rule's series; one roll-up groups the kept bins per rule and day
+    (and slice, for rate rules). Rule parameters enter the plan as column expressions, so the
+    plan does not grow a branch per rule.
+    """
+    return events_of_bins(rule_bins(spark, base, specs, readings), specs, version)
+
+
+def events_of_bins(bins: DataFrame, specs: list[dict], version: int) -> DataFrame:
+    """Event records of several rules from their bins (see ``detect_rules``)."""
+    is_thr = _is_threshold(specs)
+    w = Window.partitionBy("rule_key", "slice").orderBy("bin_start")
+    kept = judged_bins(bins, specs).where(
+        F.col("level") > per_rule({s["key"]: float(s["threshold"]) for s in specs}))
     kept = kept.withColumn("gap_ms", F.when(is_thr, elapsed_ms(
         F.col("bin_start"), F.lag("bin_start").over(w))))
     slice_key = F.when(~is_thr, F.col("slice"))

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampType)
 
-from tidewatch.functions.timefuncs import parse_duration, to_epoch_micros
 from tidewatch.plans.detection import DEFAULT_AS_OF, RAIN_RULE, WIND_RULE, detect_rules
+from tidewatch.plans.rules import rule_driven_detection, version_of
 from tidewatch.session import new_run_dir
 from tidewatch.sinks.event_table import EVENT_DAY_KEY, EventLog
 from tidewatch.sources.catalog import catalog_entries, load_catalog, resolve_measure
@@ -32,11 +32,6 @@ SHIPPED_RULES = [
 ]
 
 
-def version_of(as_of) -> int:
-    """The version of a run: its ``as_of`` in epoch milliseconds."""
-    return to_epoch_micros(as_of) // 1000
-
-
 def shipped_records(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                     version: int | None = None) -> DataFrame:
     """Event records of both shipped rules at ``as_of`` (sustained wind, rain bursts).
@@ -180,75 +175,23 @@ def as_of_run_diff(spark: SparkSession, base: str, as_of_a="2025-12-25 00:00:00"
             .where(F.col("status").isNotNull()))
 
 
-def rule_driven_detection(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
-                          version: int | None = None, path: str | None = None,
-                          write: bool = True) -> DataFrame:
-    """Run every enabled detection rule and return the union of its event records.
-
-    A rule naming a measure missing from the catalog, or a duration that does not parse, is
-    rejected before anything runs. Records are appended to the event log with the versioned
-    upsert (run = version) unless ``write`` is false.
-    """
-    version = version_of(as_of) if version is None else int(version)
-    catalog = catalog_entries(load_catalog(spark, base))
-    rules = (read_table(spark, base, "detection_rules").where(F.col("enabled"))
-             .orderBy("rule_id").collect())
-    checked = []
-    for rule in rules:
-        entry = resolve_measure(catalog, rule.measure)
-        parse_duration(rule.bin_width, units=("m", "h", "d"))
-        parse_duration(rule.lookback, units=("m", "h", "d"))
-        if rule.detector not in ("threshold", "rateofchange"):
-            raise ValueError(f"rule {rule.rule_id}: unknown detector {rule.detector!r}")
-        checked.append((rule, entry))
-    # Rules on the same reading table are detected together, from one scan of it.
-    parts = []
-    for table in sorted({entry.table_name for _, entry in checked}):
-        specs = [{"key": str(r.rule_id), "measure": e, "detector": r.detector,
-                  "width": r.bin_width, "lookback": r.lookback, "as_of": as_of,
-                  "threshold": r.threshold,
-                  "scale": 0.01 if r.rate_scale is None else r.rate_scale,
-                  "event_type": r.event_type, "event_classification": r.event_classification}
-                 for r, e in checked if e.table_name == table]
-        recs = detect_rules(spark, base, specs, version)
-        parts.append(recs.withColumn("rule_id", F.col("rule_key").cast("long")).drop("rule_key"))
-    if not parts:
-        from tidewatch.sources.tables import EVENT_RECORDS
-        schema = StructType(EVENT_RECORDS.fields + [StructField("rule_id", LongType())])
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    if not write:
-        return out
-    path = path or new_run_dir(spark, "rule_driven_detection")
-    # Detection runs once: the tagged records are written, then appended to the event log
-    # from storage.
-    out.write.mode("overwrite").parquet(f"{path}/records")
-    written = spark.read.parquet(f"{path}/records")
-    log = EventLog(spark, f"{path}/events")
-    log.append(written, run=f"rules-{version}", publish=True)  # other jobs may share the log and the version
-    return written
-
-
 def attach_metadata(events: DataFrame, catalog: DataFrame, on: str = "measure") -> DataFrame:
     """Carry each event's measure metadata (units, title, band, chart range) with it.
 
-    The catalog is configuration of a few rows, so it is broadcast.
+    The catalog is configuration of a few rows, which Spark broadcasts once it has seen its size.
     """
     meta = catalog.select("measure", "units", "title", "band_low", "band_high", "chart_low",
                           "chart_high")
     if on != "measure":
         meta = meta.withColumnRenamed("measure", on)
-    return events.join(F.broadcast(meta), on, "left")
+    return events.join(meta, on, "left")
 
 
 def events_with_metadata(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                          version: int | None = None) -> DataFrame:
     """Each rule's events with its measure's units, title, band and chart range."""
     events = rule_driven_detection(spark, base, as_of, version, write=False)
-    # Rules are configuration of a few rows: broadcast them.
-    rules = F.broadcast(read_table(spark, base, "detection_rules").select("rule_id", "measure"))
+    rules = read_table(spark, base, "detection_rules").select("rule_id", "measure")
     tagged = events.join(rules, "rule_id", "left")
     return (attach_metadata(tagged, load_catalog(spark, base))
             .select("rule_id", "slice", "time", "event_parm1", "measure_value", "measure",

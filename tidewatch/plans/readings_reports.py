@@ -7,14 +7,14 @@ map side only. The catalog and rule tables are configuration of a few rows and a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.timefuncs import (MICROS_PER_DAY, bin_time, elapsed_ms, epoch_micros,
                                            parse_duration, to_epoch_micros, ts_literal, utc_date)
 from tidewatch.functions.values import (NUMBER_PATTERN, exact_mean, exact_value, finite_or_null,
                                         is_nan_word, slot_to_double)
-from tidewatch.operators.ordering import chunked_previous
+from tidewatch.operators.ordering import chunked_previous, ranked
 from tidewatch.session import new_run_dir
 from tidewatch.sources.catalog import list_measures, load_catalog
 from tidewatch.sources.readings import (SPAN_END_US, SPAN_START_US, all_readings, filter_span,
@@ -270,11 +270,10 @@ def source_reading_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows per device in each reading table, its share of the table and its rank."""
     counts = _any_readings(spark, base).groupBy("table_name", "slice").agg(
         F.count(F.lit(1)).alias("rows"))
-    per_table = Window.partitionBy("table_name")
-    ranked = Window.partitionBy("table_name").orderBy(F.col("rows").desc(), F.col("slice").asc())
-    return counts.select("table_name", "slice", "rows",
-                         (F.col("rows") / F.sum("rows").over(per_table)).alias("share"),
-                         F.row_number().over(ranked).alias("rank"))
+    totals = counts.groupBy("table_name").agg(F.sum("rows").alias("total"))
+    shares = counts.join(totals, "table_name").select(
+        "table_name", "slice", "rows", (F.col("rows") / F.col("total")).alias("share"))
+    return ranked(shares, "table_name", [F.col("rows").desc(), F.col("slice").asc()])
 
 
 def sensor_last_seen(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, quiet="1d") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_KEY = "spark.sql.warehouse.dir"
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -58,6 +58,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return chosen
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a folder of its own below the checkpoint folder and read it back."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables written by the packaged jobs: the warehouse of the session."""
