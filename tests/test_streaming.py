@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import Window
@@ -13,6 +14,7 @@ from tidewatch.plans import jobs, readings_reports, series_reports
 from tidewatch.sinks.event_table import current_view
 from tidewatch.sources.tables import read_table
 from tidewatch.streaming import jobs as streaming
+from tidewatch.streaming.retention import own_folders, superseded_folders
 
 
 @pytest.fixture(scope="module")
@@ -133,3 +135,26 @@ def test_restart_with_only_one_folder_keeps_all_rows(spark, base, tmp_dir, job,
     place = {given: f"{tmp_dir}/{given}"}
     before = job(spark, base, **place).count()
     assert before and job(spark, base, **place).count() == before
+
+
+def test_bins_stay_after_superseded_folders_are_removed(spark, base, tmp_dir):
+    weather = read_table(spark, base, "weather_data")
+    staged = split_into_files(spark, weather, f"{tmp_dir}/staged", 3)
+    source, ckpt, out = f"{tmp_dir}/incoming", f"{tmp_dir}/ckpt", f"{tmp_dir}/out"
+    for part in staged[:2]:
+        arrive([part], source)
+        before = streaming.streaming_bin_partials(spark, base, source=source, checkpoint=ckpt, path=out)
+    wanted = null_safe_sorted(before.collect())
+    listed = superseded_folders(own_folders(spark, out), "2100-01-01 00:00:00").where("removable").collect()
+    assert sorted((r.kind, r.batch) for r in listed) == [("partition", 0), ("partition", 1), ("snapshot", 0)]
+    removed = [r.folder.removeprefix("file:") for r in listed]
+    for folder in removed[1:]:  # as if the removal broke off before the last
+        shutil.rmtree(folder)
+    again = streaming.streaming_bin_partials(spark, base, source=source, checkpoint=ckpt, path=out)
+    assert null_safe_sorted(again.collect()) == wanted
+    shutil.rmtree(removed[0])
+    arrive(staged[2:], source)
+    after = streaming.streaming_bin_partials(spark, base, source=source, checkpoint=ckpt, path=out)
+    whole = streaming.streaming_bin_partials(spark, base, path=f"{tmp_dir}/whole")
+    assert null_safe_sorted(after.select("measure", "source", "bin_start", "value_count", "value_min").collect()) == \
+        null_safe_sorted(whole.select("measure", "source", "bin_start", "value_count", "value_min").collect())

@@ -65,6 +65,16 @@ EVENT_RECORDS = StructType([
     StructField("version", LongType()),
 ])
 
+STREAM_FOLDERS = StructType([
+    StructField("folder_id", LongType()),
+    StructField("stream", StringType()),
+    StructField("kind", StringType()),
+    StructField("batch", LongType()),
+    StructField("written_at", TimestampType()),
+    StructField("committed", BooleanType()),
+    StructField("size_bytes", LongType()),
+])
+
 SCHEMAS = {
     "weather_data": WEATHER_DATA,
     "temp_logger": SENSOR_READINGS,
@@ -72,6 +82,7 @@ SCHEMAS = {
     "measure_catalog": MEASURE_CATALOG,
     "detection_rules": DETECTION_RULES,
     "event_history": EVENT_RECORDS,
+    "stream_folders": STREAM_FOLDERS,
 }
 
 # The reading tables and the column holding each one's series key.
