@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import shutil
 
@@ -10,9 +11,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import null_safe_sorted
-from tidewatch.plans import jobs, readings_reports, series_reports
+from tidewatch.functions.timefuncs import parse_duration
+from tidewatch.operators.bins import bin_avg
+from tidewatch.plans import detection, jobs, readings_reports, rules, series_reports
 from tidewatch.sinks.event_table import current_view
 from tidewatch.sources.tables import read_table
+from tidewatch.streaming import alerts
 from tidewatch.streaming import jobs as streaming
 from tidewatch.streaming.retention import own_folders, superseded_folders
 
@@ -158,3 +162,31 @@ def test_bins_stay_after_superseded_folders_are_removed(spark, base, tmp_dir):
     whole = streaming.streaming_bin_partials(spark, base, path=f"{tmp_dir}/whole")
     assert null_safe_sorted(after.select("measure", "source", "bin_start", "value_count", "value_min").collect()) == \
         null_safe_sorted(whole.select("measure", "source", "bin_start", "value_count", "value_min").collect())
+
+
+def test_alert_board_across_restarts(spark, base, tmp_dir):
+    sources = {}
+    for table in ("weather_data", "temp_logger", "water_quality"):
+        staged = split_into_files(spark, read_table(spark, base, table), f"{tmp_dir}/staged-{table}", 2, "measure_name")
+        sources[table] = f"{tmp_dir}/{table}"
+        arrive(staged[:1], sources[table])
+        staged[:1] = []
+        sources[f"{table}-rest"] = staged
+    places = {"checkpoint": f"{tmp_dir}/ckpt", "path": f"{tmp_dir}/out"}
+    alerts.live_rule_alerts(spark, base, "2025-12-31 00:00:00", sources, **places)
+    for table in ("weather_data", "temp_logger", "water_quality"):
+        arrive(sources.pop(f"{table}-rest"), sources[table])
+    board = {(r.rule_id, r.slice): r for r in alerts.live_rule_alerts(spark, base, sources=sources, **places).collect()}
+    wanted = {}
+    for rule in rules.enabled_rules(spark, base):
+        if rule["detector"] == "threshold":
+            series = detection.lookback_series(spark, base, rule["measure"], rule["lookback"], rule["as_of"]).where(
+                "time < '2026-01-01'")
+            for r in bin_avg(series, parse_duration(rule["width"])).orderBy("bin_start").collect():
+                wanted.setdefault((int(rule["key"]), r.slice, rule["threshold"]), []).append((r.bin_start, r.avg_value))
+    assert len(board) == len(wanted)
+    for (rule_id, sensor, threshold), bins in wanted.items():
+        run = list(itertools.takewhile(lambda b: b[1] > threshold, reversed(bins)))
+        row = board[rule_id, sensor]
+        assert (row.last_bin, row.last_mean, row.n_above, row.alert) == (*bins[-1], len(run), len(run) >= 2)
+        assert (row.since, row.peak) == ((run[-1][0], max(v for _, v in run)) if run else (None, None))
