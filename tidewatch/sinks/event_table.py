@@ -37,6 +37,7 @@ KEY_NOT_NULL = [c for c in EVENT_KEY if c != "slice"]
 # The key of an event day: a run that changes only the duration label replaces the day's row.
 EVENT_DAY_KEY = [c for c in EVENT_KEY if c != "event_parm1"]
 
+VIEW = ("view", "current")
 COMMITS = StructType([StructField("number", LongType()), StructField("kind", StringType()),
                       StructField("name", StringType()), StructField("attempt", StringType())])
 
@@ -132,76 +133,74 @@ class EventLog:
         (checked.observe(obs, *observed).write.partitionBy(RUN_COLUMN)
          .parquet(f"{self.path}/data/attempt={attempt}"))
         end = time.time()
-        changes = [("run", name, attempt) for name in named]
+        number, current = self._current()
+        changes = {("run", name): attempt for name in named}
         if publish:
-            changes.append(self._written_view(self._log(changes)))
-        self._commit(changes)
+            changes |= self._written_view(self._log(current | changes))
+        self._commit(number + 1, changes)
         values = obs.get
         counts = {pair: int(values.get(f"n{i}") or 0) for i, pair in enumerate(count_by or [])}
         return WriteSummary(",".join(named), int(values.get("written") or 0), start, end, counts)
 
     def read_log(self) -> DataFrame:
         """Every log row: the seed, but for what runs replaced, and all committed runs."""
-        return self._log([]).drop(RUN_COLUMN)
+        return self._log(self._current()[1])
 
     def read_run(self, run: str) -> DataFrame:
-        return self._committed(self._current([])).where(F.col(RUN_COLUMN) == str(run)).select(*EVENT_COLUMNS)
+        current = self._current()[1]
+        return self._committed({k: v for k, v in current.items() if k == ("run", str(run))})
 
     def publish_current(self) -> DataFrame:
         """Write and commit the current view; return it read back from storage."""
-        self._commit([self._written_view(self._log([]))])
+        number, current = self._current()
+        self._commit(number + 1, self._written_view(self._log(current)))
         return self.read_current()
 
     def read_current(self) -> DataFrame:
         """The view of the latest commit that has one; no rows before the first."""
-        latest = self._current([]).where("kind = 'view'").first()
-        if latest is None:
+        attempt = self._current()[1].get(VIEW)
+        if attempt is None:
             return self.spark.createDataFrame([], EVENT_RECORDS)
-        return self.spark.read.schema(EVENT_RECORDS).parquet(f"{self.path}/views/{latest.attempt}")
+        return self.spark.read.schema(EVENT_RECORDS).parquet(f"{self.path}/views/{attempt}")
 
-    def _written_view(self, log: DataFrame) -> tuple[str, str, str]:
+    def _written_view(self, log: DataFrame) -> dict[tuple[str, str], str]:
         attempt = uuid.uuid4().hex
         current_view(log, self.key).write.parquet(f"{self.path}/views/{attempt}")
-        return "view", "current", attempt
+        return {VIEW: attempt}
 
-    def _commits(self) -> DataFrame:
+    def _current(self) -> tuple[int, dict[tuple[str, str], str]]:
+        """The number of the latest commit, and the attempt that holds each run and the view: a short text
+        for every run there has been."""
         try:
-            df = self.spark.read.schema(COMMITS).parquet(f"{self.path}/commits")
-            df.schema  # resolves the path now, so a missing log is seen here
-            return df
+            rows = self.spark.read.schema(COMMITS).parquet(f"{self.path}/commits").groupBy("kind", "name").agg(
+                F.max("number").alias("number"),
+                F.max_by("attempt", F.struct("number", "attempt")).alias("attempt")).collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], COMMITS)
+            return 0, {}
+        return max((r.number for r in rows), default=0), {(r.kind, r.name): r.attempt for r in rows}
 
-    def _commit(self, changes: list[tuple[str, str, str]]) -> None:
+    def _commit(self, number: int, changes: dict[tuple[str, str], str]) -> None:
         """Make changes visible: they are one file, which appears as a whole or not at all."""
-        number = (self._commits().agg(F.max("number")).first()[0] or 0) + 1
-        self.spark.createDataFrame([(number, *c) for c in changes], COMMITS).coalesce(1).write.mode(
-            "append").parquet(f"{self.path}/commits")
+        rows = [(number, kind, name, attempt) for (kind, name), attempt in changes.items()]
+        self.spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
 
-    def _current(self, changes: list[tuple[str, str, str]]) -> DataFrame:
-        """The attempt that holds each run and view, with changes that are not committed yet."""
-        newest = self.spark.createDataFrame([(1 << 62, *c) for c in changes], COMMITS)
-        return self._commits().union(newest).groupBy("kind", "name").agg(
-            F.max_by("attempt", F.struct("number", "attempt")).alias("attempt"))
-
-    def _committed(self, current: DataFrame) -> DataFrame:
+    def _committed(self, current: dict[tuple[str, str], str]) -> DataFrame:
         """Rows of the attempts that hold a run."""
-        schema = StructType(EVENT_RECORDS.fields + [StructField("attempt", StringType()),
-                                                    StructField(RUN_COLUMN, StringType())])
-        runs = current.where("kind = 'run'").select(F.col("name").alias(RUN_COLUMN), "attempt")
-        if runs.isEmpty():
-            return self.spark.createDataFrame([], schema).drop("attempt")
-        return self.spark.read.schema(schema).parquet(f"{self.path}/data").join(
-            runs, [RUN_COLUMN, "attempt"], "left_semi").select(*EVENT_COLUMNS, RUN_COLUMN)
-
-    def _log(self, changes: list[tuple[str, str, str]]) -> DataFrame:
-        current = self._current(changes)
+        runs = [(name, attempt) for (kind, name), attempt in current.items() if kind == "run"]
+        if not runs:
+            return self.spark.createDataFrame([], EVENT_RECORDS)
+        keys = StructType([StructField(RUN_COLUMN, StringType()), StructField("attempt", StringType())])
+        rows = self.spark.read.schema(StructType(EVENT_RECORDS.fields + keys.fields)).parquet(f"{self.path}/data")
+        return rows.join(self.spark.createDataFrame(runs, keys), keys.names, "left_semi").select(*EVENT_COLUMNS)
+
+    def _log(self, current: dict[tuple[str, str], str]) -> DataFrame:
         rows = self._committed(current)
         if self.seed is None:
             return rows
-        if RUN_COLUMN not in self.seed.columns:
-            return self.seed.select(*EVENT_COLUMNS, F.lit(None).cast("string").alias(RUN_COLUMN)).unionByName(rows)
-        replaced = current.where("kind = 'run'").select(F.col("name").alias(RUN_COLUMN))
-        return self.seed.select(*EVENT_COLUMNS, RUN_COLUMN).join(replaced, RUN_COLUMN, "left_anti").unionByName(rows)
+        seed = self.seed
+        runs = [(name,) for kind, name in current if kind == "run"]
+        if RUN_COLUMN in seed.columns and runs:
+            seed = seed.join(self.spark.createDataFrame(runs, f"{RUN_COLUMN} string"), RUN_COLUMN, "left_anti")
+        return seed.select(*EVENT_COLUMNS).unionByName(rows)
