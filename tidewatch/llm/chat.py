@@ -30,9 +30,19 @@ class Template:
         ("image", 784), ("audio", 40), ("document", 1))
 
 
+#: Where control strings begin: this template's marks, and <s>, </s>, <<SYS>>, <</SYS>>, [INST], [/INST] of others.
+CONTROL = r"<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\])"
+
+
 def escaped(text: Column) -> Column:
-    """The text with every backslash and every ``<|`` escaped; ``unescaped`` restores it."""
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    """The text with every backslash doubled and one put into every control string; ``unescaped`` restores it."""
+    return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), CONTROL, r"$0\\")
+
+
+def _continued(text: Column) -> Column:
+    """Escaped text that follows another text part: it begins with a backslash, so that no control string can
+    be spread over parts."""
+    return F.when((text == "") | text.startswith("\\"), text).otherwise(F.concat(F.lit("\\"), text))
 
 
 def unescaped(text: Column) -> Column:
@@ -48,7 +58,7 @@ def text_parts(text: Column) -> Column:
 
 def _visited(parts: Column, template: Template) -> Column:
     """Each part's text or placeholder, its reference and its expanded token count."""
-    def visit(part: Column) -> Column:
+    def visit(part: Column, place: Column) -> Column:
         tokens = F.lit(None).cast("long")
         for kind, units in template.units_per_token:
             tokens = F.when(part["kind"] == kind,
@@ -56,8 +66,11 @@ def _visited(parts: Column, template: Template) -> Column:
                             ).otherwise(tokens)
         known = tokens.isNotNull()
         mark = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
+        text = escaped(F.coalesce(part["text"], F.lit("")))
+        after_text = (place > 0) & ~F.coalesce(
+            F.get(parts, place - 1)["kind"].isin([kind for kind, _ in template.units_per_token]), F.lit(False))
         return F.struct(
-            F.when(known, mark).otherwise(escaped(F.coalesce(part["text"], F.lit("")))).alias("text"),
+            F.when(known, mark).when(after_text, _continued(text)).otherwise(text).alias("text"),
             F.when(known, part["kind"]).alias("kind"), F.when(known, part["ref"]).alias("ref"),
             tokens.cast("long").alias("tokens"))
     return F.transform(F.coalesce(parts, F.array().cast(PARTS)), visit)

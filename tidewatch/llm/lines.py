@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.storage import stored
+from tidewatch.llm.storage import numbered, stored
 from tidewatch.llm.words import Words, mixed
 
 #: Most frequent words whose order is by count; all others count as rarer, in the order of hashes.
@@ -379,7 +379,8 @@ def remove_lines(docs: DataFrame, lines: DataFrame, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """The documents without the given lines (``key`` and ``line``); all other columns are kept.
 
-    A document that loses all its lines has an empty text.
+    A document that loses all its lines has an empty text. Lines go from every row of their key, so rows that
+    may share a key, or have none, need ``without_repeated_lines``.
     """
     gone = lines.groupBy(F.col(key).alias("_key")).agg(F.collect_set("line").alias("_gone"))
     left = F.array_join(F.filter(
@@ -388,3 +389,13 @@ def remove_lines(docs: DataFrame, lines: DataFrame, key: str = "doc_id",
     return (docs.join(gone, F.col(key) == F.col("_key"), "left")
             .withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(left))
             .select(*docs.columns))
+
+
+def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents without lines that are similar to earlier ones, whatever their keys.
+
+    Rows are told apart by a number of their own, in the order of their keys, null keys last. All columns
+    are kept.
+    """
+    rows, row = numbered(docs, key, text)
+    return remove_lines(rows, repeated_lines(rows, row, text), row, text).select(*docs.columns)

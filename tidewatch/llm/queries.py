@@ -39,7 +39,7 @@ def document_toxicity(spark: SparkSession, base: str, threshold: float = 0.7) ->
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = _table(spark, base, "documents").select("doc_id", "text")
     labels = _table(spark, base, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.fit_on_sample(docs.join(labels, "doc_id"))
+    model = toxicity.fit_on_sample(docs.join(F.broadcast(toxicity.few_labels(labels)), "doc_id"))
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))
@@ -73,18 +73,18 @@ def resharded_documents(spark: SparkSession, base: str, shards: int = 8) -> Data
     """
     # A row's place in its file tells it apart, whatever its id.
     docs = _table(spark, base, "documents").select(
-        "*", (F.crc32(F.coalesce("source", F.lit(""))) % shards).cast("int").alias("old_shard"),
-        F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index").alias("row"))
-    plan = stored(sharding.reshard(docs, "old_shard", shards, carried=("row",)), "plan")
+        "*", (F.crc32(F.coalesce("source", F.lit(""))) % shards).cast("int").alias("_from"),
+        F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index").alias("_row"))
+    plan = stored(sharding.reshard(docs, "_from", shards, carried=("_row",)), "plan")
     path = f"{checkpoint_dir(spark).rstrip('/')}/shards-{uuid.uuid4().hex}"
     body = F.coalesce("text", F.lit(""))
-    new = sharding.rewrite_affected(docs, plan, path, "row").select(
+    new = sharding.rewrite_affected(docs, plan, path, "_from", "_row").select(
         "doc_id", (F.octet_length(body) + 1).cast("long").alias("size"), F.crc32(body).alias("text_crc32"),
-        "old_shard", "shard", "slot")
-    same = plan.where(~F.col("shard").isin(sharding.affected_shards(plan)))
-    return new.unionByName(same.drop("row")).select(
+        "shard", "slot")
+    same = plan.where(~F.col("shard").isin(sharding.affected_shards(plan))).drop("_row", "old_shard")
+    return new.unionByName(same).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+        F.lit(None).cast("int").alias("grown_shard"))
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -103,7 +103,8 @@ def repeated_document_lines(spark: SparkSession, base: str) -> DataFrame:
     gone = lines.repeated_lines(docs).groupBy("doc_id").agg(
         F.sort_array(F.collect_list("line")).alias("removed_lines"))
     removed = F.coalesce("removed_lines", F.array().cast("array<long>"))
-    return docs.select("doc_id").join(gone, "doc_id", "left").select(
+    return docs.select("doc_id").join(
+        gone.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
         "doc_id", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed_lines"))
 
 

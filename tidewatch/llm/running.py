@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 BLOCK_ROWS = 50_000
 
 
-def fraction(*columns: str) -> Column:
+def fraction(*columns: str | Column) -> Column:
     """A number from 0 up to 1 that follows from the columns' values alone, spread evenly."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 

@@ -165,6 +165,15 @@ def _train(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, known:
     return ToxicityModel((SCALE * learned).astype(np.float32), float(bias[1] - bias[0]))
 
 
+def few_labels(labels: DataFrame, label: str = "toxic", key: str = "doc_id", max_rows: int = 3000) -> DataFrame:
+    """At most ``max_rows`` labels of 0 or 1, lowest hash of the key first: those that a model learns from.
+
+    They are chosen before any text is read, and few enough to broadcast.
+    """
+    place = F.crc32(F.col(key).cast("string"))
+    return labels.where(F.col(label).isin(0, 1)).select(key, label).orderBy(place, key, label).limit(max_rows)
+
+
 def fit_on_sample(labelled: DataFrame, text: str = "text", label: str = "toxic",
                   key: str = "doc_id", max_rows: int = 3000) -> ToxicityModel:
     """Fit on a bounded sample of labelled rows.
