@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm import (bpe, conversations, lines, mixing, passages, quality, sharding, simhash, suffixes,
@@ -87,11 +87,15 @@ def resharded_documents(spark: SparkSession, base: str, shards: int = 8) -> Data
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def plainness() -> Column:
+    """A weight for a document's text that falls with each sign of markup in it."""
+    return 1 / (1 + F.regexp_count("text", F.lit(quality.SYMBOLS)))
+
+
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """How many words of every document a weighted mix of all sources takes. Texts with less markup
     are drawn more readily."""
-    docs = _table(spark, base, "documents").withColumn(
-        "quality", 1 / (1 + F.regexp_count("text", F.lit(quality.SYMBOLS))))
+    docs = _table(spark, base, "documents").withColumn("quality", plainness())
     return mixing.mix(docs, quality="quality").select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
         "source")
