@@ -15,29 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm import bpe, lines, mixing, quality, queries, simhash
-from tidewatch.llm.storage import stored
+from tidewatch.llm.storage import numbered
 from tidewatch.session import checkpoint_dir
 
-ROW = "row_id"
-
-
-def numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a number of their own per row, in the order of their ids, null ids last.
-
-    The numbers are written before they are used, as Spark may give others when it computes them again.
-    """
-    if ROW in docs.columns:
-        return docs
-    return stored(docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-                  .withColumn(ROW, F.monotonically_increasing_id()), "numbered")
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the base limits and the learned quality rules keep."""
-    docs = numbered(docs)
-    judged = quality.judge(docs.select(ROW, "doc_id", "text"), spark.read.parquet(f"{base}/labels.parquet"),
-                           carried=(ROW,))
-    return docs.join(judged.where("kept").select(ROW), ROW).select(*docs.columns)
+    docs, row = numbered(docs)
+    judged = quality.judge(docs.select(row, "doc_id", "text"), spark.read.parquet(f"{base}/labels.parquet"),
+                           carried=(row,))
+    return docs.join(judged.where("kept").select(row), row).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -45,32 +32,36 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
     ``n_chars`` counts what is left.
     """
-    docs = numbered(docs)
-    left = lines.remove_lines(docs, lines.repeated_lines(docs, ROW), ROW)
+    docs, _ = numbered(docs)
+    left = lines.without_repeated_lines(docs)
     return left.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn(
         "n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One row of each group of near duplicates, that of the smallest id."""
-    docs = numbered(docs)
-    kept = simhash.near_duplicates(docs, ROW).where(F.col(ROW) == F.col("component_id")).select(ROW)
-    return docs.join(kept, ROW).select(*docs.columns)
+    docs, row = numbered(docs)
+    kept = simhash.near_duplicates(docs, row).where(F.col(row) == F.col("component_id")).select(row)
+    return docs.join(kept, row).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents as often as a weighted mix of the sources takes them: repeats are rows of their own,
-    so the numbers of rows end here."""
-    docs = numbered(docs)
-    copies = mixing.mix(docs, carried=(ROW,)).where("copies > 0").select(ROW, "copies")
-    return (docs.join(copies, ROW)
+    so the numbers of rows end here. Texts with less markup are drawn more readily."""
+    docs, row = numbered(docs)
+    weighed = docs.select(row, "doc_id", "text", "source", queries.plainness().alias("quality"))
+    copies = mixing.mix(weighed, quality="quality", carried=(row,)).where("copies > 0").select(row, "copies")
+    return (docs.join(copies, row)
             .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-            .select(*[c for c in docs.columns if c != ROW]))
+            .select(*[c for c in docs.columns if c != row]))
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Token ids of every document, packed for training readers."""
-    return bpe.encode(docs, queries.rank_table()).select("doc_id", "source", "n_tokens", "ids")
+    """Token ids of every document, packed for training readers, with a digest of the bytes they decode to."""
+    ranks = queries.rank_table()
+    encoded = bpe.encode(docs.select("doc_id", "source", "text"), ranks).drop("text")
+    return bpe.decode(encoded, ranks).select("doc_id", "source", "n_tokens", "ids",
+                                             F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
