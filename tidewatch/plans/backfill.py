@@ -82,19 +82,16 @@ def _sequence(series: DataFrame, sched: Schedule, kinds) -> DataFrame:
     so an edge piece sorts before the whole bin that starts at the same time.
     """
     lo, hi = sched.bounds
-    rows = series.where(F.col("time").between(ts_literal(lo), ts_literal(hi)))
-    start = bin_time("time", sched.width)
-    whole = (rows.groupBy("slice", start.alias("bin_start"))
-             .agg(*partial_aggregates(kinds=kinds)).where(F.col("value_count") > 0)
-             .withColumn("kind", F.lit(1)))
     t = epoch_micros("time")
     is_edge = (F.pmod(t - F.lit(sched.first), F.lit(sched.step)) == 0) & \
         (t >= F.lit(sched.first)) & (t <= F.lit(hi))
-    edges = (rows.where(is_edge)
-             .groupBy("slice", F.col("time").alias("bin_start"))
-             .agg(*partial_aggregates(kinds=kinds)).where(F.col("value_count") > 0)
-             .withColumn("kind", F.lit(0)))
-    return whole.unionByName(edges)
+    rows = series.where(F.col("time").between(ts_literal(lo), ts_literal(hi))).withColumn(
+        "edge", F.when(is_edge, F.col("value")))
+    # Both come from one pass: an edge piece starts a bin, as runs start at whole bins.
+    pieces = F.array(*[F.struct(*partial_aggregates(value, kinds), F.lit(kind).alias("kind"))
+                       for kind, value in enumerate(("edge", "value"))])
+    return (rows.groupBy("slice", bin_time("time", sched.width).alias("bin_start")).agg(pieces.alias("pieces"))
+            .select("slice", "bin_start", F.inline("pieces")).where(F.col("value_count") > 0))
 
 
 def _earlier(order: Window) -> Window:
