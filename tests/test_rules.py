@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import write_tables
-from tidewatch.plans import rule_reports, rules
+from tidewatch.plans import detection, rule_reports, rules
 from tidewatch.sinks.event_table import EventLog
 from tidewatch.sources.tables import read_table
 
@@ -145,3 +145,8 @@ def test_calendar_has_hits_where_events_are(spark, small):
     events = {(r.rule_id, r.slice, r.time.date()) for r in
               rules.rule_driven_detection(spark, small, write=False).where("time < '2026-01-01'").collect()}
     assert found == events
+
+
+def test_threshold_events_come_in_day_order(spark, small):
+    days = [r.x for r in detection.threshold_events(spark, small, lookback="365d").collect()]
+    assert days == sorted(days) and len(days) > 1

@@ -16,7 +16,7 @@ from tidewatch.functions.timefuncs import (day_start_ms, duration_label, elapsed
                                            parse_duration, to_epoch_micros, ts_literal)
 from tidewatch.functions.values import exact_count, exact_sum, exact_value, slot_to_double, unreadable_text
 from tidewatch.operators.bins import bin_means, bin_minimums, bin_partials, rounded_mean
-from tidewatch.operators.detectors import (bin_rates, daily_threshold_rollup,
+from tidewatch.operators.detectors import (bin_rates, daily_threshold_rollup, order_events,
                                            rate_events_from_minimums, sustained_bins,
                                            threshold_events_from_means)
 from tidewatch.sources.catalog import Measure, load_catalog, resolve_measure
@@ -67,13 +67,13 @@ def lookback_minimums(spark, base, measure, width, lookback, as_of, catalog=None
 def threshold_events(spark: SparkSession, base: str, measure: str = "wind", width="1h",
                      lookback="30d", threshold: float = 20.0, as_of=DEFAULT_AS_OF,
                      catalog: DataFrame | None = None, below: bool = False) -> DataFrame:
-    """Days on which a measure's bin mean stayed past a threshold for consecutive bins.
+    """Days on which a measure's bin mean stayed past a threshold for consecutive bins, in day order.
 
     Columns ``x`` (day start, epoch ms), ``y``, ``duration_ms``, ``event_parm1`` (whole days
     of the summed gap, 'NaN' when there is none) and ``event_parm2`` ('0').
     """
     means = lookback_means(spark, base, measure, width, lookback, as_of, catalog)
-    return threshold_events_from_means(means, threshold, below=below)
+    return order_events(threshold_events_from_means(means, threshold, below=below))
 
 
 def wind_sustained_events(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
