@@ -225,14 +225,74 @@ def test_vectors_link_across_tight_groups(spark):
         (i, n, 0) for i, n in enumerate(truth.tolist())}
 
 
-def test_audit_sees_rare_links(spark):
+def _compared(rows, threshold=0.98):
+    """Links and smallest reachable id of (id, vector, label) rows, all compared with all."""
+    links, smallest = {i: 0 for i, _, _ in rows}, {i: i for i, _, _ in rows}
+    pairs = []
+    for kind in {(label, len(v)) for _, v, label in rows}:
+        ids, some = zip(*[(i, v) for i, v, label in rows if (label, len(v)) == kind])
+        unit = np.array(some) / np.linalg.norm(some, axis=1, keepdims=True)
+        pairs += [(ids[a], ids[b]) for a, b in zip(*np.nonzero(unit @ unit.T >= threshold)) if a != b]
+    for one, _ in pairs:
+        links[one] += 1
+    changed = True
+    while changed:
+        changed = False
+        for one, other in pairs:
+            if smallest[other] < smallest[one]:
+                smallest[one], changed = smallest[other], True
+    return {(i, links[i], smallest[i]) for i in links}
+
+
+def _linked(spark, rows):
+    table = spark.createDataFrame([(i, v.tolist(), label) for i, v, label in rows],
+                                  "vec_id long, embedding array<double>, label int")
+    return {(r.vec_id, r.n_links, r.component_id) for r in vectors.near_duplicates(table).collect()}
+
+
+def test_vectors_of_any_length_link_as_when_all_are_compared(spark):
+    random = np.random.default_rng(9)
+    rows = []
+    for length, scale in ((24, 1.0), (7, 1e200), (1, 1e-200)):
+        centres = random.normal(size=(30, length))
+        some = centres[random.integers(0, 30, 120)] + random.normal(0, 0.1, (120, length))
+        rows += [(len(rows) + i, v * scale, i % 2) for i, v in enumerate(some)]
+    rows += [(len(rows) + i, rows[i][1], rows[i][2]) for i in range(20)]
+    scaled = [(i, v / np.abs(v).max(), label) for i, v, label in rows]
+    assert _linked(spark, rows) == _compared(scaled)
+
+
+def test_links_are_counted_in_large_components(spark, monkeypatch):
+    # A long chain of vectors with a dense end: most of its groups cannot link, and some link as a whole.
+    monkeypatch.setattr(vectors, "BLOCK", 16)
+    monkeypatch.setattr(vectors, "DEALT", 100)
+    random = np.random.default_rng(10)
+    turn = np.concatenate([np.linspace(0, 3, 250), random.normal(0, 0.01, 150)])
+    some = np.stack([np.cos(turn), np.sin(turn), *random.normal(0, 0.01, (4, 400))], axis=1)
+    rows = [(i, v, 1) for i, v in enumerate(some)]
+    rows.append((400, some[0], 1))
+    nodes = spark.createDataFrame([(i, v.tolist(), 2 if i == 0 else 1, 0) for i, v, _ in rows[:400]],
+                                  "node long, vector array<double>, copies long, root long")
+    truth = {i: n for i, n, _ in _compared(rows)}
+    counted = {r.node: r.links for r in vectors._counted(nodes, 0.98).collect()}
+    # Another copy of a vector itself is no link between different ones.
+    assert counted == {i: truth[i] - (i == 0) for i in range(400)}
+
+
+def test_audit_of_unlinked_vectors_is_bounded(spark):
     random = np.random.default_rng(6)
-    some = random.normal(size=(3000, 16))
-    some[1] = some[0] + 0.001
-    nodes = spark.createDataFrame([(i, v.tolist(), 1, i, 1) for i, v in enumerate(some)],
-                                  "node long, vector array<double>, label long, root long, copies long")
-    assert vectors._recall(nodes, 0.98) < 0.97
-    assert vectors._recall(nodes.withColumn("root", F.lit(0)), 0.98) == 1
+    nodes = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(random.normal(size=(5000, 8)))],
+                                  "node long, vector array<double>, label long")
+    planted = vectors._planted(nodes, 5000, 0.98)
+    assert 800 < planted.count() < 1200
+    pairs = planted.join(nodes.select(F.col("node").alias("origin"), F.col("vector").alias("beside")), "origin")
+    for r in pairs.limit(50).collect():
+        near = np.dot(r.vector, r.beside) / np.linalg.norm(r.vector) / np.linalg.norm(r.beside)
+        assert 0.98 <= near < 0.9801
+    joined = nodes.withColumn("root", F.col("node"))
+    found = planted.where("origin % 2 = 0").select("node", F.col("origin").alias("other"), F.lit(0.98).alias("near"),
+                                                   F.lit(vectors._PLANTED).alias("kind"))
+    assert vectors._recall(found, joined, planted, 0.98) == found.count() / planted.count()
 
 
 def test_deeper_blocks_get_more_tables():
@@ -245,5 +305,7 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (simhash.near_duplicates(none), passages.remove_repeats(none), lines.repeated_lines(none),
                    sharding.reshard(none.withColumn("old", F.lit(0)), "old", 8),
+                   vectors.near_duplicates(none.select("doc_id", F.array(F.lit(1.0)).alias("v"), F.lit(1).alias("label")),
+                                           "doc_id", "v"),
                    mixing.mix(none.withColumn("source", F.lit("x"))), quality.text_statistics(none)):
         assert result.count() == 0
