@@ -42,6 +42,7 @@ FIRST_CANDIDATES = 8
 _RANK_BITS, _SLOT_BITS = np.uint64(33), 20
 _ENTRY = np.dtype([("word", "<i4"), ("place", "<i4"), ("size", "<i4"), ("line", "<i4"), ("key", "<i8"),
                    ("low", "<u8"), ("high", "<u8"), ("words", "<i8")])
+_STORED = {"key": "<i8", "line": "<i4", "size": "<i4", "tokens": "<i4"}
 
 
 def _line_of_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +57,16 @@ def _line_places(words: Words, feeds: np.ndarray, at: np.ndarray) -> tuple[np.nd
     return text, at - np.searchsorted(feeds, words.texts)[text]
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts whose arrays fit a processor's cache, mostly."""
+    return (batch.slice(at, 512) for at in range(0, batch.num_rows, 512))
+
+
+def _keys(batch: pa.RecordBatch) -> np.ndarray:
+    """The keys of a batch, null ones as the smallest number, as these come first."""
+    return batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy()
+
+
 def _first_pass(least: int):
     """Counts of frequent words, and where lines of fewer than ``least`` different words are.
 
@@ -64,19 +75,23 @@ def _first_pass(least: int):
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = Words.of(batch.column(1))
-            hashes = words.hashes()
-            order = np.sort(hashes)
+            hashes, sets, keys, lines = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [], []
+            for part in _parts(batch):
+                words = Words.of(part.column(1))
+                hashes.append(words.hashes())
+                short, text, line = _short_lines(words, hashes[-1], least)
+                sets.append(short)
+                keys.append(_keys(part)[text])
+                lines.append(line)
+            order = np.sort(np.concatenate(hashes))
             at = np.flatnonzero(np.concatenate([[True], order[1:] != order[:-1]])[:len(order)])
             counts = np.diff(np.append(at, len(order)))
             often = counts * 200_000 >= len(order)
-            sets, text, line = _short_lines(words, hashes, least)
-            nulls = pa.nulls(int(often.sum()), pa.int64())
-            keys = batch.column(0).fill_null(np.iinfo(np.int64).min).take(pa.array(text))
+            sets, nulls = np.concatenate(sets), pa.nulls(int(often.sum()), pa.int64())
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([order[at[often]], sets]).view(np.int64)),
                 pa.array(np.concatenate([counts[often], np.zeros(len(sets), np.int64)])),
-                pa.concat_arrays([nulls, keys]), pa.concat_arrays([nulls, pa.array(line)])],
+                *(pa.concat_arrays([nulls, *map(pa.array, x)]) for x in (keys, lines))],
                 ["word", "n", "key", "line"])
     return read
 
@@ -109,19 +124,37 @@ class _Lines:
     """Lines with enough words to be joined. ``start`` says where the words of each begin in ``tokens``, which holds
     them as 32-bit numbers, rarest first; ``words`` is a hash of the set, ``low`` and ``high`` its bitmap."""
 
-    key: pa.Array
+    key: np.ndarray
     line: np.ndarray
-    words: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
     size: np.ndarray
     start: np.ndarray
     tokens: np.ndarray
+    words: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[_Lines]:
+        """Lines as ``_Parser`` stores them."""
+        for batch in batches:
+            for row in range(batch.num_rows):
+                yield cls._of(*(np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in _STORED.items()))
+
+    @classmethod
+    def _of(cls, key: np.ndarray, line: np.ndarray, size: np.ndarray, tokens: np.ndarray) -> _Lines:
+        size = size.astype(np.int64)
+        start = np.cumsum(size) - size
+        codes = mixed(tokens.view(np.uint32) + np.uint64(1))
+        bit = np.uint64(1) << (codes >> np.uint64(58))
+        half = codes & np.uint64(1)
+        low, high = (np.bitwise_xor.reduceat(bit * side, start) for side in (half, half ^ np.uint64(1)))
+        return cls(key, line, size, start, tokens, np.add.reduceat(codes, start).view(np.int64), low, high)
 
 
-class _Reader:
-    """Reads lines of at least ``least`` different words from batches of keys and texts. ``frequent`` holds
-    word hashes, most frequent first."""
+class _Parser:
+    """Finds lines of at least ``least`` different words in batches of keys and texts, so that these are parsed
+    once. A row holds the lines of some texts, each column the bytes of an array. ``frequent`` holds word
+    hashes, most frequent first."""
 
     def __init__(self, frequent: np.ndarray, least: int):
         self.least = least
@@ -134,12 +167,16 @@ class _Reader:
     def _slot(hashes: np.ndarray) -> np.ndarray:
         return (hashes & np.uint64((1 << _SLOT_BITS) - 1)).astype(np.int32)
 
-    def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Lines]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                yield self._lines(whole.slice(at, 512))
-
-    def _lines(self, batch: pa.RecordBatch) -> _Lines:
+    def parse(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _parts(batch):
+                arrays = self._lines(part)
+                if len(arrays[0]):
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([array.astype(kind, copy=False).tobytes()], pa.binary())
+                        for array, kind in zip(arrays, _STORED.values())], list(_STORED))
+
+    def _lines(self, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         words = Words.of(batch.column(1))
         hashes = words.hashes()
         feeds, line = _line_of_words(words)
@@ -154,20 +191,8 @@ class _Reader:
         size = np.diff(np.append(start, len(line)))
         enough = size >= self.least
         at, both = line[start[enough]].astype(np.int64), both[np.repeat(enough, size)]
-        size = size[enough]
-        start = np.cumsum(size) - size
-        rank = both & np.uint64((1 << 33) - 1)
-        codes = mixed(rank + np.uint64(1))
-        if len(start):
-            bit = np.uint64(1) << (codes >> np.uint64(58))
-            half = codes & np.uint64(1)
-            sets = np.add.reduceat(codes, start)
-            low, high = (np.bitwise_xor.reduceat(bit * side, start) for side in (half, half ^ np.uint64(1)))
-        else:
-            sets = low = high = np.zeros(0, np.uint64)
         text, number = _line_places(words, feeds, at)
-        return _Lines(batch.column(0).take(pa.array(text)), number, sets.view(np.int64), low, high, size,
-                      start, rank.astype(np.uint32).view(np.int32))
+        return _keys(batch)[text], number, size[enough], both.astype(np.uint32)
 
 
 def _ramps(lengths: np.ndarray) -> np.ndarray:
@@ -176,14 +201,18 @@ def _ramps(lengths: np.ndarray) -> np.ndarray:
 
 
 def _pack(entries: np.ndarray) -> bytes:
-    """Entries as compressed bytes: first bytes first, then all second ones, as these are alike."""
-    planes = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    """Entries as compressed bytes, one field after the other, as the values of a field are alike."""
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(entries[name].tobytes() for name in _ENTRY.names))
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
-    return np.ascontiguousarray(planes.reshape(_ENTRY.itemsize, -1).T).view(_ENTRY)[:, 0]
+    fields = zstandard.ZstdDecompressor().decompress(packed)
+    entries = np.empty(len(fields) // _ENTRY.itemsize, _ENTRY)
+    at = 0
+    for name in _ENTRY.names:
+        entries[name] = np.frombuffer(fields, _ENTRY[name], len(entries), at)
+        at += entries[name].nbytes
+    return entries
 
 
 def _first_of_sets(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -198,7 +227,7 @@ def _first_of_sets(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entries[np.sort(first)], copies[apart]
 
 
-def _postings(reader: _Reader, threshold: float, buckets: int, asked: np.ndarray | None):
+def _postings(threshold: float, buckets: int, asked: np.ndarray | None):
     """What lines have to say under the words of their first fifth, packed by bucket. Where ``asked`` is
     given, only words with a place in this filter count."""
     def packed(entries: list[np.ndarray]) -> pa.RecordBatch:
@@ -214,7 +243,7 @@ def _postings(reader: _Reader, threshold: float, buckets: int, asked: np.ndarray
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [np.zeros(0, _ENTRY)], 0
-        for lines in reader.read(batches):
+        for lines in _Lines.read(batches):
             head = lines.size - np.ceil(threshold * lines.size - 1e-9).astype(np.int64) + 1
             place = _ramps(head)
             word = lines.tokens[np.repeat(lines.start, head) + place]
@@ -224,11 +253,8 @@ def _postings(reader: _Reader, threshold: float, buckets: int, asked: np.ndarray
                 place, word, owner = place[wanted], word[wanted], owner[wanted]
             entries = np.empty(len(word), _ENTRY)
             entries["word"], entries["place"] = word, place
-            # Null keys come first.
-            key = lines.key.fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
-            for name, values in (("key", key), ("size", lines.size), ("line", lines.line),
-                                 ("low", lines.low), ("high", lines.high), ("words", lines.words)):
-                entries[name] = values[owner]
+            for name in ("key", "size", "line", "low", "high", "words"):
+                entries[name] = getattr(lines, name)[owner]
             held.append(entries)
             count += len(entries)
             if count >= 1 << 19:
@@ -315,7 +341,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                          F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     equal = (short.join(origins, "word").where(F.struct("key", "line") != F.col("first"))
              .select("key", "line"))
-    reader = _Reader(np.array([r.word for r in often], np.int64).view(np.uint64), least)
+    parser = _Parser(np.array([r.word for r in often], np.int64).view(np.uint64), least)
+    parsed = stored(rows.mapInArrow(parser.parse, ", ".join(f"{name} binary" for name in _STORED)), "lines")
     buckets = math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BUCKET_BYTES) + 1
 
     def head(tokens: Column) -> Column:
@@ -323,8 +350,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return F.slice(tokens, F.lit(1), F.size(tokens) - F.ceil(threshold * F.size(tokens) - 1e-9).cast("int") + 1)
 
     def posted(asked: np.ndarray | None = None) -> DataFrame:
-        return rows.mapInArrow(_postings(reader, threshold, buckets, asked),
-                               "bucket int, entries binary").groupBy("bucket")
+        return parsed.mapInArrow(_postings(threshold, buckets, asked),
+                                 "bucket int, entries binary").groupBy("bucket")
 
     def token_sets(pairs: DataFrame) -> DataFrame:
         """The words of every set that a pair names."""
@@ -332,7 +359,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
         held = _filter(named)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for lines in reader.read(batches):
+            for lines in _Lines.read(batches):
                 at = np.flatnonzero(held[lines.words % FILTER_PLACES])
                 at = at[np.unique(lines.words[at], return_index=True)[1]]
                 size = lines.size[at]
@@ -342,7 +369,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     [pa.array(lines.words[at]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens))],
                     ["words", "tokens"])
 
-        return stored(rows.mapInArrow(read, "words long, tokens array<int>").join(named, "words", "left_semi")
+        return stored(parsed.mapInArrow(read, "words long, tokens array<int>").join(named, "words", "left_semi")
                       .groupBy("words").agg(F.first("tokens").alias("tokens")), "sets")
 
     def verified(found: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,17 +11,15 @@ import dataclasses
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 GAP = np.zeros(256, bool)
 GAP[[9, 10, 11, 12, 13, 32]] = True
-_BLOCK = 1 << 18
-_random = np.random.default_rng(20)
-_BYTE_CODES = _random.integers(0, 2**64, 256, np.uint64)
+#: Words of more bytes are hashed one by one.
+_LONG = 32
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
-_INVERSE = np.uint64(pow(int(_FACTOR), -1, 2**64))
-_POWERS = np.cumprod(np.full(_BLOCK, _FACTOR, np.uint64))
-_INVERSES = np.cumprod(np.full(_BLOCK, _INVERSE, np.uint64))
-_PLACES = _random.integers(0, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
+_PLACES = np.random.default_rng(20).integers(0, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -66,22 +64,17 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        found = np.empty(len(self.starts), np.uint64)
-        at = 0
-        while at < len(found):
-            low = self.starts[at]
-            to = max(at + 1, np.searchsorted(self.ends, low + _BLOCK - 1, "right"))
-            size = self.ends[to - 1] - low
-            powers, inverses = _POWERS, _INVERSES
-            if size >= _BLOCK:  # one word longer than a block
-                powers = np.cumprod(np.full(size + 1, _FACTOR, np.uint64))
-                inverses = np.cumprod(np.full(size + 1, _INVERSE, np.uint64))
-            sums = np.zeros(size + 1, np.uint64)
-            np.cumsum(_BYTE_CODES[self.data[low:low + size]] * powers[:size], out=sums[1:])
-            start, end = self.starts[at:to] - low, self.ends[at:to] - low
-            found[at:to] = (sums[end] - sums[start]) * inverses[start]
-            at = to
-        return mixed(found + (self.ends - self.starts).astype(np.uint64))
+        lengths = self.ends - self.starts
+        # Eight bytes from every place on, as one number each.
+        eights = np.ndarray(len(self.data) + 1, "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
+        found = mixed((eights[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * _FACTOR)
+        for done in range(8, _LONG, 8):
+            more = np.flatnonzero(lengths > done)
+            rest = eights[self.starts[more] + done] & _FIRST_BYTES[np.minimum(lengths[more] - done, 8)]
+            found[more] = mixed(found[more] * _FACTOR + rest)
+        for word in np.flatnonzero(lengths > _LONG):
+            found[word] = xxhash.xxh64_intdigest(self.data[self.starts[word]:self.ends[word]])
+        return found
 
     def joined(self, kept: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The kept words of each text joined by single spaces: the bytes, and where each text
