@@ -250,3 +250,10 @@ def test_device_health_agrees_with_its_parts(spark, base):
     for k, r in health.items():
         assert r.outages == per_device.get(k, 0)
         assert 0 <= r.usable_rows <= r.rows and r.usable_share == r.usable_rows / r.rows
+
+
+@pytest.mark.parametrize("report", ["reading_quality_report", "sensor_outage_gaps", "device_health"])
+def test_device_reports_read_each_table_once(spark, base, report):
+    plan = getattr(readings_reports, report)(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    readings = [line for line in plan.splitlines() if "Relation [" in line and "measure_name" in line]
+    assert len(readings) == 3

@@ -14,32 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.timefuncs import MICROS_PER_DAY, epoch_micros
 from tidewatch.session import stored
 
 
-def chunked_previous(df: DataFrame, partition: Sequence[str], order: str,
-                     chunk_micros: int = MICROS_PER_DAY, out: str = "prev") -> DataFrame:
-    """Add ``out``: the previous value of timestamp column ``order`` within ``partition``.
-
-    Equivalent to ``lag(order)`` over ``partition`` ordered by ``order`` for rows with
-    distinct ``order`` values, but computed per chunk of ``chunk_micros``: inside a chunk a
-    window gives the previous row; the first row of a chunk takes the latest value of the
-    nearest earlier non-empty chunk, found from a per-chunk summary.
-    """
-    chunk = F.floor(epoch_micros(order) / F.lit(chunk_micros)).cast("long")
-    staged = df.withColumn("_chunk", chunk)
-    inner = Window.partitionBy(*partition, "_chunk").orderBy(order)
-    staged = staged.withColumn("_prev_in_chunk", F.lag(order).over(inner))
-    summary = (staged.groupBy(*partition, "_chunk").agg(F.max(order).alias("_chunk_last")))
-    across = Window.partitionBy(*partition).orderBy("_chunk")
-    summary = summary.select(*partition, "_chunk",
-                             F.lag("_chunk_last").over(across).alias("_carry"))
-    return (staged.join(summary, [*partition, "_chunk"], "left")
-            .withColumn(out, F.coalesce(F.col("_prev_in_chunk"), F.col("_carry")))
-            .drop("_chunk", "_prev_in_chunk", "_carry"))
-
-
 def running_flag_index(df: DataFrame, flag: Column | str, order: Sequence[str],
                        chunk: Column, out: str = "group_id") -> DataFrame:
     """Number rows into groups: a new group starts at each row whose ``flag`` is true.

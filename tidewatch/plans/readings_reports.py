@@ -7,14 +7,14 @@ map side only. The catalog and rule tables are configuration of a few rows and a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.timefuncs import (MICROS_PER_DAY, bin_time, elapsed_ms, epoch_micros,
                                            parse_duration, to_epoch_micros, ts_literal, utc_date)
 from tidewatch.functions.values import (NUMBER_PATTERN, exact_mean, exact_value, finite_or_null,
                                         is_nan_word, slot_to_double)
-from tidewatch.operators.ordering import chunked_previous, ranked
+from tidewatch.operators.ordering import ranked
 from tidewatch.session import new_run_dir
 from tidewatch.sources.catalog import list_measures, load_catalog
 from tidewatch.sources.readings import (SPAN_END_US, SPAN_START_US, all_readings, filter_span,
@@ -171,13 +171,13 @@ def conflicting_readings(spark: SparkSession, base: str) -> DataFrame:
 def reading_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Per table and stored measure name, counts of each kind of bad or suspicious reading.
 
-    One scan: rows are first collapsed to distinct rows with their copy counts (exact
-    repeats fold map-side), and every count is then a weighted count over distinct rows;
-    the conflict count reads the same collapsed rows, so the exchange is shared.
+    One scan and one shuffle of readings: rows meet by device and time, where repeats and conflicting
+    values show, and the counts are then summed per device and per measure.
     """
-    raw = raw_readings(spark, base)
-    distinct_rows = (raw.groupBy("table_name", "measure_name", "time", "slice", "value_text",
-                                 "value_double")
+    measure = ["table_name", "measure_name"]
+    moment = [*measure, "slice", "time"]
+    distinct_rows = (raw_readings(spark, base).repartition(*moment)
+                     .groupBy(*moment, "value_text", "value_double")
                      .agg(F.count(F.lit(1)).alias("copies")))
     text = F.trim(F.col("value_text"))
     is_text = F.col("table_name") == "weather_data"
@@ -196,32 +196,19 @@ def reading_quality_report(spark: SparkSession, base: str) -> DataFrame:
     def weighted(flag):
         return F.sum(F.when(F.coalesce(flag, F.lit(False)), F.col("copies")).otherwise(0))
 
-    counts = (distinct_rows.groupBy("table_name", "measure_name")
-              .agg(F.sum("copies").alias("rows"),
-                   weighted(null_value).alias("null_values"),
-                   weighted(not_numeric).alias("not_numeric"),
-                   weighted(nan_value).alias("nan_values"),
-                   (F.sum("copies") - F.count(F.lit(1))).alias("repeat_rows"),
-                   weighted(out_of_span).alias("out_of_span")))
-    # Distinct counts as two plain aggregations over the collapsed rows (no row expansion).
-    slices = (distinct_rows.select("table_name", "measure_name", "slice").distinct()
-              .groupBy("table_name", "measure_name").agg(F.count(F.lit(1)).alias("slices")))
-    conflicts = (distinct_rows.select("table_name", "measure_name", "time", "slice",
-                                      finite_or_null(parsed).alias("value"))
-                 .where(F.col("value").isNotNull())
-                 .distinct()
-                 .groupBy("table_name", "measure_name", "time", "slice")
-                 .agg(F.count(F.lit(1)).alias("n_values"))
-                 .where(F.col("n_values") >= 2)
-                 .groupBy("table_name", "measure_name")
-                 .agg(F.count(F.lit(1)).alias("conflict_keys")))
-    counts = counts.join(slices, ["table_name", "measure_name"], "left")
-    return (counts.join(conflicts, ["table_name", "measure_name"], "left")
-            .select("table_name", "measure_name", F.col("rows"),
-                    F.col("null_values").cast("long"), F.col("not_numeric").cast("long"),
-                    F.col("nan_values").cast("long"), F.col("repeat_rows").cast("long"),
-                    F.coalesce(F.col("conflict_keys"), F.lit(0)).cast("long").alias("conflict_keys"),
-                    F.col("out_of_span").cast("long"), "slices"))
+    value = finite_or_null(parsed)
+    moments = distinct_rows.groupBy(*moment).agg(
+        F.sum("copies").alias("rows"),
+        weighted(null_value).alias("null_values"),
+        weighted(not_numeric).alias("not_numeric"),
+        weighted(nan_value).alias("nan_values"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("repeat_rows"),
+        F.coalesce(F.min(value) < F.max(value), F.lit(False)).cast("long").alias("conflict_keys"),
+        weighted(out_of_span).alias("out_of_span"))
+    counts = ["rows", "null_values", "not_numeric", "nan_values", "repeat_rows", "conflict_keys", "out_of_span"]
+    devices = moments.groupBy(*measure, "slice").agg(*(F.sum(c).alias(c) for c in counts))
+    return devices.groupBy(*measure).agg(
+        *(F.sum(c).cast("long").alias(c) for c in counts), F.count(F.lit(1)).alias("slices"))
 
 
 def strict_cast_validation(spark: SparkSession, base: str, lookback="30d",
@@ -290,16 +277,21 @@ def sensor_last_seen(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, quiet=
 def sensor_outage_gaps(spark: SparkSession, base: str, min_gap="6h") -> DataFrame:
     """Silences of each device longer than ``min_gap`` between consecutive reading times.
 
-    The previous reading time is found per device and day, with day borders repaired from a
-    per-day summary, so a device holding most rows is still spread over many tasks.
+    Reading times are compared within each device's day. Only long gaps and the first and last time of a
+    day are left for the comparison across days, so a device holding most rows is still spread over many
+    tasks.
     """
-    gap_us = parse_duration(min_gap)
-    times = (filter_span(_any_readings(spark, base))
-             .groupBy("table_name", "slice", "time").agg(F.lit(1).alias("_one")).drop("_one"))
-    with_prev = chunked_previous(times, ["table_name", "slice"], "time", out="gap_start")
-    return (with_prev.where(F.col("gap_start").isNotNull())
-            .where(epoch_micros("time") - epoch_micros("gap_start") > F.lit(gap_us))
-            .select("table_name", "slice", "gap_start", F.col("time").alias("gap_end"),
+    device = ["table_name", "slice"]
+    day = utc_date("time").alias("day")
+    times = (filter_span(_any_readings(spark, base)).select(*device, "time", day)
+             .repartition(*device, "day").distinct())
+    in_day = Window.partitionBy(*device, "day").orderBy("time")
+    long_gap = epoch_micros("time") - epoch_micros("gap_start") > F.lit(parse_duration(min_gap))
+    left = (times.select("*", F.lag("time").over(in_day).alias("gap_start"), F.lead("time").over(in_day).alias("_next"))
+            .where(F.col("gap_start").isNull() | F.col("_next").isNull() | long_gap))
+    before = F.lag("time").over(Window.partitionBy(*device).orderBy("time"))
+    return (left.withColumn("gap_start", F.coalesce("gap_start", before)).where(long_gap)
+            .select(*device, "gap_start", F.col("time").alias("gap_end"),
                     elapsed_ms(F.col("time"), F.col("gap_start")).alias("gap_ms")))
 
 
@@ -468,23 +460,33 @@ def device_health(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, quiet="1d
     usable — the device health dashboard.
 
     Columns ``table_name, slice, rows, first_seen, last_seen, stale, outages,
-    longest_gap_ms, usable_rows, usable_share``. Three per-device aggregates (last seen,
-    outage gaps, clean readings) are joined on the device key; each is one row per device, so
-    the joins are small whatever the number of readings.
+    longest_gap_ms, usable_rows, usable_share``. One scan: readings are summed by device and time, then by
+    device and day, and silences across days are found from the days.
     """
-    seen = sensor_last_seen(spark, base, as_of, quiet)
     hi = to_epoch_micros(as_of)
-    gaps = (sensor_outage_gaps(spark, base, min_gap).where(F.col("gap_end") <= ts_literal(hi))
-            .groupBy("table_name", "slice")
-            .agg(F.count(F.lit(1)).alias("outages"), F.max("gap_ms").alias("longest_gap_ms")))
-    classified = classify_readings(raw_readings(spark, base), load_catalog(spark, base))
-    usable = (classified.where(F.col("time") <= ts_literal(hi))
-              .groupBy("table_name", "slice")
-              .agg(F.sum(F.col("reason").isNull().cast("long")).alias("usable_rows")))
-    key = ["table_name", "slice"]
-    return (seen.join(gaps, key, "left").join(usable, key, "left")
-            .select(*key, "rows", "first_seen", "last_seen", "stale",
-                    F.coalesce(F.col("outages"), F.lit(0)).cast("long").alias("outages"),
-                    "longest_gap_ms",
-                    F.coalesce(F.col("usable_rows"), F.lit(0)).cast("long").alias("usable_rows"))
+    device = ["table_name", "slice"]
+    readings = filter_span(classify_readings(raw_readings(spark, base), load_catalog(spark, base)))
+    times = (readings.where(F.col("time") <= ts_literal(hi))
+             .select(*device, "time", utc_date("time").alias("day"), F.col("reason").isNull().cast("long").alias("usable"))
+             .repartition(*device, "day").groupBy(*device, "day", "time")
+             .agg(F.count(F.lit(1)).alias("rows"), F.sum("usable").alias("usable")))
+
+    def silence(start: Column, end: str) -> Column:
+        """Milliseconds since ``start``, null if that is no longer than ``min_gap``."""
+        return F.when(epoch_micros(end) - epoch_micros(start) > F.lit(parse_duration(min_gap)),
+                      elapsed_ms(F.col(end), start))
+
+    in_day = Window.partitionBy(*device, "day").orderBy("time")
+    days = (times.withColumn("gap", silence(F.lag("time").over(in_day), "time"))
+            .groupBy(*device, "day")
+            .agg(F.sum("rows").alias("rows"), F.sum("usable").alias("usable"), F.count("gap").alias("gaps"),
+                 F.max("gap").alias("longest"), F.min("time").alias("first"), F.max("time").alias("last")))
+    by_day = Window.partitionBy(*device).orderBy("day")
+    return (days.withColumn("gap", silence(F.lag("last").over(by_day), "first"))
+            .groupBy(*device)
+            .agg(F.sum("rows").alias("rows"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
+                 (F.max("last") < ts_literal(hi - parse_duration(quiet))).alias("stale"),
+                 (F.sum("gaps") + F.count("gap")).alias("outages"),
+                 F.greatest(F.max("longest"), F.max("gap")).alias("longest_gap_ms"),
+                 F.sum("usable").alias("usable_rows"))
             .withColumn("usable_share", F.col("usable_rows") / F.col("rows")))
