@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 
 import numpy as np
@@ -257,3 +259,28 @@ def test_device_reports_read_each_table_once(spark, base, report):
     plan = getattr(readings_reports, report)(spark, base)._jdf.queryExecution().optimizedPlan().toString()
     readings = [line for line in plan.splitlines() if "Relation [" in line and "measure_name" in line]
     assert len(readings) == 3
+
+
+def _plan(df) -> list[str]:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue().splitlines()
+
+
+@pytest.mark.parametrize("report", ["sensor_outage_gaps"])
+def test_reading_times_are_summed_up_before_they_are_shuffled(spark, base, report):
+    plan = _plan(getattr(readings_reports, report)(spark, base))
+    first_shuffle = max(i for i, line in enumerate(plan) if "Exchange hashpartitioning(" in line and "slice#" in line)
+    assert "partial_min(time" in plan[first_shuffle + 1]
+
+
+@pytest.mark.parametrize("min_gap", ["7m", "6h", "3d"])
+def test_outages_are_the_long_steps_between_reading_times(spark, base, min_gap):
+    got = readings_reports.sensor_outage_gaps(spark, base, min_gap).where("table_name = 'water_quality'").toPandas()
+    times = filter_span(read_table(spark, base, "water_quality")).select("sensorid", "time").distinct().toPandas()
+    times = times.sort_values(["sensorid", "time"])
+    times["before"] = times.groupby("sensorid", dropna=False)["time"].shift()
+    want = times[times["time"] - times["before"] > pd.Timedelta(min_gap.replace("m", "min"))]
+    assert len(want) and sorted(zip(got["slice"], got["gap_start"], got["gap_end"])) == \
+        sorted(zip(want["sensorid"], want["before"], want["time"]))
