@@ -268,7 +268,7 @@ def _plan(df) -> list[str]:
     return out.getvalue().splitlines()
 
 
-@pytest.mark.parametrize("report", ["sensor_outage_gaps"])
+@pytest.mark.parametrize("report", ["sensor_outage_gaps", "device_health"])
 def test_reading_times_are_summed_up_before_they_are_shuffled(spark, base, report):
     plan = _plan(getattr(readings_reports, report)(spark, base))
     first_shuffle = max(i for i, line in enumerate(plan) if "Exchange hashpartitioning(" in line and "slice#" in line)
