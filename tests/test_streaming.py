@@ -190,3 +190,10 @@ def test_alert_board_across_restarts(spark, base, tmp_dir):
         row = board[rule_id, sensor]
         assert (row.last_bin, row.last_mean, row.n_above, row.alert) == (*bins[-1], len(run), len(run) >= 2)
         assert (row.since, row.peak) == ((run[-1][0], max(v for _, v in run)) if run else (None, None))
+
+
+def test_alert_board_never_shuffles_bins_by_measure(spark):
+    partials = spark.createDataFrame([], streaming.PARTIALS_SCHEMA).drop("batch")
+    table = spark.createDataFrame([], "rule_id long, measure string, threshold double, width long, from_us long, to_us long")
+    plan = alerts.alert_board(partials, table)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

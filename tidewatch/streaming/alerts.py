@@ -22,7 +22,8 @@ def alert_board(partials: DataFrame, rules: DataFrame) -> DataFrame:
     and the times ``from_us`` up to ``to_us``, which must be whole bins of the partials.
     """
     at = epoch_micros("bin_start")
-    bins = partials.join(rules, "measure").where((at >= F.col("from_us")) & (at < F.col("to_us"))).groupBy(
+    # Rules are a few rows; a shuffle by measure would send all bins of one measure to one task.
+    bins = partials.join(F.broadcast(rules), "measure").where((at >= F.col("from_us")) & (at < F.col("to_us"))).groupBy(
         "rule_id", "slice", "measure", "threshold",
         F.timestamp_micros(at - F.pmod(at, F.col("width"))).alias("bin_start")).agg(*merge_aggregates(partials.columns))
     means = bins.select("rule_id", "slice", "measure", "bin_start", "threshold", rounded_mean().alias("mean"))
