@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.tables import write_tables
 from tidewatch.plans import event_reports, readings_reports, series_reports
 from tidewatch.sources.readings import filter_span, scan_measure
 from tidewatch.sources.tables import read_table
@@ -284,3 +285,20 @@ def test_outages_are_the_long_steps_between_reading_times(spark, base, min_gap):
     want = times[times["time"] - times["before"] > pd.Timedelta(min_gap.replace("m", "min"))]
     assert len(want) and sorted(zip(got["slice"], got["gap_start"], got["gap_end"])) == \
         sorted(zip(want["sensorid"], want["before"], want["time"]))
+
+
+def test_quality_report_holds_only_counts_per_device(spark, base):
+    plan = _plan(readings_reports.reading_quality_report(spark, base))
+    assert not [line for line in plan if "HashAggregate" in line and "time#" in line.split("functions=")[0]]
+
+
+def test_quality_report_of_odd_moments(spark, tmp_dir):
+    # Made up for the test: repeats, conflicts and values that only look different.
+    at = "2025-03-01 00:00:00"
+    rows = [(at, "A", "wind", v) for v in ("1", "1", "1.0", None, None, "x", "NaN")]
+    rows += [(at, "B", "wind", v) for v in ("1", "2", "2", "3")] + [("2024-03-01 00:00:00", "B", "wind", "5")]
+    water = [(at, "S", "ph", v) for v in (0.0, -0.0, float("nan"), float("nan"), None)]
+    tables = write_tables(spark, tmp_dir, weather=rows, water_quality=water)
+    report = {r.measure_name: tuple(r)[2:] for r in readings_reports.reading_quality_report(spark, tables).collect()}
+    # rows, null_values, not_numeric, nan_values, repeat_rows, conflict_keys, out_of_span, slices
+    assert report == {"wind": (12, 2, 1, 1, 3, 1, 1, 2), "ph": (5, 1, 0, 2, 2, 0, 0, 1)}
