@@ -302,3 +302,8 @@ def test_quality_report_of_odd_moments(spark, tmp_dir):
     report = {r.measure_name: tuple(r)[2:] for r in readings_reports.reading_quality_report(spark, tables).collect()}
     # rows, null_values, not_numeric, nan_values, repeat_rows, conflict_keys, out_of_span, slices
     assert report == {"wind": (12, 2, 1, 1, 3, 1, 1, 2), "ph": (5, 1, 0, 2, 2, 0, 0, 1)}
+
+
+def test_conflicting_readings_are_shuffled_once(spark, base):
+    plan = _plan(readings_reports.conflicting_readings(spark, base))
+    assert sum("Exchange" in line for line in plan) == 1
